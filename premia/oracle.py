@@ -1,0 +1,15 @@
+"""Reference SQL for queries whose result plain SQL can state (tests compare with it)."""
+
+from __future__ import annotations
+
+import importlib.resources
+
+
+def all_sql() -> dict[str, str]:
+    out = {}
+    folder = importlib.resources.files("premia") / "sql"
+    if folder.is_dir():
+        for item in folder.iterdir():
+            if item.name.endswith(".sql"):
+                out[item.name[:-4]] = item.read_text()
+    return out
