@@ -38,6 +38,31 @@ PANEL_SECTORS = (LIFE, NON_LIFE)
 # Accounts a sector never reports; their amounts are NULL in that sector's series.
 ABSENT_ACCOUNTS = {NON_LIFE: ("Policy Loan",), REASSURANCE: ("Policy Loan",)}
 
+# The canonical accounts of the standard chart, in statement order: the eight
+# balance-sheet accounts, then the 22 income-statement accounts.  The chart
+# table is authoritative; these lists serve plain-SQL checks and docs.
+BALANCE_ACCOUNTS = [
+    "Cash and Bank", "Time Deposit", "Policy Loan", "Total Investment", "Total Assets",
+    "Total Payable", "Total Technical Reserve", "Total Equities",
+]
+INCOME_ACCOUNTS = [
+    "Premium Income", "Reinsurance Income",
+    "Decrease (increase) in Premium Reserve And Unearned Premium Reserve",
+    "Total Net Premium Income", "Investment Yield", "Other Revenue", "Total Revenue",
+    "Claim and Benefit Paid", "Reinsurance Recovery", "Total Claims and Benefits",
+    "Total Insurance Expenses", "Marketing Expenses", "Employee and Management Expenses",
+    "General And Administration Expenses", "Other General And Administration Expenses",
+    "Management Expenses", "Total Operating Expenses", "Income (Loss) Before Tax", "Taxes",
+    "Income (Loss) After Tax", "Other Comprehensif Income", "Total Comprehensive Income (Loss)",
+]
+# The eleven accounts that get trend columns, in their tracked order.
+TRACKED_ACCOUNTS = [
+    "Total Assets", "Total Investment", "Investment Yield", "Income (Loss) Before Tax",
+    "Premium Income", "Total Claims and Benefits", "Total Operating Expenses",
+    "Total Net Premium Income", "Reinsurance Income", "Income (Loss) After Tax",
+    "General And Administration Expenses",
+]
+
 # Upper bound on the chart's size.  The chart is a small dimension table; it
 # is collected to build literal column lists and is broadcast in joins, so its
 # size is checked before either.

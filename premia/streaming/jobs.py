@@ -59,18 +59,24 @@ def merge_quarantine(spark: SparkSession, batch: DataFrame, table: str) -> None:
 
 def merge_submission_counts(spark: SparkSession, batch: DataFrame, keys_table: str,
                             counts_table: str) -> None:
-    """Record a batch's received line keys per UTC day and recount the days it touched."""
-    received = batch.select(utc_date(F.col("submitted_at")).alias("day"), "sector", "statement",
-                            "filing_id", "line_no").distinct()
-    merge_into_partitions(spark, received, keys_table, ["day"],
+    """Record a batch's received line keys per UTC day and recount the days it touched.
+
+    Both tables are partitioned by submission month, so a batch rewrites only
+    the months it received lines in."""
+    received = (batch.select(utc_date(F.col("submitted_at")).alias("day"), "sector", "statement",
+                             "filing_id", "line_no").distinct()
+                .withColumn("month", F.date_format("day", "yyyy-MM")))
+    merge_into_partitions(spark, received, keys_table, ["month"],
                           lambda old, new: old.unionByName(new).distinct())
     days = received.select("day").distinct()
     recount = (spark.read.parquet(keys_table).join(days, "day", "left_semi")
-               .groupBy("day", "sector", "statement")
+               .groupBy("month", "day", "sector", "statement")
                .agg(F.countDistinct("filing_id").alias("filings"),
                     F.count(F.lit(1)).alias("lines")))
-    merge_into_partitions(spark, recount.select(*COUNT_COLUMNS), counts_table, ["day"],
-                          lambda old, new: new)
+    merge_into_partitions(
+        spark, recount.select("month", *COUNT_COLUMNS), counts_table, ["month"],
+        lambda old, new: old.join(new.select("day").distinct(), "day", "left_anti")
+        .unionByName(new))
 
 
 def start_filing_stream(spark: SparkSession, source: str, current_table: str,
