@@ -9,16 +9,20 @@ The 13 indicators are computed on the same row from those means and amounts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.functions.accounts import BALANCE, INCOME, PANEL_SECTORS, AccountChart, snake_name
+from premia.functions.accounts import (
+    BALANCE, INCOME, LIFE, NON_LIFE, PANEL_SECTORS, AccountChart, snake_name)
 from premia.functions.indicators import (
     INDICATORS, ROLLED_INPUTS, delta_column, growth_column, indicator_columns, roll_column)
 from premia.operators.series import END_YEAR, SERIES_KEYS, START_YEAR, statement_series
 from premia.operators.trends import (
     rolling_mean, with_month_number, with_yoy_growth, ytd_delta)
 from premia.plans import inputs
+from premia.sources.sinks import overwrite_table
 
 
 def wide_accounts(long: DataFrame, keys: list[str], accounts: list[str]) -> DataFrame:
@@ -77,6 +81,45 @@ def combined_panel(spark: SparkSession, source_dir: str, start_year: int = START
     return panel_from_long(long, SERIES_KEYS, chart)
 
 
+def single_sector_panel(spark: SparkSession, source_dir: str, sector: str,
+                        start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
+    """Per-insurer panel of one sector with account and trend columns, without indicators."""
+    return combined_panel(spark, source_dir, start_year, end_year, (sector,)).drop(*INDICATORS)
+
+
+def life_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Life insurers: accounts and trend columns per insurer and month."""
+    return single_sector_panel(spark, source_dir, LIFE)
+
+
+def non_life_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-life insurers: accounts (harmonized names, no policy loans) and trend columns."""
+    return single_sector_panel(spark, source_dir, NON_LIFE)
+
+
+LIFE_TABLE = "life_insurance"
+NON_LIFE_TABLE = "non_life_insurance"
+COMBINED_TABLE = "life_non_life"
+
+
+def write_panels(spark: SparkSession, source_dir: str, out_dir: str,
+                 start_year: int = START_YEAR, end_year: int = END_YEAR) -> dict[str, str]:
+    """The batch job: replace the three panel tables under ``out_dir``.
+
+    The combined panel is computed once and written partitioned by sector;
+    the two sector tables are then cut from that written table (partition
+    pruning, no recomputation), so a lost executor late in the job costs a
+    re-read of the panel, not a rerun of the whole pipeline."""
+    paths = {name: os.path.join(out_dir, name)
+             for name in (COMBINED_TABLE, LIFE_TABLE, NON_LIFE_TABLE)}
+    overwrite_table(combined_panel(spark, source_dir, start_year, end_year),
+                    paths[COMBINED_TABLE], partition_by=["sector"])
+    combined = spark.read.parquet(paths[COMBINED_TABLE])
+    for sector, name in ((LIFE, LIFE_TABLE), (NON_LIFE, NON_LIFE_TABLE)):
+        overwrite_table(combined.where(F.col("sector") == sector).drop(*INDICATORS), paths[name])
+    return paths
+
+
 def sector_panel_from_totals(totals: DataFrame, chart: AccountChart) -> DataFrame:
     long = totals.select("sector", "account", "Periode", F.col("total").alias("value"))
     return panel_from_long(long, ["sector"], chart)

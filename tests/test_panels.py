@@ -55,3 +55,25 @@ def test_panel_columns_in_order(spark, chart):
         "growth_total_assets") < cols.index("d_total_investment")
     assert cols[-13:][0] == "roa" and cols[-1] == "premium_to_claim_and_ga"
     assert "d_general_and_admin_expenses" in cols
+
+
+def test_panel_job_writes_three_consistent_tables(spark, tmp_path):
+    from compare import diff_frames
+    from premia.functions.indicators import INDICATORS
+    from premia.plans import panels
+
+    source = data_dir("odd")
+    paths = panels.write_panels(spark, source, str(tmp_path / "out"))
+    combined = spark.read.parquet(paths[panels.COMBINED_TABLE])
+    want = panels.combined_panel(spark, source)
+    key = ["sector", "entity_id", "Periode"]
+    assert diff_frames(combined.select(*want.columns).toPandas(), want.toPandas(), key) == []
+    for sector, name, direct in (("life_insurance", panels.LIFE_TABLE, panels.life_panel),
+                                 ("non_life_insurance", panels.NON_LIFE_TABLE,
+                                  panels.non_life_panel)):
+        table = spark.read.parquet(paths[name])
+        assert not set(INDICATORS) & set(table.columns)
+        assert table.select("sector").distinct().collect() == [(sector,)]
+        expected = direct(spark, source)
+        assert diff_frames(table.select(*expected.columns).toPandas(), expected.toPandas(),
+                           key) == []
