@@ -14,9 +14,14 @@ BAD_DATE = "bad_date"
 
 
 def parse_report_date(text: Column) -> Column:
-    """The report date of a filed text, or NULL when it is missing or malformed."""
+    """The report date of a filed text, or NULL when it is missing or malformed.
+
+    Once the text is known to be ``dddd-dd-dd``, a date cast reads it exactly
+    as the ``yyyy-MM-dd`` pattern would (an impossible day such as February
+    30 gives NULL), at a fraction of a formatter's cost.  The expression is
+    evaluated in every filter that tests the date, so its cost matters."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(ISO_DATE_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(ISO_DATE_PATTERN), head.try_cast("date"))
 
 
 def report_date_problem(text: Column) -> Column:

@@ -56,6 +56,17 @@ def merge_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return current_lines(both.distinct())
 
 
+def _balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows grouped by table partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows
+    of (tasks x partitions small files).  A rebalance hashes on the
+    partition columns and lets adaptive execution split a partition that is
+    too large into several tasks and merge small ones, so files come out
+    near the advisory size whatever the skew between partitions."""
+    return df.hint("rebalance", *partition_cols)
+
+
 def merge_into_partitions(spark: SparkSession, incoming: DataFrame, table: str,
                           partition_cols: list[str],
                           merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -69,7 +80,8 @@ def merge_into_partitions(spark: SparkSession, incoming: DataFrame, table: str,
     are never rewritten.  The staging folder is removed afterwards."""
     if not path_exists(spark, table):
         merged = merge(incoming.limit(0), incoming)
-        merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(table)
+        _balanced(merged, partition_cols).write.mode("overwrite") \
+            .partitionBy(*partition_cols).parquet(table)
         return
     touched = (incoming.select(*partition_cols).distinct()
                .limit(MAX_TOUCHED_PARTITIONS + 1).collect())
@@ -87,7 +99,7 @@ def merge_into_partitions(spark: SparkSession, incoming: DataFrame, table: str,
     staging = new_work_dir(spark, "merge-staging")
     try:
         merged.write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
+        (_balanced(spark.read.parquet(staging), partition_cols).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(table))
     finally:
