@@ -13,7 +13,7 @@ from premia.functions.accounts import MONTH_COLUMNS
 from premia.functions.dates import utc_date
 from premia.functions.labels import is_filler, trim_label
 from premia.operators import series as ops
-from premia.operators.upsert import REPORT_KEY, winning_filings
+from premia.operators.upsert import REPORT_KEY
 from premia.plans import inputs
 from premia.plans.reports import monthly_long_values
 from premia.sources.tables import read_statement_lines
@@ -59,35 +59,33 @@ def resubmission_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each losing filing is compared with its report's winner only, account by
     account (a label repeated in a filing counts by its smallest line) and
-    month by month; an account missing on one side has NULL cells there."""
+    month by month; an account missing on one side has NULL cells there.
+
+    The lines are reduced once to one row per filing and once to one row per
+    filing and account.  Each (loser, winner) pair tags the loser's cells
+    ``old`` and the winner's ``new``, and one aggregation on (pair, account)
+    puts the two side by side, so the line table is read twice in all."""
     landed = inputs.landed_lines(spark, source_dir)
-    winners = (winning_filings(landed).withColumnRenamed("filing_id", "winning_filing_id")
-               .join(filings_of(landed).select("filing_id", *REPORT_KEY)
-                     .withColumnRenamed("filing_id", "winning_filing_id"), "winning_filing_id"))
-    losers = (filings_of(landed).select("filing_id", *REPORT_KEY)
-              .join(winners, REPORT_KEY)
-              .where(F.col("filing_id") != F.col("winning_filing_id")))
+    filings = landed.select("filing_id", *REPORT_KEY, "submitted_at").distinct()
+    latest = F.max(F.struct("submitted_at", "filing_id")).getField("filing_id")
+    winners = filings.groupBy(*REPORT_KEY).agg(latest.alias("winning_filing_id"))
+    pairs = (filings.join(winners, REPORT_KEY)
+             .where(F.col("filing_id") != F.col("winning_filing_id"))
+             .select(F.col("filing_id").alias("pair"), "winning_filing_id", *REPORT_KEY))
+    sides = pairs.select("*", F.inline(F.array(
+        F.struct(F.col("pair").alias("cell_filing"), F.lit(True).alias("is_old")),
+        F.struct(F.col("winning_filing_id").alias("cell_filing"), F.lit(False).alias("is_old")))))
     cells = (landed.groupBy("filing_id", "account")
              .agg(F.min_by(F.array(*MONTH_COLUMNS), F.col("line_no")).alias("months")))
-    old = cells.join(losers.select("filing_id"), "filing_id", "left_semi")
-    new = (cells.withColumnRenamed("filing_id", "winning_filing_id")
-           .withColumnRenamed("months", "new_months")
-           .join(winners.select("winning_filing_id").distinct(), "winning_filing_id", "left_semi"))
-    # Accounts to compare per losing filing: its own and its winner's.
-    pairs = losers.select("filing_id", "winning_filing_id", *REPORT_KEY)
-    keys = (old.select("filing_id", "account")
-            .unionByName(pairs.join(new.select("winning_filing_id", "account"), "winning_filing_id")
-                         .select("filing_id", "account"))
-            .distinct())
-    compared = (keys.join(pairs, "filing_id")
-                .join(old.withColumnRenamed("months", "old_months"), ["filing_id", "account"], "left")
-                .join(new, ["winning_filing_id", "account"], "left"))
+    tagged = cells.join(sides, cells["filing_id"] == sides["cell_filing"])
+    compared = (tagged.groupBy("pair", "winning_filing_id", *REPORT_KEY, "account")
+                .agg(F.max(F.when(F.col("is_old"), F.col("months"))).alias("old_months"),
+                     F.max(F.when(~F.col("is_old"), F.col("months"))).alias("new_months")))
     by_month = compared.select(
-        "filing_id", "winning_filing_id", *REPORT_KEY, "account",
-        F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"), "old_months", "new_months")
+        "*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
     return (by_month.select(
-        "filing_id", "winning_filing_id", "entity_id", "statement", "report_date", "account",
-        F.col("month").cast("int").alias("month"),
+        F.col("pair").alias("filing_id"), "winning_filing_id", "entity_id", "statement",
+        "report_date", "account", F.col("month").cast("int").alias("month"),
         F.element_at("old_months", F.col("month")).alias("old_value"),
         F.element_at("new_months", F.col("month")).alias("new_value"))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
