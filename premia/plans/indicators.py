@@ -123,38 +123,45 @@ def approx_indicator_quantiles(spark: SparkSession, source_dir: str,
 
 
 def peer_indicator_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How far each insurer's year-end indicators sit from its sector's median."""
+    """How far each insurer's year-end indicators sit from its sector's median.
+
+    The median is a window aggregate over (sector, year, indicator), so the
+    indicators are computed once and the group holds one value per insurer."""
     long = indicators_long(year_end_indicators(spark, source_dir), [*SERIES_KEYS, "year"])
-    medians = sector_indicator_quantiles(spark, source_dir).select(
-        "sector", "year", "indicator", "median")
-    return (long.join(medians, ["sector", "year", "indicator"])
+    peers = Window.partitionBy("sector", "year", "indicator")
+    median = F.percentile("value", 0.5).over(peers)
+    return (long.select(*SERIES_KEYS, "year", "indicator", "value", median.alias("median"))
             .select(*SERIES_KEYS, "year", "indicator", "value", "median",
                     (F.col("value") - F.col("median")).alias("gap")))
 
 
 def market_share(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
                  end_year: int = END_YEAR) -> DataFrame:
-    """Each insurer's share of its sector's full-year (December) premium income per year."""
+    """Each insurer's share of its sector's full-year (December) premium income per year.
+
+    The sector-year total is a window sum: one row per insurer and year goes
+    through one shuffle on (sector, year), and the series are built once."""
     premium = (statement_series_of(spark, source_dir, start_year, end_year)
                .where((F.col("account") == "Premium Income") & (F.month("Periode") == 12))
                .select(*SERIES_KEYS, F.year("Periode").cast("int").alias("year"),
                        F.col("value").alias("premium")))
-    # Sector-year totals: partial sums before the shuffle, one row per sector and year.
-    totals = premium.groupBy("sector", "year").agg(F.sum("premium").alias("_total"))
-    return (premium.join(totals, ["sector", "year"])
-            .select(*SERIES_KEYS, "year", "premium",
-                    F.try_divide(F.col("premium"), F.col("_total")).alias("share")))
+    total = F.sum("premium").over(Window.partitionBy("sector", "year"))
+    return premium.select(*SERIES_KEYS, "year", "premium",
+                          F.try_divide(F.col("premium"), total).alias("share"))
 
 
 def market_hhi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Concentration of each sector's premium market per year: insurers, Herfindahl
-    index and the share of the five largest."""
+    index and the share of the five largest.
+
+    Shares, the size order and the sums share the partitioning on (sector,
+    year), so the whole query shuffles the per-insurer rows once."""
     shares = market_share(spark, source_dir).where(F.col("share").isNotNull())
-    stats = (shares.groupBy("sector", "year")
-             .agg(F.count("share").alias("insurers"),
-                  F.sum(F.col("share") * F.col("share")).alias("hhi")))
-    five = (top_k(shares.select("sector", "year", "entity_id", "share"), ["sector", "year"],
-                  [F.col("share").desc(), F.col("entity_id").asc()], 5, salt_on=["entity_id"])
-            .groupBy("sector", "year").agg(F.sum("share").alias("five_largest_share")))
-    return stats.join(five, ["sector", "year"]).select(
-        "sector", "year", "insurers", "hhi", "five_largest_share")
+    by_size = Window.partitionBy("sector", "year").orderBy(F.col("share").desc(),
+                                                           F.col("entity_id").asc())
+    ranked = shares.withColumn("_rank", F.row_number().over(by_size))
+    return (ranked.groupBy("sector", "year")
+            .agg(F.count("share").alias("insurers"),
+                 F.sum(F.col("share") * F.col("share")).alias("hhi"),
+                 F.sum(F.when(F.col("_rank") <= 5, F.col("share"))).alias("five_largest_share"))
+            .select("sector", "year", "insurers", "hhi", "five_largest_share"))
