@@ -44,11 +44,12 @@ def year_end_reports(current: DataFrame, start_year: int = START_YEAR, end_year:
 
 
 def match_accounts(spark: SparkSession, lines: DataFrame, chart: AccountChart,
-                   borrowed: dict[str, str] | None = None) -> DataFrame:
+                   borrowed: dict[str, str] | None = None, how: str = "inner") -> DataFrame:
     """Lines whose label is a chart label of their statement, for all sectors or
     theirs; adds ``canonical`` (the account) and ``position``.  Unmatched lines
-    are dropped.  ``borrowed`` lets a sector also use another sector's own
-    labels (``{"reassurance": "non_life_insurance"}``).  The chart is small and
+    are dropped, or kept with NULL ``canonical`` when ``how`` is ``"left"``.
+    ``borrowed`` lets a sector also use another sector's own labels
+    (``{"reassurance": "non_life_insurance"}``).  The chart is small and
     size-checked, so it is broadcast."""
     c = chart.frame(spark).select(
         F.col("statement").alias("chart_statement"), F.col("sector").alias("chart_sector"),
@@ -59,7 +60,7 @@ def match_accounts(spark: SparkSession, lines: DataFrame, chart: AccountChart,
         sector_ok = sector_ok | ((F.col("sector") == sector) & (F.col("chart_sector") == lender))
     cond = ((F.col("statement") == F.col("chart_statement"))
             & (F.col("account") == F.col("chart_label")) & sector_ok)
-    return (lines.join(F.broadcast(c), cond, "inner")
+    return (lines.join(F.broadcast(c), cond, how)
             .drop("chart_statement", "chart_sector", "chart_label"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia.functions.accounts import (
@@ -45,24 +45,27 @@ def missing_income_accounts(spark: SparkSession, source_dir: str, start_year: in
     """Canonical income accounts absent from a series' December income report.
 
     ``every_year`` marks accounts the series lacks in every year that has a
-    December income report; such series keep NULL amounts in the panels."""
+    December income report; such series keep NULL amounts in the panels.
+
+    One pass: each series-year's matched accounts are collected (at most the
+    chart's size), the expected accounts not among them are exploded, and
+    both year counts are windows on the series key, which the rows are
+    already partitioned by."""
     chart = inputs.chart(spark, source_dir)
     income = ops.year_end_reports(inputs.current(spark, source_dir), start_year, end_year) \
         .where(F.col("statement") == INCOME)
-    years = income.select(*SERIES_KEYS, F.year("report_date").alias("year")).distinct()
-    expected = years.select("*", F.explode(F.array(*[F.lit(a) for a in chart.canonical(INCOME)]))
-                            .alias("account"))
-    present = (ops.match_accounts(spark, income, chart)
-               .select(*SERIES_KEYS, F.year("report_date").alias("year"),
-                       F.col("canonical").alias("account")).distinct())
-    missing = expected.join(present, [*SERIES_KEYS, "year", "account"], "left_anti")
-    missing_years = missing.groupBy(*SERIES_KEYS, "account").agg(F.count(F.lit(1)).alias("n_missing"))
-    income_years = years.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n_years"))
-    flags = (missing_years.join(income_years, SERIES_KEYS)
-             .select(*SERIES_KEYS, "account",
-                     (F.col("n_missing") == F.col("n_years")).alias("every_year")))
-    return (missing.join(flags, [*SERIES_KEYS, "account"])
-            .select(*SERIES_KEYS, F.col("year").cast("int").alias("year"), "account", "every_year"))
+    per_year = (ops.match_accounts(spark, income, chart, how="left")
+                .groupBy(*SERIES_KEYS, F.year("report_date").alias("year"))
+                .agg(F.collect_set("canonical").alias("present")))
+    expected = F.array(*[F.lit(a) for a in chart.canonical(INCOME)])
+    series = Window.partitionBy(*SERIES_KEYS)
+    counted = per_year.withColumn("n_years", F.count(F.lit(1)).over(series))
+    missing = counted.select(
+        *SERIES_KEYS, "year", "n_years",
+        F.explode(F.array_except(expected, F.col("present"))).alias("account"))
+    n_missing = F.count(F.lit(1)).over(Window.partitionBy(*SERIES_KEYS, "account"))
+    return missing.select(*SERIES_KEYS, F.col("year").cast("int").alias("year"), "account",
+                          (n_missing == F.col("n_years")).alias("every_year"))
 
 
 def missing_year_end_reports(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
