@@ -70,20 +70,28 @@ def missing_income_accounts(spark: SparkSession, source_dir: str, start_year: in
 
 def missing_year_end_reports(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
                              end_year: int = END_YEAR) -> DataFrame:
-    """Series, statement and year without a December report (twelve NULL months in the panels)."""
-    current = inputs.current(spark, source_dir)
-    spine = (ops.series_of(current, start_year, end_year)
+    """Series, statement and year without a December report (twelve NULL months in the panels).
+
+    One pass over the current lines: reports are counted per series,
+    statement and year, each series' at most 2 x years entries are gathered
+    into one row, and the full statement-by-year spine is exploded from it."""
+    lines = inputs.current(spark, source_dir).where(
+        ops.in_years(F.col("report_date"), start_year, end_year)
+        & F.col("sector").isin(list(PANEL_SECTORS)))
+    per_year = (lines.groupBy(*SERIES_KEYS, "statement", F.year("report_date").alias("year"))
+                .agg(F.count_distinct("report_date").alias("reports"),
+                     F.max(F.month("report_date") == 12).alias("has_december")))
+    per_series = per_year.groupBy(*SERIES_KEYS).agg(
+        F.collect_list(F.struct("statement", "year", "reports", "has_december")).alias("seen"))
+    spine = (per_series
              .select("*", F.explode(F.array(F.lit(BALANCE), F.lit(INCOME))).alias("statement"))
              .select("*", F.explode(F.sequence(F.lit(start_year), F.lit(end_year))).alias("year")))
-    have = (ops.year_end_reports(current, start_year, end_year)
-            .select(*SERIES_KEYS, "statement", F.year("report_date").alias("year")).distinct())
-    counts = (current.where(ops.in_years(F.col("report_date"), start_year, end_year))
-              .groupBy(*SERIES_KEYS, "statement", F.year("report_date").alias("year"))
-              .agg(F.countDistinct("report_date").alias("reports")))
-    return (spine.join(have, [*SERIES_KEYS, "statement", "year"], "left_anti")
-            .join(counts, [*SERIES_KEYS, "statement", "year"], "left")
+    entry = F.try_element_at(F.filter("seen", lambda e: (e["statement"] == F.col("statement"))
+                                      & (e["year"] == F.col("year"))), F.lit(1))
+    found = spine.select(*SERIES_KEYS, "statement", "year", entry.alias("entry"))
+    return (found.where(~F.coalesce(F.col("entry.has_december"), F.lit(False)))
             .select(*SERIES_KEYS, "statement", F.col("year").cast("int").alias("year"),
-                    F.coalesce(F.col("reports"), F.lit(0)).cast("long").alias("reports")))
+                    F.coalesce(F.col("entry.reports"), F.lit(0)).cast("long").alias("reports")))
 
 
 def year_end_account_list(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
