@@ -7,6 +7,7 @@ whole plan, prunes columns down to the scan and plans the shuffles once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from premia.functions.accounts import AccountChart
 from premia.operators.ingest import clean_lines
@@ -23,9 +24,31 @@ def landed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_lines(read_statement_lines(spark, source_dir))
 
 
-def current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned lines of each report's latest submission."""
-    return current_lines(landed_lines(spark, source_dir))
+def raw_lines_in_years(spark: SparkSession, source_dir: str, start_year: int,
+                       end_year: int) -> DataFrame:
+    """Raw lines whose filed report date text lies in the year range.
+
+    A usable filed date starts with its ``yyyy-MM-dd`` form, so a date in
+    the range means text between ``start-01-01`` and ``end+1-01-01`` in
+    string order.  The test is on the stored column, so Parquet skips row
+    groups outside the range; the exact test on the parsed date stays
+    downstream.  Every filing of a report has the same parsed date and so
+    passes or fails together, which keeps the choice of each report's
+    latest submission unchanged."""
+    return read_statement_lines(spark, source_dir).where(
+        (F.col("report_date") >= F.lit(f"{start_year:04d}-01-01"))
+        & (F.col("report_date") < F.lit(f"{end_year + 1:04d}-01-01")))
+
+
+def current(spark: SparkSession, source_dir: str, start_year: int | None = None,
+            end_year: int | None = None) -> DataFrame:
+    """Cleaned lines of each report's latest submission, for reports dated in
+    the year range when one is given (all reports otherwise)."""
+    if start_year is None or end_year is None:
+        raw = read_statement_lines(spark, source_dir)
+    else:
+        raw = raw_lines_in_years(spark, source_dir, start_year, end_year)
+    return current_lines(clean_lines(raw))
 
 
 def chart(spark: SparkSession, source_dir: str) -> AccountChart:

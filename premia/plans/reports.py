@@ -21,7 +21,8 @@ DEFAULT_SUBSET = ["Premium Income", "Total Claims and Benefits", "Total Assets"]
 def year_end_reports(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
                      end_year: int = END_YEAR) -> DataFrame:
     """Current December report lines of life and non-life insurers in the year range."""
-    return ops.year_end_reports(inputs.current(spark, source_dir), start_year, end_year)
+    return ops.year_end_reports(inputs.current(spark, source_dir, start_year, end_year),
+                                start_year, end_year)
 
 
 def statement_series(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
@@ -33,7 +34,8 @@ def statement_series(spark: SparkSession, source_dir: str, start_year: int = STA
 def december_conflicts(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
                        end_year: int = END_YEAR) -> DataFrame:
     """Series-years whose December reports give one account more than once."""
-    year_end = ops.year_end_reports(inputs.current(spark, source_dir), start_year, end_year)
+    year_end = ops.year_end_reports(inputs.current(spark, source_dir, start_year, end_year),
+                                start_year, end_year)
     accounts = ops.year_end_accounts(spark, year_end, inputs.chart(spark, source_dir))
     return (accounts.where(F.col("lines") > 1)
             .select(*SERIES_KEYS, "statement", F.col("year").cast("int").alias("year"),
@@ -52,8 +54,9 @@ def missing_income_accounts(spark: SparkSession, source_dir: str, start_year: in
     both year counts are windows on the series key, which the rows are
     already partitioned by."""
     chart = inputs.chart(spark, source_dir)
-    income = ops.year_end_reports(inputs.current(spark, source_dir), start_year, end_year) \
-        .where(F.col("statement") == INCOME)
+    current = inputs.current(spark, source_dir, start_year, end_year)
+    income = (ops.year_end_reports(current, start_year, end_year)
+              .where(F.col("statement") == INCOME))
     per_year = (ops.match_accounts(spark, income, chart, how="left")
                 .groupBy(*SERIES_KEYS, F.year("report_date").alias("year"))
                 .agg(F.collect_set("canonical").alias("present")))
@@ -75,7 +78,7 @@ def missing_year_end_reports(spark: SparkSession, source_dir: str, start_year: i
     One pass over the current lines: reports are counted per series,
     statement and year, each series' at most 2 x years entries are gathered
     into one row, and the full statement-by-year spine is exploded from it."""
-    lines = inputs.current(spark, source_dir).where(
+    lines = inputs.current(spark, source_dir, start_year, end_year).where(
         ops.in_years(F.col("report_date"), start_year, end_year)
         & F.col("sector").isin(list(PANEL_SECTORS)))
     per_year = (lines.groupBy(*SERIES_KEYS, "statement", F.year("report_date").alias("year"))
@@ -97,7 +100,8 @@ def missing_year_end_reports(spark: SparkSession, source_dir: str, start_year: i
 def year_end_account_list(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
                           end_year: int = END_YEAR) -> DataFrame:
     """Distinct labels in each sector's December reports per year, with first line and users."""
-    year_end = ops.year_end_reports(inputs.current(spark, source_dir), start_year, end_year)
+    year_end = ops.year_end_reports(inputs.current(spark, source_dir, start_year, end_year),
+                                start_year, end_year)
     return (year_end.groupBy("sector", "statement", F.year("report_date").cast("int").alias("year"),
                              "account")
             .agg(F.min("line_no").cast("int").alias("first_line"),
@@ -124,7 +128,8 @@ def harmonized_income_lines(spark: SparkSession, source_dir: str, start_year: in
     sectors or for non-life; renames never chain.  ``account_name`` is NULL
     for a label the chart does not know."""
     chart = inputs.chart(spark, source_dir)
-    lines = (ops.year_end_reports(inputs.current(spark, source_dir), start_year, end_year)
+    current = inputs.current(spark, source_dir, start_year, end_year)
+    lines = (ops.year_end_reports(current, start_year, end_year)
              .where((F.col("sector") == NON_LIFE) & (F.col("statement") == INCOME)))
     names = (chart.frame(spark)
              .where((F.col("statement") == INCOME)

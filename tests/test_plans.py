@@ -17,7 +17,12 @@ def plan_text(df):
 def test_panel_plan(spark):
     text = plan_text(panels.combined_panel(spark, data_dir("sf0.001")))
     assert "PythonUDF" not in text and "EvalPython" not in text
-    assert "PushedFilters: [In(sector, [life_insurance,non_life_insurance])" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    # The sector and the report-date range both reach the line scans.
+    assert any("In(sector, [life_insurance,non_life_insurance])" in line
+               and "GreaterThanOrEqual(report_date,2018-01-01)" in line
+               and "LessThan(report_date,2024-01-01)" in line for line in pushed)
+    assert all("GreaterThanOrEqual(report_date,2018-01-01)" in line for line in pushed)
     # The windows and the account pivot share the exchange on the series key.
     assert text.count("hashpartitioning(sector") >= 1
     assert "SinglePartition" not in text
