@@ -132,8 +132,9 @@ def unknown_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filed labels that match no chart label for their sector and statement, with their spread."""
     chart = inputs.chart(spark, source_dir)
     landed = inputs.landed_lines(spark, source_dir)
-    known = ops.match_accounts(spark, landed, chart).select("filing_id", "line_no")
-    unknown = landed.join(known, ["filing_id", "line_no"], "left_anti")
+    # A left match keeps each unmatched line once, with no account: one pass.
+    unknown = (ops.match_accounts(spark, landed, chart, how="left")
+               .where(F.col("canonical").isNull()))
     return (unknown.groupBy("sector", "statement", "account")
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("filing_id").alias("filings"),
                  F.countDistinct("entity_id").alias("insurers")))
@@ -166,12 +167,12 @@ def insurer_directory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silent_insurers(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
     """Active insurers with no current report dated in ``year``."""
-    reports = inputs.current(spark, source_dir).select("entity_id", "report_date").distinct()
-    in_year = reports.where(ops.in_years(F.col("report_date"), year, year)).select("entity_id")
-    last = reports.groupBy("entity_id").agg(F.max("report_date").alias("last_report"))
+    per_insurer = (inputs.current(spark, source_dir).groupBy("entity_id")
+                   .agg(F.max("report_date").alias("last_report"),
+                        F.max(ops.in_years(F.col("report_date"), year, year)).alias("in_year")))
     active = inputs.insurers(spark, source_dir).where(F.col("status") == "active")
-    return (active.join(in_year.distinct(), "entity_id", "left_anti")
-            .join(last, "entity_id", "left")
+    return (active.join(per_insurer, "entity_id", "left")
+            .where(~F.coalesce(F.col("in_year"), F.lit(False)))
             .select("entity_id", trim_label(F.col("entity_name")).alias("entity_name"),
                     "sector", "last_report"))
 
