@@ -30,9 +30,9 @@ from premia.sources.sinks import path_exists, remove_own_dir
 
 REPORT_KEY = ["entity_id", "statement", "report_date"]
 PARTITION_COLUMNS = ["statement", "report_month"]
-# Upper bound on the partitions one batch may touch; the touched partition
-# values are collected to build the partition filter.
-MAX_TOUCHED_PARTITIONS = 100_000
+# Most partition values a batch may list in a literal partition filter; a
+# batch touching more is merged through a semi-join on the partition columns.
+MAX_LISTED_PARTITIONS = 10_000
 
 
 def winning_filings(lines: DataFrame) -> DataFrame:
@@ -83,19 +83,24 @@ def merge_into_partitions(spark: SparkSession, incoming: DataFrame, table: str,
         _balanced(merged, partition_cols).write.mode("overwrite") \
             .partitionBy(*partition_cols).parquet(table)
         return
-    touched = (incoming.select(*partition_cols).distinct()
-               .limit(MAX_TOUCHED_PARTITIONS + 1).collect())
-    if not touched:
+    touched = incoming.select(*partition_cols).distinct()
+    values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if not values:
         return
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("batch touches too many partitions; split it")
     existing = spark.read.parquet(table)
-    keep = None
-    for name in partition_cols:
-        values = sorted({r[name] for r in touched})
-        cond = F.col(name).isin(values)
-        keep = cond if keep is None else keep & cond
-    merged = merge(existing.where(keep).select(*incoming.columns), incoming)
+    if len(values) <= MAX_LISTED_PARTITIONS:
+        # A literal filter on the partition columns prunes the scan to the
+        # touched folders (a superset when there are several columns).
+        keep = None
+        for name in partition_cols:
+            cond = F.col(name).isin(sorted({r[name] for r in values}))
+            keep = cond if keep is None else keep & cond
+        existing = existing.where(keep)
+    else:
+        # Too many values for a literal filter: an exact semi-join instead,
+        # which reads every partition but selects the same rows.
+        existing = existing.join(touched, partition_cols, "left_semi")
+    merged = merge(existing.select(*incoming.columns), incoming)
     staging = new_work_dir(spark, "merge-staging")
     try:
         merged.write.mode("overwrite").parquet(staging)
