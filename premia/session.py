@@ -9,7 +9,6 @@ since a machine-local folder is not visible to the other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,18 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; jobs need a shared folder that every "
                 "executor can reach")
         configured = tempfile.mkdtemp(prefix="premia-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for this run's tables."""
+    """A path for this run's tables under the shared checkpoint folder.
+
+    Nothing exists there yet: the first write creates it, on whatever file
+    system the checkpoint folder is."""
     root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/premia/{purpose}-{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return root.rstrip("/") + f"/premia/{purpose}-{uuid.uuid4().hex}"
