@@ -7,7 +7,8 @@ merge lowest rank first, leftmost first.  A tree over the ranks of a word's
 adjacent pairs has the next merge at its root; a merge changes three leaves, so a
 word of n symbols takes O(n log n) however long it is.
 
-A null text is encoded as an empty one and gives no ids.
+A null text is encoded as an empty one and gives no ids.  Which characters are
+letters or digits is up to the installed regex package's Unicode version.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from premia.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words remembered by a task, and ids it gathers before it passes a batch on.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 BATCH_IDS = 1_000_000
 NO_PAIR = float("inf")
 
@@ -54,7 +55,9 @@ class BytePairEncoder:
         symbols = byte_symbols()
         self.inner = [vocabulary[s] for s in symbols]
         self.last = [vocabulary[s + self.suffix] for s in symbols]
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b])
+        # Rank first, then the id that the pair becomes, in one comparable number.
+        self.ids = len(self.tokens)
+        self.merges = {(vocabulary[a], vocabulary[b]): rank * self.ids + vocabulary[a + b]
                        for rank, (a, b) in enumerate(model["merges"])}
         split = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split)
@@ -63,43 +66,44 @@ class BytePairEncoder:
 
     def merge(self, ids: list[int]) -> list[int]:
         """Merge adjacent ids until no pair of them is in the merge list."""
-        n = len(ids)
+        n, merge_of = len(ids), self.merges.get
         if n < 2:
             return ids
         ids, after, before = list(ids), list(range(1, n + 1)), list(range(-1, n - 1))
         leaves = 1 << (n - 2).bit_length()
-        # A leaf is rank * n + place of the pair's left symbol: least is leftmost lowest.
+        # A leaf is the pair's merge * n + its left symbol's place: least is leftmost lowest.
         tree = [NO_PAIR] * (2 * leaves)
-        merges = self.merges
-        for i in range(n - 1):
-            if (found := merges.get((ids[i], ids[i + 1]))):
-                tree[leaves + i] = found[0] * n + i
+        for i, pair in enumerate(zip(ids, ids[1:])):
+            tree[leaves + i] = merge_of(pair, NO_PAIR) * n + i
         for node in range(leaves - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-        def renew(i: int) -> None:
-            found = merges.get((ids[i], ids[after[i]])) if after[i] < n and ids[i] >= 0 else None
-            node = leaves + i
-            tree[node] = found[0] * n + i if found else NO_PAIR
-            while node > 1:
-                node >>= 1
-                tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
+            one, other = tree[2 * node], tree[2 * node + 1]
+            tree[node] = one if one < other else other
         while (least := tree[1]) != NO_PAIR:
-            left = least % n
+            merge, left = divmod(least, n)
             right = after[left]
-            ids[left] = merges[ids[left], ids[right]][1]
-            ids[right] = -1
-            after[left] = after[right]
-            if after[right] < n:
-                before[after[right]] = left
-            if right < n - 1:
-                renew(right)
-            if left < n - 1:
-                renew(left)
-            if before[left] >= 0:
-                renew(before[left])
-        return [i for i in ids if i >= 0]
+            beyond, ahead = after[right], before[left]
+            ids[left] = merge % self.ids
+            ids[right] = None
+            after[left] = beyond
+            changed = [(left, NO_PAIR)]
+            if beyond < n:
+                before[beyond] = left
+                changed = [(right, NO_PAIR),
+                           (left, merge_of((ids[left], ids[beyond]), NO_PAIR) * n + left)]
+            if ahead >= 0:
+                changed.append((ahead, merge_of((ids[ahead], ids[left]), NO_PAIR) * n + ahead))
+            for place, leaf in changed:
+                node = leaves + place
+                tree[node] = leaf
+                while node > 1:
+                    beside = tree[node ^ 1]
+                    if beside < leaf:
+                        leaf = beside
+                    node >>= 1
+                    if tree[node] == leaf:
+                        break
+                    tree[node] = leaf
+        return [i for i in ids if i is not None]
 
     def word(self, word: str) -> list[int]:
         data = word.encode()

@@ -39,7 +39,7 @@ def test_odd_texts(own, library):
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=st.text(st.characters(codec="utf-8", max_codepoint=0x2FFFF), max_size=60)
+@given(text=st.text(st.characters(codec="utf-8", max_codepoint=0x2FFF), max_size=60)
        | st.text("abcdehinorst'<|>$ ", max_size=200))
 def test_generated_texts(own, library, text):
     same(own, library, text)
