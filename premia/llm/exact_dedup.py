@@ -100,14 +100,21 @@ def _entries(spark: SparkSession, store: str) -> DataFrame:
                         rows.alias("group_size"))
 
 
-def _ambiguous_digests(contents: DataFrame, entries: DataFrame) -> DataFrame:
-    """Digests of which some row's full text differs from the entry's contents."""
-    text = normalised(F.col("document.text"))
+def _ambiguous_digests(spark: SparkSession, contents: DataFrame, entries: DataFrame) -> DataFrame:
+    """Digests of which some row's full text differs from the entry's contents.
+
+    Texts move once, to find the rows with a shared digest; only these are
+    written down and compared."""
     shared = entries.where("group_size > 1").select("digest", "keep_locator")
-    kept = (contents.select(F.col("locator").alias("keep_locator"), text.alias("kept_text"))
-            .join(shared, "keep_locator"))
-    hits = contents.select("digest", text.alias("text")).join(kept, "digest")
-    return hits.where("text != kept_text").select("digest").distinct()
+    path = new_work_dir(spark, "shared-digests")
+    (contents.select("digest", "locator", F.col("document.text").alias("text")).join(shared, "digest")
+     .select("digest", (F.col("locator") == F.col("keep_locator")).alias("stays"),
+             normalised(F.col("text")).alias("text"))
+     .write.parquet(path))
+    hits = spark.read.parquet(path)
+    kept = hits.where("stays").select("digest", F.col("text").alias("kept_text"))
+    return (hits.where("not stays").join(kept, "digest").where("text != kept_text")
+            .select("digest").distinct())
 
 
 def decisions(spark: SparkSession, store: str) -> DataFrame:
@@ -116,7 +123,7 @@ def decisions(spark: SparkSession, store: str) -> DataFrame:
     contents = spark.read.parquet(f"{store}/contents")
     entries = _entries(spark, store)
     found = contents.join(entries, "digest")
-    ambiguous = _ambiguous_digests(contents, entries)
+    ambiguous = _ambiguous_digests(spark, contents, entries)
     if not ambiguous.isEmpty():
         again = (contents.join(ambiguous, "digest", "left_semi")
                  .withColumn("full_text", normalised(F.col("document.text"))))
