@@ -37,6 +37,8 @@ STATE_SETTINGS = {
     # One memory limit for all of an executor's stores, however many partitions it holds.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Else every partition's store reserves several MB of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 FILED_SCHEMA = "digest string, locator string, doc_id bigint, length int"
 
