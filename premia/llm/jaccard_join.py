@@ -207,19 +207,21 @@ def linked_sets(spark: SparkSession, documents: DataFrame, sets: DataFrame) -> D
 
 
 def _across(led: DataFrame, star: DataFrame, groups: DataFrame, lists: DataFrame) -> DataFrame:
-    """Links between sets of different groups that share a short list."""
-    known = led.join(star.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), "shared"),
-                     ["set_id", "leader"])
+    """Links between sets of different groups that have a leader in common."""
+    # Copies meet in many lists with one leader: they are paired once under it.
+    known = led.select("leader", "set_id", "size", "k").distinct().join(
+        star.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), "shared"),
+        ["set_id", "leader"])
     group = groups.toDF("set_id", "group")
     lead = groups.toDF("leader", "leader_group")
     placed = (known.join(group, "set_id", "left").join(lead, "leader", "left")
-              .select("shingle", "set_id", "size", "k", "shared",
+              .select("leader", "set_id", "size", "k", "shared",
                       F.coalesce("group", "set_id").alias("group"),
                       F.coalesce("leader_group", "leader").alias("leader_group")))
     outside = placed.where("group != leader_group").select(
-        "shingle", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "size", "k", "shared", "group")])
+        "leader", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "size", "k", "shared", "group")])
     anyone = placed.select(
-        "shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "k", "shared", "group")])
+        "leader", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "k", "shared", "group")])
     needed = _needed(F.col("size_a"), F.col("size_b"))
     # Shared with each other: at most what one shares with the leader, and all of
     # the other's shared shingles that the leader does not have.
@@ -227,7 +229,7 @@ def _across(led: DataFrame, star: DataFrame, groups: DataFrame, lists: DataFrame
                 & (F.least("k_a", "k_b") >= needed)
                 & (F.col("shared_a") + F.col("k_b") - F.col("shared_b") >= needed)
                 & (F.col("shared_b") + F.col("k_a") - F.col("shared_a") >= needed))
-    pairs = (outside.join(anyone, (outside.shingle == anyone.shingle) & possible)
+    pairs = (outside.join(anyone, (outside.leader == anyone.leader) & possible)
              .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
              .distinct())
     of_set = lists.select("set_id", "size").join(group, "set_id", "left").select(
