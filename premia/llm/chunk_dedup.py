@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.llm.spans import without_spans
+from premia.llm.spans import keyed_texts, without_spans
 from premia.llm.texts import utf8_values
 from premia.session import new_work_dir
 from premia.sources.tables import table_path
@@ -29,7 +29,6 @@ from premia.sources.tables import table_path
 #: A chunk has at least MIN_CHUNK bytes, then ends at the first place where
 #: MASK_BITS bits are zero (32 bytes later on average), or after MAX_CHUNK bytes.
 MIN_CHUNK, MASK_BITS, MAX_CHUNK = 32, 5, 1024
-LAST_ID = 2**63 - 1
 GEAR = np.random.default_rng(20240607).integers(0, 2**64, 256, dtype=np.uint64)
 CHUNKS = "doc_id bigint, start int, stop int, digest binary, repeats_here boolean"
 
@@ -89,13 +88,13 @@ def repeated_chunks(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     A last piece shorter than MIN_CHUNK is too short to count as a passage."""
     work = new_work_dir(spark, "chunks")
-    (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    (keyed_texts(documents)
      .mapInArrow(_chunk_batches, CHUNKS).where(F.col("stop") - F.col("start") >= MIN_CHUNK)
      .write.parquet(work))
-    chunks = spark.read.parquet(work).withColumn("order", F.coalesce("doc_id", F.lit(LAST_ID)))
-    firsts = (chunks.groupBy("digest").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("n"))
+    chunks = spark.read.parquet(work)
+    firsts = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").drop("n"))
-    return (chunks.join(firsts, "digest").where("order > first or repeats_here")
+    return (chunks.join(firsts, "digest").where("doc_id > first or repeats_here")
             .select("doc_id", "start", "stop"))
 
 

@@ -33,7 +33,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from premia.llm.spans import without_spans
+from premia.llm.spans import keyed_texts, without_spans
 from premia.llm.texts import utf8_values
 from premia.session import new_work_dir
 from premia.sources.tables import table_path
@@ -43,7 +43,6 @@ PASSAGE = 50
 SUBSTRING = 16
 #: Suffixes that a task orders at a time.
 ORDERED = 500_000
-LAST_ID = 2**63 - 1
 BYTE_VALUES = np.random.default_rng(20240611).integers(0, 2**64, 256, dtype=np.uint64)
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -156,8 +155,7 @@ def _span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Spans (doc_id, start, stop in bytes) that earlier documents have; they may overlap."""
     work = new_work_dir(spark, "passages")
-    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
-                            F.coalesce("text", F.lit("")).alias("text"))
+    rows = keyed_texts(documents)
     digests = rows.select("doc_id", F.sha2("text", 256).alias("digest"),
                           F.octet_length("text").alias("stop"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
@@ -174,7 +172,7 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
         _bytes_batches, "address bigint, doc_id bigint, start int, stretch binary")
     spans = (stretches.repartition("address").sortWithinPartitions("address", "doc_id")
              .mapInArrow(_span_batches, "doc_id bigint, start int, stop int"))
-    return spans.unionByName(copies).withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
+    return spans.unionByName(copies)
 
 
 def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from premia.llm.texts import utf8_values
 
+#: Stands for a null doc_id, after all others.
+LAST_ID = 2**63 - 1
 CUT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 
@@ -45,13 +47,20 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """doc_id, never null, and text: one form, so that a plan which joins texts by
+    doc_id twice moves them once."""
+    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
+                            F.coalesce("text", F.lit("")).alias("text"))
+
+
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Every document without its ``spans`` (doc_id, start, stop in UTF-8 bytes).
 
-    Spans may overlap.  Gives n_bytes, n_removed, n_spans (maximal removed runs)
-    and ``kept``, the remaining bytes, which can end inside a character."""
-    by_document = (spans.groupBy(F.col("doc_id").alias("cut_id"))
-                   .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return (rows.join(by_document, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left")
-            .select("doc_id", "text", "spans").mapInArrow(_cut_batches, CUT))
+    Spans may overlap; theirs is LAST_ID where a doc_id is null.  Gives n_bytes,
+    n_removed, n_spans (maximal removed runs) and ``kept``, the remaining bytes,
+    which can end inside a character."""
+    by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return (keyed_texts(documents).join(by_document, "doc_id", "left")
+            .select("doc_id", "text", "spans").mapInArrow(_cut_batches, CUT)
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID))))
