@@ -12,10 +12,10 @@ No task could hold the suffix array of all texts, and suffixes must only meet
 those they may match.  The least hash of any short substring of a passage is
 the same wherever the passage stands, and serves as its address:
 
-1. Each text is cut into stretches of passages with one address; only addresses,
-   places and document ids are shuffled.
-2. Where an address occurs in several documents, the stretches' bytes follow, and
-   each task puts its suffixes in order.
+1. Only addresses and document ids are shuffled, to find the addresses that
+   several documents have.
+2. The stretches of text that have such an address follow, and each task puts its
+   suffixes in order.
 3. Documents that equal an earlier one are found by digest, removed whole, and
    need no suffixes.
 
@@ -65,34 +65,30 @@ def addresses(text: bytes) -> np.ndarray:
     return least
 
 
-def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of passage starts with one address: address, document, first start, count."""
+def _address_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct addresses."""
     for batch in batches:
-        parts = []
-        for doc_id, text in zip(batch.column("doc_id"), utf8_values(batch.column("text"))):
-            own = addresses(text)
-            if len(own):
-                first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-                parts.append((own[first].view(np.int64), np.full(len(first), doc_id.as_py()), first,
-                              np.diff(np.r_[first, len(own)])))
-        if parts:
-            address, doc_ids, start, count = (np.concatenate(column) for column in zip(*parts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(address), pa.array(doc_ids), pa.array(start.astype(np.int32)),
-                 pa.array(count.astype(np.int32))], ["address", "doc_id", "start", "count"])
+        own = [np.unique(addresses(text)) for text in utf8_values(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([*own, np.array([], np.uint64)]).view(np.int64)),
+             pa.array(np.repeat(batch.column("doc_id").to_numpy(), [len(a) for a in own]))],
+            ["address", "doc_id"])
 
 
-def _bytes_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that a document's shared stretches cover."""
+def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of passages whose address is among the document's ``shared`` ones."""
     for batch in batches:
         address, doc_ids, starts, stretches = [], [], [], []
-        for doc_id, text, places in zip(batch.column("doc_id"), utf8_values(batch.column("text")),
-                                        batch.column("places")):
-            own, start, count = (places.values.field(i).to_numpy() for i in range(3))
-            address.append(own)
-            doc_ids.append(np.full(len(own), doc_id.as_py()))
-            starts.append(start)
-            stretches += [text[a:b] for a, b in zip(start.tolist(), (start + count + PASSAGE - 1).tolist())]
+        for doc_id, text, shared in zip(batch.column("doc_id"), utf8_values(batch.column("text")),
+                                        batch.column("shared")):
+            own = addresses(text).view(np.int64)
+            start = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+            stop = np.r_[start[1:], len(own)] + PASSAGE - 1
+            met = np.isin(own[start], shared.values.to_numpy())
+            address.append(own[start[met]])
+            doc_ids.append(np.full(met.sum(), doc_id.as_py()))
+            starts.append(start[met].astype(np.int32))
+            stretches += [text[a:b] for a, b in zip(start[met].tolist(), stop[met].tolist())]
         if stretches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(address)), pa.array(np.concatenate(doc_ids)),
@@ -163,13 +159,13 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
      .select("doc_id", F.lit(0).alias("start"), "stop").write.parquet(f"{work}/copies"))
     copies = spark.read.parquet(f"{work}/copies")
     of_address = Window.partitionBy("address")
-    places = (rows.mapInArrow(_stretch_batches, "address bigint, doc_id bigint, start int, count int")
+    shared = (rows.mapInArrow(_address_batches, "address bigint, doc_id bigint")
               .withColumn("least", F.min("doc_id").over(of_address))
               .withColumn("most", F.max("doc_id").over(of_address)).where("least < most")
               .join(copies.select("doc_id"), "doc_id", "left_anti").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("address", "start", "count")).alias("places")))
-    stretches = rows.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        _bytes_batches, "address bigint, doc_id bigint, start int, stretch binary")
+              .agg(F.collect_list("address").alias("shared")))
+    stretches = rows.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
+        _stretch_batches, "address bigint, doc_id bigint, start int, stretch binary")
     spans = (stretches.repartition("address").sortWithinPartitions("address", "doc_id")
              .mapInArrow(_span_batches, "doc_id bigint, start int, stop int"))
     return spans.unionByName(copies)
