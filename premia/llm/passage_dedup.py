@@ -76,7 +76,9 @@ def _address_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of passages whose address is among the document's ``shared`` ones."""
+    """Stretches of passages whose address is among the document's ``shared`` ones.
+
+    A stretch that the document repeats goes once, with all its places."""
     for batch in batches:
         address, doc_ids, starts, stretches = [], [], [], []
         for doc_id, text, shared in zip(batch.column("doc_id"), utf8_values(batch.column("text")),
@@ -85,15 +87,17 @@ def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             start = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
             stop = np.r_[start[1:], len(own)] + PASSAGE - 1
             met = np.isin(own[start], shared.values.to_numpy())
-            address.append(own[start[met]])
-            doc_ids.append(np.full(met.sum(), doc_id.as_py()))
-            starts.append(start[met].astype(np.int32))
-            stretches += [text[a:b] for a, b in zip(start[met].tolist(), stop[met].tolist())]
-        if stretches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(address)), pa.array(np.concatenate(doc_ids)),
-                 pa.array(np.concatenate(starts)), pa.array(stretches, pa.binary())],
-                ["address", "doc_id", "start", "stretch"])
+            places: dict[bytes, list[int]] = {}
+            for a, b in zip(start[met].tolist(), stop[met].tolist()):
+                places.setdefault(text[a:b], []).append(a)
+            address += [int(own[at[0]]) for at in places.values()]
+            doc_ids += [doc_id.as_py()] * len(places)
+            starts += places.values()
+            stretches += places
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(address, pa.int64()), pa.array(doc_ids, pa.int64()),
+             pa.array(starts, pa.list_(pa.int32())), pa.array(stretches, pa.binary())],
+            ["address", "doc_id", "starts", "stretch"])
 
 
 def later_suffixes(suffixes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +118,9 @@ def _span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Spans to remove, from stretches in order of address and document."""
     seen, seen_ids, seen_address = np.array([], f"S{PASSAGE}"), np.array([], np.int64), None
     for batch in batches:
-        address, doc_ids, starts = (batch.column(i).to_numpy() for i in range(3))
+        address, doc_ids = batch.column("address").to_numpy(), batch.column("doc_id").to_numpy()
+        places = batch.column("starts").flatten().to_numpy()
+        times = batch.column("starts").value_lengths().to_numpy()
         texts = [value.as_py() for value in batch.column("stretch")]
         counts = np.array([len(t) for t in texts], int) - PASSAGE + 1
         slices = np.cumsum(counts) // ORDERED
@@ -139,13 +145,19 @@ def _span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             seen, seen_ids = every[keep], every_id[keep]
             if not len(later):
                 continue
-            place = starts[own][row[later]] + within[later]
-            gap = np.r_[True, (row[later][1:] != row[later][:-1]) | (place[1:] != place[:-1] + 1)]
-            begins = np.flatnonzero(gap)
+            apart = (row[later][1:] != row[later][:-1]) | (within[later][1:] != within[later][:-1] + 1)
+            begins = np.flatnonzero(np.r_[True, apart])
             ends = np.r_[begins[1:], len(later)] - 1
+            # Each run of suffixes is a span at every place of its stretch.
+            of_row = own[row[later[begins]]]
+            again = times[of_row]
+            nth = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again)
+            place = places[np.repeat((np.cumsum(times) - times)[of_row], again) + nth]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids[own][row[later[begins]]]), pa.array(place[begins].astype(np.int32)),
-                 pa.array((place[ends] + PASSAGE).astype(np.int32))], ["doc_id", "start", "stop"])
+                [pa.array(np.repeat(doc_ids[of_row], again)),
+                 pa.array((place + np.repeat(within[later[begins]], again)).astype(np.int32)),
+                 pa.array((place + np.repeat(within[later[ends]] + PASSAGE, again)).astype(np.int32))],
+                ["doc_id", "start", "stop"])
 
 
 def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -165,7 +177,7 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
               .join(copies.select("doc_id"), "doc_id", "left_anti").groupBy("doc_id")
               .agg(F.collect_list("address").alias("shared")))
     stretches = rows.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
-        _stretch_batches, "address bigint, doc_id bigint, start int, stretch binary")
+        _stretch_batches, "address bigint, doc_id bigint, starts array<int>, stretch binary")
     spans = (stretches.repartition("address").sortWithinPartitions("address", "doc_id")
              .mapInArrow(_span_batches, "doc_id bigint, start int, stop int"))
     return spans.unionByName(copies)

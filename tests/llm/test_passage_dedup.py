@@ -51,8 +51,8 @@ def sorted_stretches(n, first=0):
     import pyarrow as pa
     text = bytes(range(65, 125))
     return pa.RecordBatch.from_arrays(
-        [pa.array([7] * n), pa.array(range(first, first + n)), pa.array([0] * n, pa.int32()),
-         pa.array([text] * n, pa.binary())], ["address", "doc_id", "start", "stretch"])
+        [pa.array([7] * n), pa.array(range(first, first + n)), pa.array([[0]] * n, pa.list_(pa.int32())),
+         pa.array([text] * n, pa.binary())], ["address", "doc_id", "starts", "stretch"])
 
 
 def test_no_documents_and_null_ids(spark, make_documents):
