@@ -39,7 +39,7 @@ def growth_column(account: str) -> str:
     return "growth_" + snake_name(account, shorten_admin=True)
 
 
-def ratio(num: Column, den: Column) -> Column:
+def quotient(num: Column, den: Column) -> Column:
     """num / den, NULL when either is NULL or den is zero."""
     return F.try_divide(num, den)
 
@@ -51,25 +51,25 @@ def indicator_columns(roll: Callable[[str], Column] | None = None,
     amount = amount or (lambda a: F.col(amount_column(a)))
     net_premium = roll("Total Net Premium Income")
     claims = roll("Total Claims and Benefits")
-    loss = ratio(claims, net_premium)
-    expense = ratio(roll("Total Operating Expenses"), net_premium)
-    cession = ratio(roll("Reinsurance Income"), roll("Premium Income"))
+    loss = quotient(claims, net_premium)
+    expense = quotient(roll("Total Operating Expenses"), net_premium)
+    cession = quotient(roll("Reinsurance Income"), roll("Premium Income"))
     cols = {
-        "roa": ratio(roll("Income (Loss) Before Tax"), roll("Total Assets")),
-        "roe": ratio(roll("Income (Loss) Before Tax"), amount("Total Equities")),
-        "investment_yield_rate": ratio(roll("Investment Yield"), roll("Total Investment")),
+        "roa": quotient(roll("Income (Loss) Before Tax"), roll("Total Assets")),
+        "roe": quotient(roll("Income (Loss) Before Tax"), amount("Total Equities")),
+        "investment_yield_rate": quotient(roll("Investment Yield"), roll("Total Investment")),
         "loss_rate": loss,
         "expense_rate": expense,
         "combined_rate": loss + expense,
         "cession_rate": cession,
         "retention_rate": F.lit(1.0) - cession,
-        "net_income_rate": ratio(roll("Income (Loss) After Tax"), net_premium),
-        "liquid_cover": ratio(amount("Cash and Bank") + amount("Time Deposit"),
+        "net_income_rate": quotient(roll("Income (Loss) After Tax"), net_premium),
+        "liquid_cover": quotient(amount("Cash and Bank") + amount("Time Deposit"),
                               amount("Total Payable")),
-        "investment_adequacy": ratio(amount("Cash and Bank") + amount("Total Investment"),
+        "investment_adequacy": quotient(amount("Cash and Bank") + amount("Total Investment"),
                                      amount("Total Technical Reserve")),
-        "premium_to_claim": ratio(net_premium, claims),
-        "premium_to_claim_and_ga": ratio(
+        "premium_to_claim": quotient(net_premium, claims),
+        "premium_to_claim_and_ga": quotient(
             net_premium, claims + roll("General And Administration Expenses")),
     }
     return [cols[name].alias(name) for name in INDICATORS]

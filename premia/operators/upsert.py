@@ -24,16 +24,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.operators.ingest import LINE_COLUMNS
+from premia.operators.ingest import LINE_COLUMNS, clean_lines
 from premia.session import new_work_dir
 from premia.sources.sinks import path_exists, remove_own_dir
+from premia.sources.tables import STATEMENT_LINES_SCHEMA
 
 REPORT_KEY = ["entity_id", "statement", "report_date"]
 PARTITION_COLUMNS = ["statement", "report_month"]
-# Most partition values a batch may list in a literal partition filter; a
-# batch touching more is merged through a semi-join on the partition columns.
-MAX_LISTED_PARTITIONS = 10_000
-
 
 def winning_filings(lines: DataFrame) -> DataFrame:
     """One row per report: the filing id of its latest submission."""
@@ -83,23 +80,16 @@ def merge_into_partitions(spark: SparkSession, incoming: DataFrame, table: str,
         _balanced(merged, partition_cols).write.mode("overwrite") \
             .partitionBy(*partition_cols).parquet(table)
         return
-    touched = incoming.select(*partition_cols).distinct()
-    values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    # As many values as months (or fixed buckets) in the batch, however many rows it has.
+    values = incoming.select(*partition_cols).distinct().collect()
     if not values:
         return
-    existing = spark.read.parquet(table)
-    if len(values) <= MAX_LISTED_PARTITIONS:
-        # A literal filter on the partition columns prunes the scan to the
-        # touched folders (a superset when there are several columns).
-        keep = None
-        for name in partition_cols:
-            cond = F.col(name).isin(sorted({r[name] for r in values}))
-            keep = cond if keep is None else keep & cond
-        existing = existing.where(keep)
-    else:
-        # Too many values for a literal filter: an exact semi-join instead,
-        # which reads every partition but selects the same rows.
-        existing = existing.join(touched, partition_cols, "left_semi")
+    # With the declared schema, a table that has no rows yet reads as empty.
+    existing = spark.read.schema(incoming.schema).parquet(table)
+    # A literal filter on the partition columns prunes the scan to the touched
+    # folders (a superset when there are several columns).
+    for name in partition_cols:
+        existing = existing.where(F.col(name).isin(sorted({r[name] for r in values})))
     merged = merge(existing.select(*incoming.columns), incoming)
     staging = new_work_dir(spark, "merge-staging")
     try:
@@ -116,7 +106,10 @@ def _with_partition_columns(lines: DataFrame) -> DataFrame:
 
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*LINE_COLUMNS)
+    """The current-lines table, which may have no rows yet."""
+    none = clean_lines(spark.createDataFrame([], STATEMENT_LINES_SCHEMA)).select(*LINE_COLUMNS)
+    return (spark.read.schema(_with_partition_columns(none).schema).parquet(table)
+            .select(*LINE_COLUMNS))
 
 
 def upsert_lines(spark: SparkSession, incoming: DataFrame, table: str) -> None:

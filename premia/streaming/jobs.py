@@ -36,8 +36,12 @@ COUNT_COLUMNS = ["day", "sector", "statement", "filings", "lines"]
 
 def landed_line_files(source_dir: str) -> str:
     """File pattern of the landed line files: the statement_lines table, whether
-    it is one Parquet file or a folder that new files are added to."""
-    return table_path(source_dir, STATEMENT_LINES) + "*"
+    it is one Parquet file or a folder that new files are added to.
+
+    A stream reads a single file only through a pattern; this one matches the
+    table's own name and no other."""
+    path = table_path(source_dir, STATEMENT_LINES)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_line_stream(spark: SparkSession, path: str,
@@ -140,7 +144,8 @@ def streaming_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     table = os.path.join(work, "quarantine")
     _run(start_quarantine_stream(spark, landed_line_files(source_dir), table,
                                  os.path.join(work, "checkpoint")))
-    return spark.read.parquet(table).select(*REJECTED_COLUMNS)
+    none = rejected_lines(spark.createDataFrame([], STATEMENT_LINES_SCHEMA)).select(*REJECTED_COLUMNS)
+    return spark.read.schema(none.schema).parquet(table)
 
 
 def streaming_submission_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,3 +98,16 @@ def test_upsert_without_a_partition_list_gives_the_same_table(spark, scratch, mo
     got = sorted(tuple(r) for r in read_current_table(spark, table).collect())
     assert got == want
     landed.unpersist()
+
+
+def test_first_batch_without_usable_lines_then_one_with(spark, scratch):
+    """A table that starts empty takes later batches."""
+    from premia.operators.ingest import clean_lines
+    from premia.operators.upsert import read_current_table, upsert_lines
+    from premia.sources.tables import STATEMENT_LINES_SCHEMA
+    row = [1, 1, 5, "life_insurance", "income", None, "Taxes", *[1.0] * 12, None]
+    table = f"{scratch}/current"
+    for date, expected in ((None, 0), ("2021-12-31", 1)):
+        row[5] = date
+        upsert_lines(spark, clean_lines(spark.createDataFrame([tuple(row)], STATEMENT_LINES_SCHEMA)), table)
+        assert read_current_table(spark, table).count() == expected

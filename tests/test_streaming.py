@@ -82,3 +82,14 @@ def test_submission_counts_stream(spark, scratch):
             .agg(F.countDistinct("filing_id").alias("filings"), F.count("*").alias("lines")))
     got = spark.read.parquet(counts).select(*jobs.COUNT_COLUMNS)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_clean_source_beside_another_folder(spark, scratch):
+    """No rejected line gives an empty quarantine; a folder with a longer name is not read."""
+    from premia.sources.tables import STATEMENT_LINES_SCHEMA
+    from premia.streaming.jobs import streaming_quarantine
+    row = (1, 1, 5, "life_insurance", "income", "2021-12-31", "Taxes", *[1.0] * 12, None)
+    bad = (2, 1, 5, "life_insurance", "income", None, "Taxes", *[1.0] * 12, None)
+    for name, line in (("statement_lines.parquet", row), ("statement_lines.parquet_old", bad)):
+        spark.createDataFrame([line], STATEMENT_LINES_SCHEMA).write.parquet(f"{scratch}/{name}")
+    assert streaming_quarantine(spark, scratch).count() == 0
