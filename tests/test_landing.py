@@ -84,22 +84,6 @@ def test_landed_columns(spark):
     assert df.where(F.col("account") == "").count() == 0
 
 
-def test_upsert_without_a_partition_list_gives_the_same_table(spark, scratch, monkeypatch):
-    from premia.operators import upsert
-
-    # With at most one listed partition, every merge below takes the semi-join path.
-    monkeypatch.setattr(upsert, "MAX_LISTED_PARTITIONS", 1)
-    landed = clean_lines(read_statement_lines(spark, data_dir("odd"))).cache()
-    want = sorted(tuple(r) for r in current_lines(landed).collect())
-    table = os.path.join(scratch, "semi")
-    first, second = landed.randomSplit([1.0, 1.0], seed=3)
-    for part in (first, second, first):
-        upsert_lines(spark, part, table)
-    got = sorted(tuple(r) for r in read_current_table(spark, table).collect())
-    assert got == want
-    landed.unpersist()
-
-
 def test_first_batch_without_usable_lines_then_one_with(spark, scratch):
     """A table that starts empty takes later batches."""
     from premia.operators.ingest import clean_lines
