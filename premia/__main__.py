@@ -3,6 +3,7 @@
     python -m premia panels  SOURCE_DIR OUT_DIR
     python -m premia ingest  SOURCE_DIR OUT_DIR
     python -m premia upsert  SOURCE_DIR CURRENT_TABLE
+    python -m premia fold    CURRENT_TABLE
     python -m premia stream  LANDING_PATH CURRENT_TABLE QUARANTINE_TABLE CHECKPOINT_DIR
 
 Under spark-submit the session takes the cluster's settings; run with plain
@@ -16,7 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from premia.operators.ingest import clean_lines
-from premia.operators.upsert import upsert_lines
+from premia.operators.upsert import fold_current_table, upsert_lines
 from premia.plans.landing import ingest_statements
 from premia.plans.panels import write_panels
 from premia.sources.tables import read_statement_lines
@@ -32,9 +33,11 @@ def main(argv: list[str] | None = None) -> None:
     p = jobs.add_parser("ingest", help="cleaned lines and the quarantine")
     p.add_argument("source_dir")
     p.add_argument("out_dir")
-    p = jobs.add_parser("upsert", help="merge landed lines into a current-lines table")
+    p = jobs.add_parser("upsert", help="add landed lines to a current-lines table")
     p.add_argument("source_dir")
     p.add_argument("current_table")
+    p = jobs.add_parser("fold", help="leave superseded submissions behind in a current-lines table")
+    p.add_argument("current_table")
     p = jobs.add_parser("stream", help="stream landed line files into the current-lines table")
     p.add_argument("landing_path")
     p.add_argument("current_table")
@@ -54,6 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "upsert":
         upsert_lines(spark, clean_lines(read_statement_lines(spark, args.source_dir)),
                      args.current_table)
+    elif args.job == "fold":
+        fold_current_table(spark, args.current_table)
     else:
         query = start_filing_stream(spark, args.landing_path, args.current_table,
                                     args.quarantine_table, args.checkpoint_dir,

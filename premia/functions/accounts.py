@@ -63,11 +63,6 @@ TRACKED_ACCOUNTS = [
     "General And Administration Expenses",
 ]
 
-# Upper bound on the chart's size.  The chart is a small dimension table; it
-# is collected to build literal column lists and is broadcast in joins, so its
-# size is checked before either.
-MAX_CHART_ROWS = 5000
-
 ACCOUNT_CHART_SCHEMA = T.StructType([
     T.StructField("label_id", T.LongType(), False),
     T.StructField("statement", T.StringType(), False),
@@ -90,50 +85,33 @@ def snake_name(name: str, shorten_admin: bool = False) -> str:
 
 
 @dataclass(frozen=True)
-class ChartRow:
-    label_id: int
+class CanonicalAccount:
     statement: str
-    sector: str | None
-    label: str
     account: str
-    kind: str
     position: int
     tracked: int | None
 
 
 class AccountChart:
-    """The chart of accounts, held on the driver (it is a fixed, small table)."""
+    """The chart of accounts.
 
-    def __init__(self, rows: list[ChartRow]):
-        self.rows = list(rows)
+    ``table`` has every filed label, however many there are, and is only joined.
+    The canonical accounts become columns of the panels, so they are kept here
+    as well."""
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "AccountChart":
-        df = spark.read.schema(ACCOUNT_CHART_SCHEMA).parquet(path)
-        return cls.from_frame(df)
+    def __init__(self, table: DataFrame):
+        self.table = table
+        self.rows = [CanonicalAccount(*row) for row in
+                     table.where(F.col("kind") == "canonical")
+                     .select("statement", "account", "position", "tracked").collect()]
 
     @classmethod
-    def from_frame(cls, df: DataFrame) -> "AccountChart":
-        got = df.limit(MAX_CHART_ROWS + 1).collect()
-        if len(got) > MAX_CHART_ROWS:
-            raise ValueError(
-                f"account chart has more than {MAX_CHART_ROWS} rows; it is "
-                "expected to be a small dimension table")
-        return cls([ChartRow(int(r["label_id"]), r["statement"], r["sector"], r["label"],
-                             r["account"], r["kind"], int(r["position"]),
-                             None if r["tracked"] is None else int(r["tracked"]))
-                    for r in got])
-
-    def frame(self, spark: SparkSession) -> DataFrame:
-        """The chart as a local (size-known) DataFrame, safe to broadcast."""
-        data = [(r.label_id, r.statement, r.sector, r.label, r.account, r.kind,
-                 r.position, r.tracked) for r in self.rows]
-        return spark.createDataFrame(data, ACCOUNT_CHART_SCHEMA)
+    def load(cls, spark: SparkSession, path: str) -> "AccountChart":
+        return cls(spark.read.schema(ACCOUNT_CHART_SCHEMA).parquet(path))
 
     def canonical(self, statement: str | None = None) -> list[str]:
         """Canonical accounts in statement order (balance first, then income)."""
-        rows = [r for r in self.rows if r.kind == "canonical"
-                and (statement is None or r.statement == statement)]
+        rows = [r for r in self.rows if statement is None or r.statement == statement]
         order = {s: i for i, s in enumerate(STATEMENTS)}
         rows.sort(key=lambda r: (order.get(r.statement, 99), r.position, r.account))
         seen, out = set(), []
@@ -148,16 +126,13 @@ class AccountChart:
         out = []
         for st in STATEMENTS:
             for r in self.rows:
-                if r.kind == "canonical" and r.statement == st:
+                if r.statement == st:
                     out.append((st, r.account, r.position))
         out.sort(key=lambda t: (STATEMENTS.index(t[0]), t[2], t[1]))
         return out
 
     def tracked(self) -> list[str]:
         """The accounts that get trend columns, in their tracked order."""
-        rows = sorted((r for r in self.rows if r.kind == "canonical" and r.tracked is not None),
+        rows = sorted((r for r in self.rows if r.tracked is not None),
                       key=lambda r: r.tracked)
         return [r.account for r in rows]
-
-    def labels(self) -> set[str]:
-        return {r.label for r in self.rows}

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from premia.functions.accounts import ABSENT_ACCOUNTS, MONTH_COLUMNS, PANEL_SECTORS, AccountChart
@@ -43,15 +43,14 @@ def year_end_reports(current: DataFrame, start_year: int = START_YEAR, end_year:
                          & F.col("sector").isin(list(sectors)))
 
 
-def match_accounts(spark: SparkSession, lines: DataFrame, chart: AccountChart,
+def match_accounts(lines: DataFrame, chart: AccountChart,
                    borrowed: dict[str, str] | None = None, how: str = "inner") -> DataFrame:
     """Lines whose label is a chart label of their statement, for all sectors or
     theirs; adds ``canonical`` (the account) and ``position``.  Unmatched lines
     are dropped, or kept with NULL ``canonical`` when ``how`` is ``"left"``.
     ``borrowed`` lets a sector also use another sector's own labels
-    (``{"reassurance": "non_life_insurance"}``).  The chart is small and
-    size-checked, so it is broadcast."""
-    c = chart.frame(spark).select(
+    (``{"reassurance": "non_life_insurance"}``)."""
+    c = chart.table.select(
         F.col("statement").alias("chart_statement"), F.col("sector").alias("chart_sector"),
         F.col("label").alias("chart_label"), F.col("account").alias("canonical"),
         F.col("position"))
@@ -60,7 +59,7 @@ def match_accounts(spark: SparkSession, lines: DataFrame, chart: AccountChart,
         sector_ok = sector_ok | ((F.col("sector") == sector) & (F.col("chart_sector") == lender))
     cond = ((F.col("statement") == F.col("chart_statement"))
             & (F.col("account") == F.col("chart_label")) & sector_ok)
-    return (lines.join(F.broadcast(c), cond, how)
+    return (lines.join(c, cond, how)
             .drop("chart_statement", "chart_sector", "chart_label"))
 
 
@@ -72,13 +71,13 @@ def series_of(current: DataFrame, start_year: int = START_YEAR, end_year: int =
             .select(*SERIES_KEYS).distinct())
 
 
-def year_end_accounts(spark: SparkSession, year_end: DataFrame, chart: AccountChart,
+def year_end_accounts(year_end: DataFrame, chart: AccountChart,
                       borrowed: dict[str, str] | None = None) -> DataFrame:
     """One row per series, statement, year and canonical account that has
     December lines: ``lines`` counts them, ``months`` holds the 12 amounts of
     one of them, and ``conflict`` marks statement-years where some account has
     more than one line."""
-    matched = match_accounts(spark, year_end, chart, borrowed).select(
+    matched = match_accounts(year_end, chart, borrowed).select(
         *SERIES_KEYS, "statement", F.year("report_date").alias("year"),
         F.col("canonical").alias("account"), "report_date",
         F.array(*MONTH_COLUMNS).alias("months"))
@@ -90,7 +89,7 @@ def year_end_accounts(spark: SparkSession, year_end: DataFrame, chart: AccountCh
     return per_account.withColumn("conflict", F.max("lines").over(statement_year) > 1)
 
 
-def series_years(spark: SparkSession, current: DataFrame, chart: AccountChart,
+def series_years(current: DataFrame, chart: AccountChart,
                  start_year: int = START_YEAR, end_year: int = END_YEAR,
                  sectors: tuple[str, ...] = PANEL_SECTORS,
                  borrowed: dict[str, str] | None = None) -> DataFrame:
@@ -102,7 +101,7 @@ def series_years(spark: SparkSession, current: DataFrame, chart: AccountChart,
     spine = (series_of(current, start_year, end_year, sectors)
              .select(*SERIES_KEYS, F.inline(accounts))
              .select("*", F.explode(F.sequence(F.lit(start_year), F.lit(end_year))).alias("year")))
-    data = (year_end_accounts(spark, year_end_reports(current, start_year, end_year, sectors),
+    data = (year_end_accounts(year_end_reports(current, start_year, end_year, sectors),
                               chart, borrowed)
             .select(*SERIES_KEYS, "statement", "year", "account",
                     F.when(~F.col("conflict"), F.col("months")).alias("months")))
@@ -124,12 +123,12 @@ def explode_months(years: DataFrame, keep: list[str]) -> DataFrame:
                              F.element_at("months", F.col("month")).alias("value"))
 
 
-def statement_series(spark: SparkSession, current: DataFrame, chart: AccountChart,
+def statement_series(current: DataFrame, chart: AccountChart,
                      start_year: int = START_YEAR, end_year: int = END_YEAR,
                      sectors: tuple[str, ...] = PANEL_SECTORS,
                      borrowed: dict[str, str] | None = None) -> DataFrame:
     """Long monthly series: (sector, entity_id, statement, account, Periode, value)."""
-    years = series_years(spark, current, chart, start_year, end_year, sectors, borrowed)
+    years = series_years(current, chart, start_year, end_year, sectors, borrowed)
     return explode_months(years, [*SERIES_KEYS, "statement", "account"]).select(*LONG_COLUMNS)
 
 

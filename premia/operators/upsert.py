@@ -10,31 +10,30 @@ keeps the shuffle to a few rows per report), then the lines are semi-joined to
 the winning filing ids.  No step groups all lines of an insurer or a report
 into one task, so an insurer that resubmits very often is not a hot spot.
 
-``upsert_lines`` maintains a written current-lines table: an incoming batch is
-merged with the table's partitions it touches and only those partitions are
-replaced.  The merge is a pure function of the set of lines seen, so the
-result does not depend on batch split or order, and re-running a batch
-changes nothing.
+A written current-lines table takes batches of landed lines (see
+``premia.operators.batches``).  What it says depends only on the set of lines
+added, not on batch split or order, and adding a batch again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from premia.operators.batches import add_batch, fold, read_batches
 from premia.operators.ingest import LINE_COLUMNS, clean_lines
-from premia.session import new_work_dir
-from premia.sources.sinks import path_exists, remove_own_dir
 from premia.sources.tables import STATEMENT_LINES_SCHEMA
 
 REPORT_KEY = ["entity_id", "statement", "report_date"]
-PARTITION_COLUMNS = ["statement", "report_month"]
+
 
 def winning_filings(lines: DataFrame) -> DataFrame:
     """One row per report: the filing id of its latest submission."""
-    filings = lines.select("filing_id", *REPORT_KEY, "submitted_at").distinct()
+    # One row per filing first: a plain maximum hash-aggregates, one of structs sorts.
+    filings = lines.groupBy("filing_id", *REPORT_KEY).agg(F.max("submitted_at").alias("submitted_at"))
     latest = F.max(F.struct("submitted_at", "filing_id"))
     return (filings.groupBy(*REPORT_KEY)
             .agg(latest.getField("filing_id").alias("filing_id"))
@@ -46,79 +45,29 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return lines.join(winning_filings(lines), "filing_id", "left_semi").select(*LINE_COLUMNS)
 
 
-def merge_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Current lines after adding ``incoming`` (both landed, cleaned lines)."""
-    both = current.select(*LINE_COLUMNS).unionByName(incoming.select(*LINE_COLUMNS))
-    # A line seen twice is the same row both times, so distinct rows are one per key.
-    return current_lines(both.distinct())
-
-
-def _balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """Rows grouped by table partition before a partitioned write.
-
-    Without it every task writes a file into every partition it holds rows
-    of (tasks x partitions small files).  A rebalance hashes on the
-    partition columns and lets adaptive execution split a partition that is
-    too large into several tasks and merge small ones, so files come out
-    near the advisory size whatever the skew between partitions."""
-    return df.hint("rebalance", *partition_cols)
-
-
-def merge_into_partitions(spark: SparkSession, incoming: DataFrame, table: str,
-                          partition_cols: list[str],
-                          merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Replace the partitions of ``table`` that ``incoming`` touches with
-    ``merge(existing rows of those partitions, incoming)``.
-
-    ``incoming`` must carry the partition columns and ``merge`` must keep rows
-    inside the partitions they came from.  The merged rows are staged in the
-    shared checkpoint folder first (a job cannot overwrite files it reads),
-    then written with dynamic partition overwrite, so untouched partitions
-    are never rewritten.  The staging folder is removed afterwards."""
-    if not path_exists(spark, table):
-        merged = merge(incoming.limit(0), incoming)
-        _balanced(merged, partition_cols).write.mode("overwrite") \
-            .partitionBy(*partition_cols).parquet(table)
-        return
-    # As many values as months (or fixed buckets) in the batch, however many rows it has.
-    values = incoming.select(*partition_cols).distinct().collect()
-    if not values:
-        return
-    # With the declared schema, a table that has no rows yet reads as empty.
-    existing = spark.read.schema(incoming.schema).parquet(table)
-    # A literal filter on the partition columns prunes the scan to the touched
-    # folders (a superset when there are several columns).
-    for name in partition_cols:
-        existing = existing.where(F.col(name).isin(sorted({r[name] for r in values})))
-    merged = merge(existing.select(*incoming.columns), incoming)
-    staging = new_work_dir(spark, "merge-staging")
-    try:
-        merged.write.mode("overwrite").parquet(staging)
-        (_balanced(spark.read.parquet(staging), partition_cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(table))
-    finally:
-        remove_own_dir(spark, staging)
-
-
-def _with_partition_columns(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("report_month", F.date_format("report_date", "yyyy-MM"))
+def _landed_schema(spark: SparkSession) -> T.StructType:
+    return clean_lines(spark.createDataFrame([], STATEMENT_LINES_SCHEMA)).select(*LINE_COLUMNS).schema
+
+
+def _current_once(lines: DataFrame) -> DataFrame:
+    """Current lines of rows that may repeat: a line seen twice is the same row both times."""
+    return current_lines(lines).distinct()
+
+
+def upsert_lines(spark: SparkSession, incoming: DataFrame, table: str,
+                 batch: str | None = None) -> None:
+    """Add landed lines to the current-lines table at ``table``.
+
+    ``batch`` names them, so that a repeated call replaces what the first one
+    wrote; without it they are a new batch."""
+    add_batch(spark, incoming.select(*LINE_COLUMNS), table, batch or uuid.uuid4().hex)
 
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current-lines table, which may have no rows yet."""
-    none = clean_lines(spark.createDataFrame([], STATEMENT_LINES_SCHEMA)).select(*LINE_COLUMNS)
-    return (spark.read.schema(_with_partition_columns(none).schema).parquet(table)
-            .select(*LINE_COLUMNS))
-
-
-def upsert_lines(spark: SparkSession, incoming: DataFrame, table: str) -> None:
-    """Merge landed lines into the current-lines table at ``table``.
-
-    The table is Parquet partitioned by statement and report month; a report
-    lives in exactly one partition, so merging only the touched partitions
-    sees every competing submission."""
-    batch = _with_partition_columns(incoming.select(*LINE_COLUMNS))
-    merge_into_partitions(
-        spark, batch, table, PARTITION_COLUMNS,
-        lambda old, new: _with_partition_columns(merge_lines(old, new)))
+    """The lines of each report's latest submission among all lines added so far."""
+    return _current_once(read_batches(spark, table, _landed_schema(spark)))
+
+
+def fold_current_table(spark: SparkSession, table: str) -> None:
+    """Leave superseded submissions behind, so that readers scan current lines only."""
+    fold(spark, table, _landed_schema(spark), _current_once)

@@ -6,17 +6,19 @@ with map-side combine), so later grouping works on filings, not lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from premia.functions.accounts import MONTH_COLUMNS
-from premia.functions.dates import utc_date
+from premia.functions.accounts import BALANCE, INCOME, MONTH_COLUMNS
+from premia.functions.dates import period, utc_date
 from premia.functions.labels import is_filler, trim_label
 from premia.operators import series as ops
 from premia.operators.upsert import REPORT_KEY
 from premia.plans import inputs
 from premia.plans.reports import monthly_long_values
-from premia.sources.tables import read_statement_lines
+from premia.sources.tables import read_insurer_status, read_statement_lines
 
 FILING_COLUMNS = ["filing_id", "entity_id", "sector", "statement", "report_date", "submitted_at"]
 
@@ -133,7 +135,7 @@ def unknown_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     chart = inputs.chart(spark, source_dir)
     landed = inputs.landed_lines(spark, source_dir)
     # A left match keeps each unmatched line once, with no account: one pass.
-    unknown = (ops.match_accounts(spark, landed, chart, how="left")
+    unknown = (ops.match_accounts(landed, chart, how="left")
                .where(F.col("canonical").isNull()))
     return (unknown.groupBy("sector", "statement", "account")
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("filing_id").alias("filings"),
@@ -179,21 +181,21 @@ def silent_insurers(spark: SparkSession, source_dir: str, year: int = 2023) -> D
 
 def label_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw label spelling: its trimmed form, filler flag, chart match, rows and filings."""
-    labels = sorted(inputs.chart(spark, source_dir).labels())
+    labels = inputs.chart(spark, source_dir).table.select("label").distinct()
     raw = read_statement_lines(spark, source_dir)
     per_label = (raw.groupBy("Account")
                  .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("filing_id").alias("filings")))
     trimmed = trim_label(F.col("Account"))
-    return per_label.select(
+    return per_label.join(labels, trimmed == F.col("label"), "left").select(
         "Account", trimmed.alias("trimmed"), is_filler(trimmed).alias("filler"),
-        F.coalesce(trimmed.isin(labels), F.lit(False)).alias("in_chart"), "rows", "filings")
+        F.col("label").isNotNull().alias("in_chart"), "rows", "filings")
 
 
 def restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month amounts that different current reports of the same year give differently."""
     chart = inputs.chart(spark, source_dir)
     long = monthly_long_values(spark, source_dir).where(F.col("value").isNotNull())
-    matched = ops.match_accounts(spark, long, chart).select(
+    matched = ops.match_accounts(long, chart).select(
         "entity_id", "statement", F.col("canonical").alias("account"), "Periode",
         "report_date", "value")
     per_report = (matched.groupBy("entity_id", "statement", "account", "Periode", "report_date")
@@ -207,3 +209,73 @@ def restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.max_by("value", "report_date").alias("last_value"))
             .where(~F.col("_ambiguous") & (F.col("distinct_values") >= 2))
             .select(*group, "reports", "distinct_values", "first_value", "last_value"))
+
+
+#: Income statement results: rule, result account, and the accounts added (1) or taken off (-1).
+INCOME_SUMS = [
+    ("after_tax", "Income (Loss) After Tax", {"Income (Loss) Before Tax": 1, "Taxes": -1}),
+    ("comprehensive", "Total Comprehensive Income (Loss)",
+     {"Income (Loss) After Tax": 1, "Other Comprehensif Income": 1}),
+]
+
+
+def income_sum_breaks(spark: SparkSession, source_dir: str, slack: float = 1.0) -> DataFrame:
+    """Months of current income statements whose result lines miss their sum by more than ``slack``.
+
+    A rule is skipped where one of its accounts is missing, empty that month or
+    given by more than one line of the filing."""
+    accounts = sorted({a for _, result, terms in INCOME_SUMS for a in (result, *terms)})
+    income = inputs.current(spark, source_dir).where(F.col("statement") == INCOME)
+    lines = (ops.match_accounts(income, inputs.chart(spark, source_dir))
+             .where(F.col("canonical").isin(accounts))
+             .withColumn("months", F.array(*MONTH_COLUMNS)))
+
+    def only_line(account: str) -> Column:
+        months = F.when(F.col("canonical") == account, F.col("months"))
+        return F.when(F.count(months) == 1, F.max(months)).alias(account)
+
+    by_month = (lines.groupBy("filing_id", "entity_id", "report_date")
+                .agg(*[only_line(a) for a in accounts])
+                .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))))
+
+    def amount(account: str) -> Column:
+        return F.element_at(F.col(f"`{account}`"), F.col("month"))
+
+    rules = [F.struct(F.lit(rule).alias("rule"), amount(result).alias("reported"),
+                      sum((sign * amount(a) for a, sign in terms.items()), F.lit(0.0))
+                      .alias("expected"))
+             for rule, result, terms in INCOME_SUMS]
+    return (by_month.select("filing_id", period(F.year("report_date"), F.col("month")).alias("Periode"),
+                            "entity_id", "report_date", F.inline(F.array(*rules)))
+            .where(F.abs(F.col("reported") - F.col("expected")) > slack)
+            .select("filing_id", "Periode", "rule", "entity_id", "report_date", "reported", "expected"))
+
+
+def reporting_calendar(spark: SparkSession, source_dir: str, start_year: int = 2018,
+                       end_year: int = 2023) -> DataFrame:
+    """For every registered insurer and month, its status, whether reports were due and
+    which were filed.
+
+    The status in force is the latest one effective by the month's end.  Of the changes
+    within a month only the last counts, so the window over an insurer's months never
+    sees more rows than there are months."""
+    first, last = F.lit(dt.date(start_year, 1, 1)), F.lit(dt.date(end_year, 12, 1))
+    change = F.struct("effective_on", "recorded_at", "change_id", "status", "report_every")
+    changes = (read_insurer_status(spark, source_dir).where(F.col("effective_on").isNotNull())
+               .groupBy("entity_id", F.greatest(F.trunc("effective_on", "month"), first).alias("month"))
+               .agg(F.max(change).alias("change")))
+    filed = (inputs.current(spark, source_dir, start_year, end_year)
+             .groupBy("entity_id", F.trunc("report_date", "month").alias("month"))
+             .agg(F.max(F.col("statement") == BALANCE).alias("balance"),
+                  F.max(F.col("statement") == INCOME).alias("income")))
+    months = F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month")
+    so_far = Window.partitionBy("entity_id").orderBy("month")
+    calendar = (inputs.insurers(spark, source_dir).select("entity_id", months)
+                .join(changes, ["entity_id", "month"], "left").join(filed, ["entity_id", "month"], "left")
+                .withColumn("in_force", F.last("change", ignorenulls=True).over(so_far)))
+    every = F.greatest(F.coalesce(F.col("in_force.report_every"), F.lit(1)), F.lit(1))
+    due = (F.col("in_force.status") == "active") & (F.month("month") % every == 0)
+    return calendar.select("entity_id", "month", F.col("in_force.status").alias("status"),
+                           F.coalesce(due, F.lit(False)).alias("due"),
+                           F.coalesce("balance", F.lit(False)).alias("balance_filed"),
+                           F.coalesce("income", F.lit(False)).alias("income_filed"))

@@ -1,11 +1,13 @@
-"""Forecasts of monthly premium and claims from the differenced (monthly flow) series.
-
-Income amounts are filed year to date; differencing them gives each month's
-own flow.  The forecast for a calendar month of the coming year is the mean
-flow of that calendar month over the last ``history_years`` years that have
-it (a seasonal mean), and the forecast year-to-date amount is the running sum
-of those flows.  Every step is a grouped aggregation or a window per series,
-so the work spreads over the series.
+"""Forecasts of monthly premium and claims from monthly flows.
+
+Income amounts are filed year to date.  The change between two reported months
+of a year, spread evenly over the months it covers, is each month's own flow, so
+an insurer that files quarterly counts like one that files monthly.  The
+forecast for a calendar month of the coming year is the mean flow of that
+calendar month over the last ``history_years`` years that have it (a seasonal
+mean), and the forecast year-to-date amount is the running sum of those flows.
+Every step is a grouped aggregation or a window per series, so the work spreads
+over the series.
 """
 
 from __future__ import annotations
@@ -13,21 +15,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from premia.functions.accounts import INCOME
+from premia.functions.accounts import INCOME, NON_LIFE, REASSURANCE, SECTORS
 from premia.functions.dates import period
-from premia.operators import trends as ops
-from premia.operators.series import END_YEAR, SERIES_KEYS, START_YEAR
-from premia.plans.panels import statement_series_of
+from premia.operators.series import END_YEAR, SERIES_KEYS, START_YEAR, statement_series
+from premia.plans import inputs
 
 FORECAST_ACCOUNTS = ("Premium Income", "Total Claims and Benefits")
 
 
 def monthly_flows(long: DataFrame) -> DataFrame:
-    """Monthly flows of income accounts from their year-to-date series."""
-    keys = [*SERIES_KEYS, "statement", "account"]
-    return (ops.with_month_number(long)
-            .select(*SERIES_KEYS, "account", "Periode",
-                    ops.ytd_delta(F.col("value"), keys).alias("flow")))
+    """Monthly flows of income accounts from their year-to-date series.
+
+    Months after a year's last reported one have no flow."""
+    year = Window.partitionBy(*SERIES_KEYS, "statement", "account", F.year("Periode")).orderBy("Periode")
+    before = year.rowsBetween(Window.unboundedPreceding, -1)
+    onwards = year.rowsBetween(0, Window.unboundedFollowing)
+    reported = F.when(F.col("value").isNotNull(),
+                      F.struct(F.month("Periode").alias("month"), F.col("value").alias("total")))
+    spans = long.select(*SERIES_KEYS, "account", "Periode",
+                        F.last(reported, ignorenulls=True).over(before).alias("start"),
+                        F.first(reported, ignorenulls=True).over(onwards).alias("end"))
+    change = F.col("end.total") - F.coalesce(F.col("start.total"), F.lit(0.0))
+    months = F.col("end.month") - F.coalesce(F.col("start.month"), F.lit(0))
+    return spans.select(*SERIES_KEYS, "account", "Periode", (change / months).alias("flow"))
 
 
 def seasonal_forecast(flows: DataFrame, target_year: int, history_years: int = 3) -> DataFrame:
@@ -49,7 +59,10 @@ def seasonal_forecast(flows: DataFrame, target_year: int, history_years: int = 3
 def account_forecast(spark: SparkSession, source_dir: str, history_years: int = 3,
                      accounts: tuple[str, ...] = FORECAST_ACCOUNTS,
                      start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    """Next year's monthly premium and claims per insurer, from a seasonal mean of flows."""
-    long = (statement_series_of(spark, source_dir, start_year, end_year)
-            .where((F.col("statement") == INCOME) & F.col("account").isin(list(accounts))))
-    return seasonal_forecast(monthly_flows(long), end_year + 1, history_years)
+    """Next year's monthly premium and claims per insurer of every sector, from a
+    seasonal mean of flows.  Reinsurers' lines are matched with the non-life labels too."""
+    long = statement_series(inputs.current(spark, source_dir, start_year, end_year),
+                            inputs.chart(spark, source_dir), start_year, end_year,
+                            SECTORS, {REASSURANCE: NON_LIFE})
+    chosen = long.where((F.col("statement") == INCOME) & F.col("account").isin(list(accounts)))
+    return seasonal_forecast(monthly_flows(chosen), end_year + 1, history_years)

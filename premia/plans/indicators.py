@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia.functions.indicators import INDICATORS
 from premia.functions.labels import trim_label
-from premia.operators.ranking import top_k
+from premia.operators.ranking import SALT_BUCKETS, number_rows, top_k
 from premia.operators.series import END_YEAR, SERIES_KEYS, START_YEAR
 from premia.plans import inputs
 from premia.plans.panels import combined_panel, statement_series_of
@@ -81,29 +81,49 @@ def indicators_long(wide: DataFrame, ids: list[str]) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-def indicator_percentile_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each insurer's percentile rank per indicator among its sector peers, per month.
+def ranked_among_peers(spark: SparkSession, long: DataFrame, group: list[str]) -> DataFrame:
+    """``long`` with each value's ``position`` from 1 among its peers and their number ``n``.
+
+    Positions come from one range sort of all values, so a group of any size is
+    spread over many tasks."""
+    numbered = number_rows(spark, long, group, ["value", "entity_id"], out="position")
+    return numbered.join(numbered.groupBy(*group).agg(F.max("position").alias("n")), group)
+
+
+def percentile_ranks(ranked: DataFrame, group: list[str]) -> DataFrame:
+    """Adds ``pct``, from 0 for the lowest value to 1; equal values share the lowest rank."""
+    lowest = ranked.groupBy(*group, "value").agg(F.min("position").alias("lowest"))
+    return ranked.join(lowest, [*group, "value"]).withColumn(
+        "pct", F.when(F.col("n") > 1, (F.col("lowest") - 1) / (F.col("n") - 1)).otherwise(0.0))
+
+
+def quartiles(ranked: DataFrame, group: list[str]) -> DataFrame:
+    """Count, extremes, quartiles and median per group.
 
-    A group is one sector, month and indicator: its size is the number of
-    insurers in the sector, whatever the volume of filings."""
+    A quantile q lies at position 1 + q(n - 1); between two positions it is
+    interpolated.  So it is a weighted sum of at most two values."""
+    def quantile(q: float) -> Column:
+        distance = F.abs(F.col("position") - (1 + q * (F.col("n") - 1)))
+        return F.sum(F.when(distance < 1, (1 - distance) * F.col("value")))
+
+    return ranked.groupBy(*group).agg(
+        F.max("n").alias("n"), F.min("value").alias("min"), quantile(0.25).alias("p25"),
+        quantile(0.5).alias("median"), quantile(0.75).alias("p75"), F.max("value").alias("max"))
+
+
+def indicator_percentile_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each insurer's percentile rank per indicator among its sector peers, per month."""
+    group = ["sector", "Periode", "indicator"]
     long = indicators_long(financial_indicators(spark, source_dir), [*SERIES_KEYS, "Periode"])
-    w = Window.partitionBy("sector", "Periode", "indicator").orderBy("value")
-    return long.select(*SERIES_KEYS, "Periode", "indicator", "value",
-                       F.percent_rank().over(w).alias("pct"))
+    return percentile_ranks(ranked_among_peers(spark, long, group), group).select(
+        *SERIES_KEYS, "Periode", "indicator", "value", "pct")
 
 
 def sector_indicator_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact count, extremes, quartiles and median of each indicator per sector and year end.
-
-    Quantiles interpolate linearly at position 1 + q(n - 1)."""
+    """Exact count, extremes, quartiles and median of each indicator per sector and year end."""
+    group = ["sector", "year", "indicator"]
     long = indicators_long(year_end_indicators(spark, source_dir), [*SERIES_KEYS, "year"])
-    q = F.percentile("value", [0.25, 0.5, 0.75])
-    return (long.groupBy("sector", "year", "indicator")
-            .agg(F.count("value").alias("n"), F.min("value").alias("min"), q.alias("_q"),
-                 F.max("value").alias("max"))
-            .select("sector", "year", "indicator", "n", "min",
-                    F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("p75"), "max"))
+    return quartiles(ranked_among_peers(spark, long, group), group)
 
 
 def approx_indicator_quantiles(spark: SparkSession, source_dir: str,
@@ -123,45 +143,54 @@ def approx_indicator_quantiles(spark: SparkSession, source_dir: str,
 
 
 def peer_indicator_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How far each insurer's year-end indicators sit from its sector's median.
-
-    The median is a window aggregate over (sector, year, indicator), so the
-    indicators are computed once and the group holds one value per insurer."""
+    """How far each insurer's year-end indicators sit from its sector's median."""
+    group = ["sector", "year", "indicator"]
     long = indicators_long(year_end_indicators(spark, source_dir), [*SERIES_KEYS, "year"])
-    peers = Window.partitionBy("sector", "year", "indicator")
-    median = F.percentile("value", 0.5).over(peers)
-    return (long.select(*SERIES_KEYS, "year", "indicator", "value", median.alias("median"))
-            .select(*SERIES_KEYS, "year", "indicator", "value", "median",
-                    (F.col("value") - F.col("median")).alias("gap")))
+    ranked = ranked_among_peers(spark, long, group)
+    medians = quartiles(ranked, group).select(*group, "median")
+    return ranked.join(medians, group).select(
+        *SERIES_KEYS, "year", "indicator", "value", "median",
+        (F.col("value") - F.col("median")).alias("gap"))
 
 
 def market_share(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
                  end_year: int = END_YEAR) -> DataFrame:
     """Each insurer's share of its sector's full-year (December) premium income per year.
 
-    The sector-year total is a window sum: one row per insurer and year goes
-    through one shuffle on (sector, year), and the series are built once."""
+    The totals, one row per sector and year, are partially summed before the
+    shuffle and joined back."""
     premium = (statement_series_of(spark, source_dir, start_year, end_year)
                .where((F.col("account") == "Premium Income") & (F.month("Periode") == 12))
                .select(*SERIES_KEYS, F.year("Periode").cast("int").alias("year"),
                        F.col("value").alias("premium")))
-    total = F.sum("premium").over(Window.partitionBy("sector", "year"))
-    return premium.select(*SERIES_KEYS, "year", "premium",
-                          F.try_divide(F.col("premium"), total).alias("share"))
+    totals = premium.groupBy("sector", "year").agg(F.sum("premium").alias("total"))
+    return premium.join(totals, ["sector", "year"]).select(
+        *SERIES_KEYS, "year", "premium",
+        F.try_divide(F.col("premium"), F.col("total")).alias("share"))
+
+
+def concentration(shares: DataFrame) -> DataFrame:
+    """Insurers, Herfindahl index and the sum of the five largest shares per sector and year.
+
+    Each of a market's salted parts gives its own sums and its five largest shares."""
+    parts = shares.where(F.col("share").isNotNull()).withColumn(
+        "part", F.pmod(F.xxhash64("entity_id"), F.lit(SALT_BUCKETS)))
+    by_size = Window.partitionBy("sector", "year", "part").orderBy(F.col("share").desc())
+    per_part = (parts.withColumn("place", F.row_number().over(by_size))
+                .groupBy("sector", "year", "part")
+                .agg(F.count("share").alias("insurers"),
+                     F.sum(F.col("share") * F.col("share")).alias("hhi"),
+                     F.collect_list(F.when(F.col("place") <= 5, F.col("share"))).alias("largest")))
+    largest = F.slice(F.sort_array(F.flatten(F.collect_list("largest")), asc=False), 1, 5)
+    return (per_part.groupBy("sector", "year")
+            .agg(F.sum("insurers").alias("insurers"), F.sum("hhi").alias("hhi"),
+                 largest.alias("largest"))
+            .select("sector", "year", "insurers", "hhi",
+                    F.aggregate("largest", F.lit(0.0), lambda total, share: total + share)
+                    .alias("five_largest_share")))
 
 
 def market_hhi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Concentration of each sector's premium market per year: insurers, Herfindahl
-    index and the share of the five largest.
-
-    Shares, the size order and the sums share the partitioning on (sector,
-    year), so the whole query shuffles the per-insurer rows once."""
-    shares = market_share(spark, source_dir).where(F.col("share").isNotNull())
-    by_size = Window.partitionBy("sector", "year").orderBy(F.col("share").desc(),
-                                                           F.col("entity_id").asc())
-    ranked = shares.withColumn("_rank", F.row_number().over(by_size))
-    return (ranked.groupBy("sector", "year")
-            .agg(F.count("share").alias("insurers"),
-                 F.sum(F.col("share") * F.col("share")).alias("hhi"),
-                 F.sum(F.when(F.col("_rank") <= 5, F.col("share"))).alias("five_largest_share"))
-            .select("sector", "year", "insurers", "hhi", "five_largest_share"))
+    index and the share of the five largest."""
+    return concentration(market_share(spark, source_dir))

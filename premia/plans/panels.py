@@ -67,7 +67,7 @@ def panel_from_long(long: DataFrame, keys: list[str], chart: AccountChart) -> Da
 def statement_series_of(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
                         end_year: int = END_YEAR,
                         sectors: tuple[str, ...] = PANEL_SECTORS) -> DataFrame:
-    return statement_series(spark, inputs.current(spark, source_dir, start_year, end_year),
+    return statement_series(inputs.current(spark, source_dir, start_year, end_year),
                             inputs.chart(spark, source_dir),
                             start_year, end_year, sectors)
 
@@ -77,7 +77,7 @@ def combined_panel(spark: SparkSession, source_dir: str, start_year: int = START
                    sectors: tuple[str, ...] = PANEL_SECTORS) -> DataFrame:
     """Per-insurer panel of life and non-life insurers with trends and indicators."""
     chart = inputs.chart(spark, source_dir)
-    long = statement_series(spark, inputs.current(spark, source_dir, start_year, end_year), chart,
+    long = statement_series(inputs.current(spark, source_dir, start_year, end_year), chart,
                             start_year, end_year, sectors)
     return panel_from_long(long, SERIES_KEYS, chart)
 
@@ -137,6 +137,6 @@ def sector_panel(spark: SparkSession, source_dir: str, start_year: int = START_Y
                  end_year: int = END_YEAR) -> DataFrame:
     """Panel at sector grain: sector totals with trends and indicators."""
     chart = inputs.chart(spark, source_dir)
-    long = statement_series(spark, inputs.current(spark, source_dir, start_year, end_year), chart,
+    long = statement_series(inputs.current(spark, source_dir, start_year, end_year), chart,
                             start_year, end_year)
     return sector_panel_from_totals(sector_totals(long), chart)

@@ -580,7 +580,89 @@ SELECT m.sector, m.entity_id, m.year, m.account,
        count(*) OVER (PARTITION BY m.sector, m.entity_id, m.account) = ny.n AS every_year
 FROM missing m JOIN n_years ny USING (sector, entity_id)"""
 
+OTHER_BALANCE_SERIES_SQL = f"""
+WITH {YEAR_END_CTE},
+balance AS (
+  SELECT *, CAST(year(report_date) AS INTEGER) AS year FROM year_end WHERE statement = 'balance'
+),
+repeated AS (
+  SELECT DISTINCT sector, entity_id, year, true AS unusable FROM (
+    SELECT sector, entity_id, year, account, count(*) AS n FROM balance GROUP BY ALL) WHERE n > 1
+),
+other AS (
+  SELECT * FROM balance b
+  WHERE NOT EXISTS (SELECT 1 FROM account_chart c WHERE c.statement = 'balance'
+                    AND c.label = b.account AND (c.sector IS NULL OR c.sector = b.sector))
+),
+amounts AS (
+  SELECT sector, entity_id, account, year, any_value({_MONTH_LIST}) AS months FROM other GROUP BY ALL
+),
+spine AS (
+  SELECT o.*, y.year, m.month
+  FROM (SELECT DISTINCT sector, entity_id, account FROM other) o
+  CROSS JOIN (SELECT CAST(generate_series AS INTEGER) AS year FROM generate_series(2018, 2023)) y
+  CROSS JOIN (SELECT CAST(generate_series AS INTEGER) AS month FROM generate_series(1, 12)) m
+)
+SELECT sector, entity_id, account, make_date(year, month, 1) AS Periode,
+       CASE WHEN unusable IS NULL THEN months[month] END AS value
+FROM spine LEFT JOIN amounts USING (sector, entity_id, account, year)
+LEFT JOIN repeated USING (sector, entity_id, year)"""
+
+INCOME_SUM_BREAKS_SQL = f"""
+WITH {CURRENT_CTE},
+single AS (
+  SELECT l.filing_id, l.entity_id, l.report_date, c.account, any_value({_MONTH_LIST}) AS months
+  FROM current_lines l JOIN account_chart c
+    ON c.statement = l.statement AND c.label = l.account AND (c.sector IS NULL OR c.sector = l.sector)
+  WHERE l.statement = 'income' GROUP BY l.filing_id, l.entity_id, l.report_date, c.account
+  HAVING count(*) = 1
+),
+cells AS (
+  SELECT filing_id, entity_id, report_date, account, month, months[month] AS value
+  FROM single CROSS JOIN (SELECT CAST(generate_series AS INTEGER) AS month FROM generate_series(1, 12))
+),
+rules AS (
+  SELECT * FROM (VALUES
+    ('after_tax', 'Income (Loss) After Tax', 'Income (Loss) Before Tax', 'Taxes', -1),
+    ('comprehensive', 'Total Comprehensive Income (Loss)', 'Income (Loss) After Tax',
+     'Other Comprehensif Income', 1)) r(rule, result, base, other, sign)
+)
+SELECT t.filing_id, make_date(year(t.report_date), t.month, 1) AS Periode, rule, t.entity_id,
+       t.report_date, t.value AS reported, b.value + sign * o.value AS expected
+FROM rules JOIN cells t ON t.account = result
+JOIN cells b ON b.account = base AND b.filing_id = t.filing_id AND b.month = t.month
+JOIN cells o ON o.account = other AND o.filing_id = t.filing_id AND o.month = t.month
+WHERE abs(t.value - (b.value + sign * o.value)) > 1"""
+
+REPORTING_CALENDAR_SQL = f"""
+WITH {CURRENT_CTE},
+months AS (
+  SELECT make_date(y.generate_series::INTEGER, m.generate_series::INTEGER, 1) AS month
+  FROM generate_series(2018, 2023) y CROSS JOIN generate_series(1, 12) m
+),
+entries AS (
+  SELECT c.entity_id, m.month, c.status, c.report_every,
+         row_number() OVER (PARTITION BY c.entity_id, m.month ORDER BY effective_on DESC,
+                            recorded_at DESC NULLS LAST, change_id DESC NULLS LAST) AS place
+  FROM insurer_status c JOIN months m ON c.effective_on <= last_day(m.month)
+),
+filed AS (
+  SELECT entity_id, CAST(date_trunc('month', report_date) AS DATE) AS month,
+         bool_or(statement = 'balance') AS balance, bool_or(statement = 'income') AS income
+  FROM current_lines GROUP BY ALL
+)
+SELECT i.entity_id, m.month, e.status,
+       coalesce(e.status = 'active' AND month(m.month) % greatest(coalesce(e.report_every, 1), 1) = 0,
+                false) AS due,
+       coalesce(f.balance, false) AS balance_filed, coalesce(f.income, false) AS income_filed
+FROM insurers i CROSS JOIN months m
+LEFT JOIN entries e ON e.entity_id = i.entity_id AND e.month = m.month AND e.place = 1
+LEFT JOIN filed f ON f.entity_id = i.entity_id AND f.month = m.month"""
+
 QUERIES = {
+    "other_balance_series": OTHER_BALANCE_SERIES_SQL,
+    "income_sum_breaks": INCOME_SUM_BREAKS_SQL,
+    "reporting_calendar": REPORTING_CALENDAR_SQL,
     "rejected_lines": REJECTED_LINES_SQL,
     "statement_ingest": STATEMENT_INGEST_SQL,
     "filing_upsert": FILING_UPSERT_SQL,

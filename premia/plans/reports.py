@@ -36,7 +36,7 @@ def december_conflicts(spark: SparkSession, source_dir: str, start_year: int = S
     """Series-years whose December reports give one account more than once."""
     year_end = ops.year_end_reports(inputs.current(spark, source_dir, start_year, end_year),
                                 start_year, end_year)
-    accounts = ops.year_end_accounts(spark, year_end, inputs.chart(spark, source_dir))
+    accounts = ops.year_end_accounts(year_end, inputs.chart(spark, source_dir))
     return (accounts.where(F.col("lines") > 1)
             .select(*SERIES_KEYS, "statement", F.col("year").cast("int").alias("year"),
                     "account", F.col("lines").cast("long").alias("lines"), "report_dates"))
@@ -57,7 +57,7 @@ def missing_income_accounts(spark: SparkSession, source_dir: str, start_year: in
     current = inputs.current(spark, source_dir, start_year, end_year)
     income = (ops.year_end_reports(current, start_year, end_year)
               .where(F.col("statement") == INCOME))
-    per_year = (ops.match_accounts(spark, income, chart, how="left")
+    per_year = (ops.match_accounts(income, chart, how="left")
                 .groupBy(*SERIES_KEYS, F.year("report_date").alias("year"))
                 .agg(F.collect_set("canonical").alias("present")))
     expected = F.array(*[F.lit(a) for a in chart.canonical(INCOME)])
@@ -131,11 +131,11 @@ def harmonized_income_lines(spark: SparkSession, source_dir: str, start_year: in
     current = inputs.current(spark, source_dir, start_year, end_year)
     lines = (ops.year_end_reports(current, start_year, end_year)
              .where((F.col("sector") == NON_LIFE) & (F.col("statement") == INCOME)))
-    names = (chart.frame(spark)
+    names = (chart.table
              .where((F.col("statement") == INCOME)
                     & (F.col("sector").isNull() | (F.col("sector") == NON_LIFE)))
              .select(F.col("label"), F.col("account").alias("account_name")))
-    return (lines.join(F.broadcast(names), lines["account"] == names["label"], "left")
+    return (lines.join(names, lines["account"] == names["label"], "left")
             .select("filing_id", "line_no", "entity_id", "report_date", "account",
                     "account_name", *MONTH_COLUMNS))
 
@@ -176,3 +176,29 @@ def balance_series_wide(spark: SparkSession, source_dir: str, start_year: int =
         .where(F.col("statement") == BALANCE)
     wide = wide_accounts(long, SERIES_KEYS, accounts)
     return wide.select(*SERIES_KEYS, "Periode", *[snake_name(a) for a in accounts])
+
+
+def other_balance_series(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
+                         end_year: int = END_YEAR) -> DataFrame:
+    """Monthly insurer series of the filed balance accounts that the chart does not know.
+
+    An account has every month of the year range, NULL where it was not filed.  A
+    year in which any balance label of the insurer has more than one line is NULL."""
+    current = inputs.current(spark, source_dir, start_year, end_year)
+    filed = (ops.year_end_reports(current, start_year, end_year)
+             .where(F.col("statement") == BALANCE)
+             .groupBy(*SERIES_KEYS, F.year("report_date").alias("year"), "account")
+             .agg(F.count(F.lit(1)).alias("lines"), F.max(F.array(*MONTH_COLUMNS)).alias("months")))
+    one_year = Window.partitionBy(*SERIES_KEYS, "year")
+    usable = filed.withColumn("months", F.when(F.max("lines").over(one_year) == 1, F.col("months")))
+    known = inputs.chart(spark, source_dir).table.where(F.col("statement") == BALANCE).select(
+        "label", F.col("sector").alias("label_sector"))
+    others = usable.join(known, (F.col("account") == F.col("label"))
+                         & (F.col("label_sector").isNull()
+                            | (F.col("label_sector") == F.col("sector"))), "left_anti")
+    # At most one entry per year, so an account's years fit in one row.
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "months")))
+    years = (others.groupBy(*SERIES_KEYS, "account").agg(by_year.alias("by_year"))
+             .select("*", F.explode(F.sequence(F.lit(start_year), F.lit(end_year))).alias("year"))
+             .withColumn("months", F.try_element_at("by_year", F.col("year"))))
+    return ops.explode_months(years, [*SERIES_KEYS, "account"])

@@ -74,6 +74,6 @@ def reassurance_social_panel(spark: SparkSession, source_dir: str, start_year: i
     so their lines are matched with the non-life aliases too."""
     chart = inputs.chart(spark, source_dir)
     current = inputs.current(spark, source_dir, start_year, end_year)
-    long = statement_series(spark, current, chart, start_year, end_year,
+    long = statement_series(current, chart, start_year, end_year,
                             sectors=(REASSURANCE, SOCIAL), borrowed={REASSURANCE: NON_LIFE})
     return panel_from_long(long, SERIES_KEYS, chart)

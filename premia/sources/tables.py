@@ -17,6 +17,7 @@ from premia.functions.accounts import MONTH_COLUMNS, AccountChart
 
 STATEMENT_LINES = "statement_lines"
 INSURERS = "insurers"
+INSURER_STATUS = "insurer_status"
 ACCOUNT_CHART = "account_chart"
 
 # Raw statement lines as landed: report_date and Account are the filed texts.
@@ -45,6 +46,15 @@ INSURERS_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampType(), True),
 ])
 
+INSURER_STATUS_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType(), True),
+    T.StructField("entity_id", T.LongType(), True),
+    T.StructField("status", T.StringType(), True),
+    T.StructField("effective_on", T.DateType(), True),
+    T.StructField("report_every", T.IntegerType(), True),
+    T.StructField("recorded_at", T.TimestampType(), True),
+])
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of table ``name`` under ``source_dir`` (``name.parquet``, file or folder)."""
@@ -59,5 +69,10 @@ def read_insurers(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(INSURERS_SCHEMA).parquet(table_path(source_dir, INSURERS))
 
 
+def read_insurer_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes of insurers' status and reporting interval."""
+    return spark.read.schema(INSURER_STATUS_SCHEMA).parquet(table_path(source_dir, INSURER_STATUS))
+
+
 def read_account_chart(spark: SparkSession, source_dir: str) -> AccountChart:
     return AccountChart.load(spark, table_path(source_dir, ACCOUNT_CHART))

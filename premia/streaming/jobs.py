@@ -1,32 +1,33 @@
 """Streaming ingest of landed statement lines.
 
 New line files are read as a stream with the declared raw schema.  Each
-micro-batch is applied to written tables with idempotent merges, so the
-tables after all input equal the batch results whatever the batch split,
-arrival order or restarts:
+micro-batch is added to written tables as a batch of its own, and what the
+tables say depends only on the set of rows added.  So after all input they equal
+the batch results whatever the batch split, arrival order or restarts:
 
-* the current-lines table (upsert by report, latest submission wins);
+* the current-lines table (by report, latest submission wins);
 * the quarantine of lines with unusable report dates (one row per line);
-* daily submission counts, kept with the distinct received line keys of each
-  day, so a replayed or late row never counts twice and still lands in its
-  own day.
+* the received line keys, from which daily submissions are counted, so that a
+  replayed or late row never counts twice and still lands in its own day.
 
 Progress is checkpointed by Structured Streaming; a batch that is replayed
-after a crash re-applies the same merge and changes nothing.  Merges touch
-only the partitions (report months, submission days) that a batch contains.
+after a stop replaces its own folder and touches nothing else.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from premia.functions.dates import utc_date
+from premia.operators.batches import add_batch, read_batches
 from premia.operators.ingest import LINE_KEY, REJECTED_COLUMNS, clean_lines, rejected_lines
-from premia.operators.upsert import merge_into_partitions, read_current_table, upsert_lines
+from premia.operators.upsert import read_current_table, upsert_lines
 from premia.session import new_work_dir
 from premia.sources.tables import STATEMENT_LINES, STATEMENT_LINES_SCHEMA, table_path
 
@@ -53,74 +54,74 @@ def read_line_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def merge_quarantine(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Add a batch's rejected lines to the quarantine, once per (filing_id, line_no)."""
-    rejected = rejected_lines(batch).select(*REJECTED_COLUMNS)
-    merge_into_partitions(
-        spark, rejected.withColumn("part", F.pmod(F.col("filing_id"), F.lit(64))), table, ["part"],
-        lambda old, new: old.unionByName(new).dropDuplicates(LINE_KEY))
-
-
-def merge_submission_counts(spark: SparkSession, batch: DataFrame, keys_table: str,
-                            counts_table: str) -> None:
-    """Record a batch's received line keys per UTC day and recount the days it touched.
-
-    Both tables are partitioned by submission month, so a batch rewrites only
-    the months it received lines in."""
-    received = (batch.select(utc_date(F.col("submitted_at")).alias("day"), "sector", "statement",
-                             "filing_id", "line_no").distinct()
-                .withColumn("month", F.date_format("day", "yyyy-MM")))
-    merge_into_partitions(spark, received, keys_table, ["month"],
-                          lambda old, new: old.unionByName(new).distinct())
-    days = received.select("day").distinct()
-    recount = (spark.read.parquet(keys_table).join(days, "day", "left_semi")
-               .groupBy("month", "day", "sector", "statement")
-               .agg(F.countDistinct("filing_id").alias("filings"),
-                    F.count(F.lit(1)).alias("lines")))
-    merge_into_partitions(
-        spark, recount.select("month", *COUNT_COLUMNS), counts_table, ["month"],
-        lambda old, new: old.join(new.select("day").distinct(), "day", "left_anti")
-        .unionByName(new))
+def _batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name that only this batch of this stream has: batch ids start again from
+    zero with every new checkpoint, the id in the checkpoint is the stream's own."""
+    return f"{spark.read.json(f'{checkpoint}/metadata').first()['id']}-{batch_id}"
+
+
+def _quarantine_schema(spark: SparkSession) -> StructType:
+    none = spark.createDataFrame([], STATEMENT_LINES_SCHEMA)
+    return rejected_lines(none).select(*REJECTED_COLUMNS).schema
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Rejected lines added so far, once per (filing_id, line_no)."""
+    return read_batches(spark, table, _quarantine_schema(spark)).dropDuplicates(LINE_KEY)
+
+
+def received_keys(lines: DataFrame) -> DataFrame:
+    """The UTC day of submission and the key of every raw line."""
+    return lines.select(utc_date(F.col("submitted_at")).alias("day"), "sector", "statement",
+                        "filing_id", "line_no").distinct()
+
+
+def read_submission_counts(spark: SparkSession, keys_table: str) -> DataFrame:
+    """Filings and lines received per day, sector and statement."""
+    schema = received_keys(spark.createDataFrame([], STATEMENT_LINES_SCHEMA)).schema
+    per_filing = (read_batches(spark, keys_table, schema).distinct()
+                  .groupBy("day", "sector", "statement", "filing_id")
+                  .agg(F.count(F.lit(1)).alias("lines")))
+    return (per_filing.groupBy("day", "sector", "statement")
+            .agg(F.count("filing_id").alias("filings"), F.sum("lines").alias("lines"))
+            .select(*COUNT_COLUMNS))
+
+
+def _start(spark: SparkSession, source: str, checkpoint: str, max_files_per_trigger: int | None,
+           apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Give ``apply`` each micro-batch of the line files available now, with its name."""
+    return (read_line_stream(spark, source, max_files_per_trigger).writeStream
+            .foreachBatch(lambda batch, batch_id: apply(
+                batch, _batch_name(spark, checkpoint, batch_id)))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def start_filing_stream(spark: SparkSession, source: str, current_table: str,
                         quarantine_table: str | None, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Process every line file available under ``source``; returns the finished query."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            upsert_lines(spark, clean_lines(batch), current_table)
-            if quarantine_table:
-                merge_quarantine(spark, batch, quarantine_table)
-        finally:
-            batch.unpersist()
+    """Add every line file available under ``source`` to the current-lines table
+    and, if one is named, the quarantine."""
+    def apply(batch: DataFrame, name: str) -> None:
+        upsert_lines(spark, clean_lines(batch), current_table, name)
+        if quarantine_table:
+            add_batch(spark, rejected_lines(batch).select(*REJECTED_COLUMNS), quarantine_table, name)
 
-    return (read_line_stream(spark, source, max_files_per_trigger).writeStream
-            .foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return _start(spark, source, checkpoint, max_files_per_trigger, apply)
 
 
 def start_quarantine_stream(spark: SparkSession, source: str, quarantine_table: str,
                             checkpoint: str,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_quarantine(spark, batch, quarantine_table)
-
-    return (read_line_stream(spark, source, max_files_per_trigger).writeStream
-            .foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    """Add the rejected lines of every line file available under ``source`` to the quarantine."""
+    return _start(spark, source, checkpoint, max_files_per_trigger, lambda batch, name: add_batch(
+        spark, rejected_lines(batch).select(*REJECTED_COLUMNS), quarantine_table, name))
 
 
-def start_count_stream(spark: SparkSession, source: str, keys_table: str, counts_table: str,
-                       checkpoint: str,
+def start_count_stream(spark: SparkSession, source: str, keys_table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_submission_counts(spark, batch, keys_table, counts_table)
-
-    return (read_line_stream(spark, source, max_files_per_trigger).writeStream
-            .foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    """Record the line keys of every line file available under ``source``."""
+    return _start(spark, source, checkpoint, max_files_per_trigger, lambda batch, name: add_batch(
+        spark, received_keys(batch), keys_table, name))
 
 
 def _run(query: StreamingQuery) -> None:
@@ -144,14 +145,13 @@ def streaming_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     table = os.path.join(work, "quarantine")
     _run(start_quarantine_stream(spark, landed_line_files(source_dir), table,
                                  os.path.join(work, "checkpoint")))
-    none = rejected_lines(spark.createDataFrame([], STATEMENT_LINES_SCHEMA)).select(*REJECTED_COLUMNS)
-    return spark.read.schema(none.schema).parquet(table)
+    return read_quarantine(spark, table)
 
 
 def streaming_submission_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily received filings and lines per sector and statement, from the line stream."""
     work = new_work_dir(spark, "count-stream")
-    counts = os.path.join(work, "counts")
-    _run(start_count_stream(spark, landed_line_files(source_dir),
-                            os.path.join(work, "keys"), counts, os.path.join(work, "checkpoint")))
-    return spark.read.parquet(counts).select(*COUNT_COLUMNS)
+    keys = os.path.join(work, "keys")
+    _run(start_count_stream(spark, landed_line_files(source_dir), keys,
+                            os.path.join(work, "checkpoint")))
+    return read_submission_counts(spark, keys)

@@ -6,7 +6,9 @@ import random
 import pandas as pd
 import pytest
 
-from premia.plans.forecast import seasonal_forecast
+from premia.functions.accounts import ACCOUNT_CHART_SCHEMA, SECTORS
+from premia.plans.forecast import account_forecast, seasonal_forecast
+from premia.sources.tables import STATEMENT_LINES_SCHEMA
 
 
 def test_seasonal_forecast_matches_pandas(spark):
@@ -34,3 +36,23 @@ def test_seasonal_forecast_matches_pandas(spark):
     assert merged.ytd_forecast.tolist() == pytest.approx(merged["ytd"].tolist())
     assert (merged.basis_years == merged["count"]).all()
     assert {p.year for p in got.Periode} == {2024}
+
+
+def test_same_forecast_for_monthly_quarterly_and_half_yearly_filers(spark, scratch):
+    """Made-up insurers of all sectors with a premium of 1200 a year, however often they file."""
+    lines, number = [], 0
+    for sector in SECTORS:
+        for every in (1, 3, 6):
+            number += 1
+            for year in (2021, 2022, 2023):
+                months = [100.0 * m if m % every == 0 else None for m in range(1, 13)]
+                lines.append((number * 10000 + year, 1, number, sector, "income", f"{year}-12-31",
+                              "Premium Income", *months, dt.datetime(year + 1, 1, 20)))
+    spark.createDataFrame(lines, STATEMENT_LINES_SCHEMA).write.parquet(f"{scratch}/statement_lines.parquet")
+    spark.createDataFrame([(1, "income", None, "Premium Income", "Premium Income", "canonical", 1, 1)],
+                          ACCOUNT_CHART_SCHEMA).write.parquet(f"{scratch}/account_chart.parquet")
+    got = account_forecast(spark, scratch).toPandas()
+    assert len(got) == 12 * 12
+    assert got.flow_forecast.tolist() == pytest.approx([100.0] * len(got))
+    december = got[[p.month == 12 for p in got.Periode]]
+    assert december.ytd_forecast.tolist() == pytest.approx([1200.0] * 12)

@@ -17,7 +17,8 @@ def plan_text(df):
 def test_panel_plan(spark):
     text = plan_text(panels.combined_panel(spark, data_dir("sf0.001")))
     assert "PythonUDF" not in text and "EvalPython" not in text
-    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    pushed = [line for node in text.split("\n\n") if "statement_lines.parquet" in node
+              for line in node.splitlines() if line.startswith("PushedFilters:")]
     # The sector and the report-date range both reach the line scans.
     assert any("In(sector, [life_insurance,non_life_insurance])" in line
                and "GreaterThanOrEqual(report_date,2018-01-01)" in line

@@ -58,7 +58,7 @@ def test_filing_stream_restarts_without_loss_or_duplicates(spark, scratch):
     got = sorted(tuple(r) for r in read_current_table(spark, os.path.join(work, "current")).collect())
     assert got == want
     q_want = sorted(tuple(r) for r in rejected_lines(raw).collect())
-    q_got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(work, "quarantine"))
+    q_got = sorted(tuple(r) for r in jobs.read_quarantine(spark, os.path.join(work, "quarantine"))
                    .select(*rejected_lines(raw).columns).collect())
     assert q_got == q_want
 
@@ -70,9 +70,9 @@ def test_submission_counts_stream(spark, scratch):
     # Every row twice: a second delivery of the same lines must not count again.
     land_files(spark, staged, raw.randomSplit([1.0] * 3, seed=5) + [raw])
     move_in(staged, landing, ["batch_00", "batch_01", "batch_02", "batch_03"])
-    keys, counts, cp = (os.path.join(work, d) for d in ("keys", "counts", "cp"))
+    keys, cp = (os.path.join(work, d) for d in ("keys", "cp"))
     for _ in range(2):
-        q = jobs.start_count_stream(spark, landing, keys, counts, cp, max_files_per_trigger=1)
+        q = jobs.start_count_stream(spark, landing, keys, cp, max_files_per_trigger=1)
         q.awaitTermination()
         assert q.exception() is None
         drop_last_commit(cp)
@@ -80,7 +80,7 @@ def test_submission_counts_stream(spark, scratch):
                        "filing_id", "line_no").distinct()
             .groupBy("day", "sector", "statement")
             .agg(F.countDistinct("filing_id").alias("filings"), F.count("*").alias("lines")))
-    got = spark.read.parquet(counts).select(*jobs.COUNT_COLUMNS)
+    got = jobs.read_submission_counts(spark, keys)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
