@@ -1,0 +1,46 @@
+"""Moving many short rows between tasks in compressed columns.
+
+A shuffle compresses rows as they come, and short texts next to ids leave it little
+to find.  ``packed`` turns the rows that go to one partition into one block of
+columns, several times smaller; ``unpacked`` gives the rows back on the other side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+Batches = Iterator[pa.RecordBatch]
+COMPRESSED = pa.ipc.IpcWriteOptions(compression="zstd")
+
+
+def _packed(batches: Batches, key: str, parts: int) -> Batches:
+    for batch in batches:
+        part = (batch.column(key).to_numpy().view(np.uint64) % np.uint64(parts)).astype(int)
+        order = np.argsort(part, kind="stable")
+        ordered, edges = batch.take(pa.array(order)), np.searchsorted(part[order], np.arange(parts + 1))
+        used, blocks = np.flatnonzero(np.diff(edges)), []
+        for start, stop in zip(edges[used].tolist(), edges[used + 1].tolist()):
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, batch.schema, options=COMPRESSED) as writer:
+                writer.write_batch(ordered.slice(start, stop - start))
+            blocks.append(block.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(blocks, pa.binary())],
+                                         ["part", "block"])
+
+
+def _unpacked(batches: Batches) -> Batches:
+    for batch in batches:
+        for block in batch.column("block"):
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
+def moved_by(rows: DataFrame, make: Callable[[Batches], Batches], schema: str, key: str) -> DataFrame:
+    """``make`` applied to ``rows``, its results dealt out by ``key``, a bigint that is
+    never null and evenly spread, over as many partitions as a shuffle has."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.mapInArrow(lambda batches: _packed(make(batches), key, parts), "part int, block binary")
+            .repartitionById(parts, "part").mapInArrow(_unpacked, schema))

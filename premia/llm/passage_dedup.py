@@ -14,8 +14,8 @@ the same wherever the passage stands, and serves as its address:
 
 1. Only addresses and document ids are shuffled, to find the addresses that
    several documents have.
-2. The stretches of text that have such an address follow, and each task puts its
-   suffixes in order.
+2. The stretches of text that have such an address follow, packed, and each task
+   puts its suffixes in order.
 3. Documents that equal an earlier one are found by digest, removed whole, and
    need no suffixes.
 
@@ -33,6 +33,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from premia.llm.packing import moved_by
 from premia.llm.spans import keyed_texts, without_spans
 from premia.llm.texts import utf8_values
 from premia.session import new_work_dir
@@ -164,9 +165,9 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
               .withColumn("most", F.max("doc_id").over(of_address)).where("least < most")
               .join(copies.select("doc_id"), "doc_id", "left_anti").groupBy("doc_id")
               .agg(F.collect_list("address").alias("shared")))
-    stretches = rows.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
-        _stretch_batches, "address bigint, doc_id bigint, start int, stretch binary")
-    spans = (stretches.repartition("address").sortWithinPartitions("address", "doc_id")
+    stretches = moved_by(rows.join(shared, "doc_id").select("doc_id", "text", "shared"), _stretch_batches,
+                         "address bigint, doc_id bigint, start int, stretch binary", "address")
+    spans = (stretches.sortWithinPartitions("address", "doc_id")
              .mapInArrow(_span_batches, "doc_id bigint, start int, stop int"))
     return spans.unionByName(copies)
 
