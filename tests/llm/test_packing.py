@@ -7,17 +7,14 @@ from premia.llm.packing import moved_by
 SCHEMA = "key bigint, note binary"
 
 
-def same(batches):
-    return batches
-
-
 def test_rows_arrive_whole_with_each_key_together(spark):
     rows = spark.range(-500, 500).select((F.col("id") % 97 * 2**55).alias("key"), F.when(
         F.col("id") % 5 != 0, F.encode(F.repeat(F.lit("é"), F.abs("id").cast("int")), "utf-8")).alias("note"))
-    moved = moved_by(rows, same, SCHEMA, "key").withColumn("place", F.spark_partition_id())
+    moved = moved_by(rows, lambda batches: batches, SCHEMA, "key").withColumn("place", F.spark_partition_id())
     assert sorted(map(str, moved.drop("place").collect())) == sorted(map(str, rows.collect()))
     assert moved.groupBy("key").agg(F.countDistinct("place").alias("n")).where("n > 1").isEmpty()
 
 
 def test_no_rows(spark):
-    assert moved_by(spark.createDataFrame([], SCHEMA), same, SCHEMA, "key").isEmpty()
+    none = spark.createDataFrame([], SCHEMA)
+    assert moved_by(none, lambda batches: batches, SCHEMA, "key").isEmpty()
