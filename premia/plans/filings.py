@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from premia.functions.accounts import BALANCE, INCOME, MONTH_COLUMNS
 from premia.functions.dates import period, utc_date
-from premia.functions.labels import is_filler, trim_label
+from premia.functions.labels import is_filler, plain_form, trim_label
 from premia.operators import series as ops
+from premia.operators.ranking import SALT_BUCKETS
 from premia.operators.upsert import REPORT_KEY
 from premia.plans import inputs
 from premia.plans.reports import monthly_long_values
@@ -142,6 +143,34 @@ def unknown_labels(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.countDistinct("entity_id").alias("insurers")))
 
 
+def label_suggestions(spark: SparkSession, source_dir: str, max_distance: int = 2) -> DataFrame:
+    """The nearest chart label for filed labels that miss the chart by little.
+
+    Plain forms are compared by edit distance, with the labels of all sectors; of
+    equally near ones the smaller label_id is suggested.  Each statement's chart
+    labels come as one array, repeated for each salt, so filed labels never
+    multiply and no statement's labels gather in one task."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))
+    chart = (inputs.chart(spark, source_dir).table
+             .groupBy("statement")
+             .agg(F.collect_list(F.struct("label_id", "label", F.col("account").alias("suggested_account"),
+                                          plain_form(F.col("label")).alias("plain"))).alias("labels"))
+             .select("statement", "labels", salts.alias("salt")))
+    filed = unknown_labels(spark, source_dir).select(
+        "sector", "statement", "account", "lines", plain_form(F.col("account")).alias("plain"),
+        F.pmod(F.xxhash64("sector", "account"), F.lit(SALT_BUCKETS)).cast("int").alias("salt"))
+    # Beyond the threshold the distance is -1.
+    near = F.filter(F.transform("labels", lambda c: F.struct(
+        F.levenshtein(F.col("plain"), c.plain, max_distance).alias("distance"),
+        c.label_id.alias("label_id"), c.label.alias("label"),
+        c.suggested_account.alias("suggested_account"))), lambda c: c.distance >= 0)
+    return (filed.join(chart, ["statement", "salt"])
+            .select("sector", "statement", "account", "lines", F.array_min(near).alias("best"))
+            .where(F.col("best").isNotNull())
+            .select("sector", "statement", "account", "lines", "best.label", "best.suggested_account",
+                    "best.distance"))
+
+
 def repeated_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filings with rows loaded more than once: distinct rows, most copies, surplus rows."""
     raw = read_statement_lines(spark, source_dir)

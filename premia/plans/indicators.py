@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from premia.plans.panels import combined_panel, statement_series_of
 
 # Rank error of the approximate quantiles, as a fraction of the group size.
 APPROX_RELATIVE_ERROR = 0.001
+# Relative difference up to which two values of an indicator count as the same.
+REVISION_TOLERANCE = 1e-9
 
 
 def financial_indicators(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
@@ -24,13 +28,33 @@ def financial_indicators(spark: SparkSession, source_dir: str, start_year: int =
 
 
 def year_end_indicators(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
-                        end_year: int = END_YEAR) -> DataFrame:
+                        end_year: int = END_YEAR, received_before: str | None = None) -> DataFrame:
     """The 13 indicators of every insurer at each year end (December rows)."""
-    panel = combined_panel(spark, source_dir, start_year, end_year)
+    panel = combined_panel(spark, source_dir, start_year, end_year, received_before=received_before)
     return (panel.where(F.month("Periode") == 12)
             .select(*SERIES_KEYS, F.col("year").cast("int").alias("year"), *INDICATORS))
 
 
+def indicator_revisions(spark: SparkSession, source_dir: str,
+                        as_of: str = "2022-07-01 00:00:00") -> DataFrame:
+    """Year-end indicators that were other, or missing, on the day ``as_of`` (UTC) than today.
+
+    Shows what late and repeated submissions changed, for the years that had ended by then."""
+    keys = [*SERIES_KEYS, "year"]
+    ended = F.col("year") < datetime.fromisoformat(as_of).year
+    old = year_end_indicators(spark, source_dir, received_before=as_of).where(ended)
+    new = year_end_indicators(spark, source_dir).where(ended)
+    both = (old.select(*keys, F.struct(*INDICATORS).alias("old"))
+            .join(new.select(*keys, F.struct(*INDICATORS).alias("new")), keys, "full"))
+    pairs = F.array(*[F.struct(F.lit(name).alias("indicator"), F.col(f"old.{name}").alias("old_value"),
+                               F.col(f"new.{name}").alias("new_value")) for name in INDICATORS])
+    old_value, new_value = F.col("old_value"), F.col("new_value")
+    differs = (F.abs(old_value - new_value)
+               > REVISION_TOLERANCE * F.greatest(F.abs(old_value), F.abs(new_value)))
+    return (both.select(*keys, F.inline(pairs))
+            .where((old_value.isNull() != new_value.isNull()) | differs))
+
+
 def underwriting_loss_insurers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insurers whose combined rate (claims plus costs over net premium) exceeded one at a year end."""
     return (year_end_indicators(spark, source_dir).where(F.col("combined_rate") > 1)

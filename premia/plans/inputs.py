@@ -41,13 +41,17 @@ def raw_lines_in_years(spark: SparkSession, source_dir: str, start_year: int,
 
 
 def current(spark: SparkSession, source_dir: str, start_year: int | None = None,
-            end_year: int | None = None) -> DataFrame:
+            end_year: int | None = None, received_before: str | None = None) -> DataFrame:
     """Cleaned lines of each report's latest submission, for reports dated in
-    the year range when one is given (all reports otherwise)."""
+    the year range when one is given (all reports otherwise).
+
+    ``received_before``, a UTC time, gives them as they stood then."""
     if start_year is None or end_year is None:
         raw = read_statement_lines(spark, source_dir)
     else:
         raw = raw_lines_in_years(spark, source_dir, start_year, end_year)
+    if received_before is not None:
+        raw = raw.where(F.col("submitted_at") < F.lit(f"{received_before}Z").cast("timestamp"))
     return current_lines(clean_lines(raw))
 
 

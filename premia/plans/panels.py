@@ -74,11 +74,14 @@ def statement_series_of(spark: SparkSession, source_dir: str, start_year: int =
 
 def combined_panel(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
                    end_year: int = END_YEAR,
-                   sectors: tuple[str, ...] = PANEL_SECTORS) -> DataFrame:
-    """Per-insurer panel of life and non-life insurers with trends and indicators."""
+                   sectors: tuple[str, ...] = PANEL_SECTORS,
+                   received_before: str | None = None) -> DataFrame:
+    """Per-insurer panel of life and non-life insurers with trends and indicators.
+
+    ``received_before``, a UTC time, gives the panel as it stood then."""
     chart = inputs.chart(spark, source_dir)
-    long = statement_series(inputs.current(spark, source_dir, start_year, end_year), chart,
-                            start_year, end_year, sectors)
+    current = inputs.current(spark, source_dir, start_year, end_year, received_before)
+    long = statement_series(current, chart, start_year, end_year, sectors)
     return panel_from_long(long, SERIES_KEYS, chart)
 
 

@@ -659,7 +659,35 @@ FROM insurers i CROSS JOIN months m
 LEFT JOIN entries e ON e.entity_id = i.entity_id AND e.month = m.month AND e.place = 1
 LEFT JOIN filed f ON f.entity_id = i.entity_id AND f.month = m.month"""
 
+LABEL_SUGGESTIONS_SQL = f"""
+WITH unknown AS ({UNKNOWN_LABELS_SQL}),
+compared AS (
+  SELECT u.sector, u.statement, u.account, u.lines, c.label, c.account AS suggested_account, c.label_id,
+         levenshtein(trim(regexp_replace(lower(u.account), '[ \\x{{00A0}}\\t\\r\\n]+', ' ', 'g')),
+                     trim(regexp_replace(lower(c.label), '[ \\x{{00A0}}\\t\\r\\n]+', ' ', 'g'))) AS distance
+  FROM unknown u JOIN account_chart c USING (statement)
+  WHERE length(u.account) < 200
+)
+SELECT sector, statement, account, lines, label, suggested_account, CAST(distance AS INTEGER) AS distance
+FROM compared WHERE distance <= 2
+QUALIFY row_number() OVER (PARTITION BY sector, statement, account ORDER BY distance, label_id) = 1"""
+
+_RECEIVED_SQL = YEAR_END_INDICATORS_SQL.replace(
+    "FROM statement_lines",
+    "FROM (SELECT * FROM statement_lines WHERE submitted_at < TIMESTAMP '2022-07-01 00:00:00')")
+_AS_ROWS = f"UNPIVOT INCLUDE NULLS (value FOR indicator IN ({INDICATOR_NAMES}))"
+INDICATOR_REVISIONS_SQL = f"""
+WITH old_wide AS ({_RECEIVED_SQL}), new_wide AS ({YEAR_END_INDICATORS_SQL}),
+old_rows AS (SELECT * FROM old_wide {_AS_ROWS}),
+new_rows AS (SELECT * FROM new_wide {_AS_ROWS})
+SELECT sector, entity_id, year, indicator, o.value AS old_value, n.value AS new_value
+FROM old_rows o FULL JOIN new_rows n USING (sector, entity_id, year, indicator)
+WHERE year < 2022 AND ((o.value IS NULL) <> (n.value IS NULL)
+                       OR abs(o.value - n.value) > 1e-9 * greatest(abs(o.value), abs(n.value)))"""
+
 QUERIES = {
+    "label_suggestions": LABEL_SUGGESTIONS_SQL,
+    "indicator_revisions": INDICATOR_REVISIONS_SQL,
     "other_balance_series": OTHER_BALANCE_SERIES_SQL,
     "income_sum_breaks": INCOME_SUM_BREAKS_SQL,
     "reporting_calendar": REPORTING_CALENDAR_SQL,
