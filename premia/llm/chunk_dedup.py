@@ -6,6 +6,10 @@ moves no later boundary.  Chunks are compared by digest.  The first one, by
 doc_id and place, stays; later ones are removed, also inside the same document.
 Rows with one doc_id count as one document; a null doc_id comes last.
 
+A passage seldom begins and ends where chunks do.  So each run of removed chunks
+grows on both sides, byte by byte, as far as the text around it equals the text
+around the first copy of its outermost chunk, and back to the last whole word.
+
 A digest's first document is found by an aggregation that combines rows before
 the shuffle, and only digests seen again are joined back, so a passage that a
 third of all documents hold is no hot key that cannot be split.
@@ -14,11 +18,12 @@ third of all documents hold is no hot key that cannot be split.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia.llm.spans import keyed_texts, without_spans
@@ -30,6 +35,12 @@ from premia.sources.tables import table_path
 #: MASK_BITS bits are zero (32 bytes later on average), or after MAX_CHUNK bytes.
 MIN_CHUNK, MASK_BITS, MAX_CHUNK = 32, 5, 1024
 GEAR = np.random.default_rng(20240607).integers(0, 2**64, 256, dtype=np.uint64)
+#: Bytes that a run can grow on each side; less than a chunk of a passage is left there.
+REACH = MAX_CHUNK
+#: A place where a passage may end: after an ASCII character that is in no word, or after
+#: one from U+0800 on, where scripts that do not part words lie.
+WORD_END = re.compile(rb"[^\w\x80-\xFF]|[\xE0-\xF7][\x80-\xBF]{2,3}")
+LAST_WORD_END = re.compile(rb"(?:" + WORD_END.pattern + rb")\Z")
 CHUNKS = "doc_id bigint, start int, stop int, digest binary, repeats_here boolean"
 
 
@@ -83,19 +94,96 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["doc_id", "start", "stop", "digest", "repeats_here"])
 
 
+def _alike(one: bytes, other: bytes) -> int:
+    """How many bytes at the start of both are equal."""
+    size = min(len(one), len(other))
+    differ = np.flatnonzero(np.frombuffer(one[:size], np.uint8) != np.frombuffer(other[:size], np.uint8))
+    return int(differ[0]) if len(differ) else size
+
+
+def grown_after(text: bytes, first: bytes) -> int:
+    """Bytes at the start of ``text`` that ``first`` starts with too, in whole words."""
+    size = _alike(text, first)
+    if size < REACH and all(len(t) == size or WORD_END.match(t, size) for t in (text, first)):
+        return size
+    return max((end.end() for end in WORD_END.finditer(text[:size])), default=0)
+
+
+def grown_before(text: bytes, first: bytes) -> int:
+    """Bytes at the end of ``text`` that ``first`` ends with too, in whole words."""
+    size = _alike(text[::-1], first[::-1])
+    if size < REACH and all(len(t) == size or LAST_WORD_END.search(t[:len(t) - size]) for t in (text, first)):
+        return size
+    begin = WORD_END.search(text, len(text) - size)
+    return len(text) - begin.start() if begin else 0
+
+
+def _around_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What stands before and after the asked chunks."""
+    for batch in batches:
+        rows = [(place["digest"],
+                 text[max(place["start"] - REACH, 0):place["start"]] if place["opens"] else b"",
+                 text[place["stop"]:place["stop"] + REACH] if place["closes"] else b"")
+                for text, asked in zip(utf8_values(batch.column("text")), batch.column("asked"))
+                for place in asked.as_py()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(values, pa.binary()) for values in list(zip(*rows)) or [()] * 3],
+            ["digest", "before", "after"])
+
+
+def _grown_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of the outermost chunks with what they grow by."""
+    for batch in batches:
+        rows = []
+        for doc_id, text, ends in zip(batch.column("doc_id"), utf8_values(batch.column("text")),
+                                      batch.column("ends")):
+            for end in ends.as_py():
+                start, stop = end["start"], end["stop"]
+                if end["opens"]:
+                    start -= grown_before(text[max(start - REACH, 0):start], end["before"])
+                if end["closes"]:
+                    stop += grown_after(text[stop:stop + REACH], end["after"])
+                rows.append((doc_id.as_py(), start, stop))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(values, kind) for values, kind in
+             zip(list(zip(*rows)) or [()] * 3, [pa.int64(), pa.int32(), pa.int32()])],
+            ["doc_id", "start", "stop"])
+
+
+def _grown(documents: DataFrame, repeats: DataFrame, later: DataFrame) -> DataFrame:
+    """The outermost chunks of each run of ``later`` ones, grown along the first copy."""
+    texts, along = keyed_texts(documents), Window.partitionBy("doc_id").orderBy("start")
+    ends = (later.select("doc_id", "start", "stop", "digest",
+                         (F.coalesce(F.lag("stop").over(along), F.lit(-1)) != F.col("start")).alias("opens"),
+                         (F.coalesce(F.lead("start").over(along), F.lit(-1)) != F.col("stop")).alias("closes"))
+            .where("opens or closes"))
+    wanted = ends.groupBy("digest").agg(F.max("opens").alias("opens"), F.max("closes").alias("closes"))
+    asked = (repeats.where("doc_id = first and not repeats_here").join(wanted, "digest").groupBy("doc_id")
+             .agg(F.collect_list(F.struct("start", "stop", "digest", "opens", "closes")).alias("asked")))
+    around = (texts.join(asked, "doc_id").select("text", "asked")
+              .mapInArrow(_around_batches, "digest binary, before binary, after binary"))
+    met = ends.join(around, "digest").groupBy("doc_id").agg(F.collect_list(
+        F.struct("start", "stop", "opens", "closes", "before", "after")).alias("ends"))
+    return (texts.join(met, "doc_id").select("doc_id", "text", "ends")
+            .mapInArrow(_grown_batches, "doc_id bigint, start int, stop int"))
+
+
 def repeated_chunks(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Spans (doc_id, start, stop) of chunks that an earlier one equals.
+    """Spans (doc_id, start, stop) of chunks that an earlier one equals, and of what
+    they grow by; they may overlap.
 
     A last piece shorter than MIN_CHUNK is too short to count as a passage."""
     work = new_work_dir(spark, "chunks")
     (keyed_texts(documents)
      .mapInArrow(_chunk_batches, CHUNKS).where(F.col("stop") - F.col("start") >= MIN_CHUNK)
-     .write.parquet(work))
-    chunks = spark.read.parquet(work)
+     .write.parquet(f"{work}/all"))
+    chunks = spark.read.parquet(f"{work}/all")
     firsts = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").drop("n"))
-    return (chunks.join(firsts, "digest").where("doc_id > first or repeats_here")
-            .select("doc_id", "start", "stop"))
+    chunks.join(firsts, "digest").write.parquet(f"{work}/repeats")
+    repeats = spark.read.parquet(f"{work}/repeats")
+    later = repeats.where("doc_id > first or repeats_here")
+    return later.select("doc_id", "start", "stop").unionByName(_grown(documents, repeats, later))
 
 
 def passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:

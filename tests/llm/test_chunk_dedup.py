@@ -51,6 +51,29 @@ def test_later_copies_go_and_others_stay(spark, make_documents):
     assert got[None].n_removed >= got[None].n_bytes - chunk_dedup.MIN_CHUNK
 
 
+def test_short_passages_of_two_documents_go_whole(spark, make_documents):
+    passages = [prose(1000 + i, 51) for i in range(60)]
+    rows = [(2 * i + j, f"{prose(3000 + 2 * i + j, 60)} {passage} {prose(5000 + 2 * i + j, 60)}")
+            for i, passage in enumerate(passages) for j in (0, 1)]
+    documents = make_documents(rows)
+    removed = {r.doc_id: r.n_removed for r in spans.without_spans(
+        documents, chunk_dedup.repeated_chunks(spark, documents)).collect()}
+    assert not any(removed[2 * i] for i in range(60))
+    whole = [removed[2 * i + 1] >= len(passage.encode()) for i, passage in enumerate(passages)]
+    assert sum(whole) >= 0.9 * len(whole)
+
+
+def test_runs_grow_by_whole_words():
+    assert chunk_dedup.grown_after(b"low the same words", b"low the same worms") == len("low the same ")
+    assert chunk_dedup.grown_after(b"low end", b"low end.") == len("low end")
+    assert chunk_dedup.grown_before(b"one same hal", b"none same hal") == len(" same hal")
+    assert chunk_dedup.grown_before(b"a, same", b"b, same") == len(", same")
+    assert chunk_dedup.grown_before(b"", b"x") == chunk_dedup.grown_after(b"x", b"") == 0
+    for text, other in (("同じ文章", "同じ文字"), ("same é", "same è")):
+        grown = chunk_dedup.grown_after(text.encode(), other.encode())
+        assert text.encode()[:grown].decode() in ("同じ文", "same ")
+
+
 def test_no_documents(spark, make_documents):
     empty = make_documents([])
     assert spans.without_spans(empty, chunk_dedup.repeated_chunks(spark, empty)).count() == 0
