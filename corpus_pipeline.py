@@ -9,14 +9,35 @@ Parquet to the run's work folder and gives it to the next stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from premia.llm import bpe, exact_dedup, jaccard_join, mixing, quality
 from premia.session import new_work_dir
 from premia.sources.tables import table_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_own_ids(stage: Stage) -> Stage:
+    """``stage`` where documents without a doc_id have one drawn from their content,
+    from 2**62 on, so that verdicts find their way back to them."""
+    @wraps(stage)
+    def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        drawn = (F.xxhash64("text", "lang", "source").bitwiseAND(F.lit(2**62 - 1))
+                 .bitwiseOR(F.lit(2**62)))
+        own = (docs.withColumn("given_id", F.col("doc_id"))
+               .withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), drawn)))
+        return (stage(spark, own, sf_dir).withColumn("doc_id", F.col("given_id"))
+                .select(*docs.columns))
+    return identified
+
+
+@with_own_ids
 def pass_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     kept = quality.quality_verdicts(spark, docs).where("kept").select("doc_id")
@@ -28,6 +49,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact_dedup.deduplicated(spark, docs).where("kept").select("document.*")
 
 
+@with_own_ids
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The smallest doc_id of each group of documents linked by shared shingles."""
     groups = jaccard_join.similar_groups(spark, docs)
@@ -35,6 +57,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").select(*docs.columns)
 
 
+@with_own_ids
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, repeated or left out to meet the sources' targets."""
     return mixing.training_order(docs, mixing.mix(spark, docs))
