@@ -146,9 +146,14 @@ def _inverted_lists(documents: DataFrame, sets: DataFrame, passing: DataFrame) -
     """set_id, size, k (shingles that other sets have too), those shingles sorted, and
     ``short``: the ones whose lists are merged."""
     chosen = (sets.join(passing, "set_id", "left_semi").groupBy("set_id")
-              .agg(F.min("doc_id").alias("chosen_id")).select("chosen_id"))
-    whole = (documents.join(chosen, F.col("doc_id") == F.col("chosen_id")).select("text")
-             .mapInArrow(_whole_batches, "set_id bigint, shingles array<bigint>"))
+              .agg(F.min("doc_id").alias("chosen_id")))
+    schema = "set_id bigint, shingles array<bigint>"
+    named = (documents.join(chosen, F.col("doc_id") == F.col("chosen_id")).select("text")
+             .mapInArrow(_whole_batches, schema))
+    # Sets that only documents without an id have.
+    nameless = (documents.where("doc_id is null").select("text").mapInArrow(_whole_batches, schema)
+                .join(chosen.where("chosen_id is null"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+    whole = named.unionByName(nameless)
     rows = whole.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     length = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
     shared = (rows.withColumn("length", length).where("length > 1").groupBy("set_id", "size")

@@ -69,3 +69,13 @@ def test_no_documents_and_null_ids(spark, make_documents):
     assert jaccard_join.similar_groups(spark, make_documents([])).count() == 0
     rows = jaccard_join.similar_groups(spark, make_documents([(None, "a b"), (4, "a b"), (None, None)])).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in rows if r.doc_id) == [(4, 4)] and len(rows) == 3
+
+
+def test_documents_without_an_id_link_others(spark, make_documents):
+    words = ["w%d" % i for i in range(130)]
+    # The middle text is like both others, which are not alike.
+    first, middle, last = (" ".join(words[a:a + 100]) for a in (0, 12, 24))
+    rows = [(1, first), (None, middle), (None, middle), (2, last), (3, "another text of more than five words")]
+    assert all_pairs([(1, first), (2, last)])[2][1] == 2
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(spark, make_documents(rows)).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, None: None}
