@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from premia.llm.spans import keyed_texts, without_spans
+from premia.llm.spans import KEYS, keyed_texts, without_spans
 from premia.llm.texts import utf8_values
 from premia.session import new_work_dir
 from premia.sources.tables import table_path
@@ -41,7 +41,7 @@ REACH = MAX_CHUNK
 #: one from U+0800 on, where scripts that do not part words lie.
 WORD_END = re.compile(rb"[^\w\x80-\xFF]|[\xE0-\xF7][\x80-\xBF]{2,3}")
 LAST_WORD_END = re.compile(rb"(?:" + WORD_END.pattern + rb")\Z")
-CHUNKS = "doc_id bigint, start int, stop int, digest binary, repeats_here boolean"
+CHUNKS = "doc_id bigint, text_key bigint, start int, stop int, digest binary, repeats_here boolean"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -76,8 +76,8 @@ def chunk_ends(text: bytes) -> list[int]:
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, starts, stops, digests, again = [], [], [], [], []
-        for doc_id, text in zip(batch.column("doc_id"), utf8_values(batch.column("text"))):
+        counts, starts, stops, digests, again = [], [], [], [], []
+        for text in utf8_values(batch.column("text")):
             ends, seen = chunk_ends(text), set()
             begins = [0, *ends[:-1]] if ends else []
             for start, stop in zip(begins, ends):
@@ -85,13 +85,14 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 digests.append(digest)
                 again.append(digest in seen)
                 seen.add(digest)
-            ids += [doc_id.as_py()] * len(ends)
+            counts.append(len(ends))
             starts += begins
             stops += ends
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()),
+            [*(pa.array(np.repeat(batch.column(key).to_numpy(), np.array(counts, int))) for key in KEYS),
+             pa.array(starts, pa.int32()), pa.array(stops, pa.int32()),
              pa.array(digests, pa.binary()), pa.array(again, pa.bool_())],
-            ["doc_id", "start", "stop", "digest", "repeats_here"])
+            [*KEYS, "start", "stop", "digest", "repeats_here"])
 
 
 def _alike(one: bytes, other: bytes) -> int:
@@ -135,41 +136,44 @@ def _grown_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Spans of the outermost chunks with what they grow by."""
     for batch in batches:
         rows = []
-        for doc_id, text, ends in zip(batch.column("doc_id"), utf8_values(batch.column("text")),
-                                      batch.column("ends")):
+        for doc_id, text_key, text, ends in zip(*(batch.column(key) for key in KEYS),
+                                                utf8_values(batch.column("text")), batch.column("ends")):
             for end in ends.as_py():
                 start, stop = end["start"], end["stop"]
                 if end["opens"]:
                     start -= grown_before(text[max(start - REACH, 0):start], end["before"])
                 if end["closes"]:
                     stop += grown_after(text[stop:stop + REACH], end["after"])
-                rows.append((doc_id.as_py(), start, stop))
+                rows.append((doc_id.as_py(), text_key.as_py(), start, stop))
         yield pa.RecordBatch.from_arrays(
             [pa.array(values, kind) for values, kind in
-             zip(list(zip(*rows)) or [()] * 3, [pa.int64(), pa.int32(), pa.int32()])],
-            ["doc_id", "start", "stop"])
+             zip(list(zip(*rows)) or [()] * 4, [pa.int64(), pa.int64(), pa.int32(), pa.int32()])],
+            [*KEYS, "start", "stop"])
 
 
 def _grown(documents: DataFrame, repeats: DataFrame, later: DataFrame) -> DataFrame:
     """The outermost chunks of each run of ``later`` ones, grown along the first copy."""
-    texts, along = keyed_texts(documents), Window.partitionBy("doc_id").orderBy("start")
-    ends = (later.select("doc_id", "start", "stop", "digest",
+    texts, along = keyed_texts(documents), Window.partitionBy(*KEYS).orderBy("start")
+    ends = (later.select(*KEYS, "start", "stop", "digest",
                          (F.coalesce(F.lag("stop").over(along), F.lit(-1)) != F.col("start")).alias("opens"),
                          (F.coalesce(F.lead("start").over(along), F.lit(-1)) != F.col("stop")).alias("closes"))
             .where("opens or closes"))
     wanted = ends.groupBy("digest").agg(F.max("opens").alias("opens"), F.max("closes").alias("closes"))
-    asked = (repeats.where("doc_id = first and not repeats_here").join(wanted, "digest").groupBy("doc_id")
+    # Rows that share the first doc_id may all have the chunk: one of them is asked.
+    place = F.min(F.struct(*KEYS, "start", "stop", "opens", "closes")).alias("place")
+    asked = (repeats.where("doc_id = first and not repeats_here").join(wanted, "digest")
+             .groupBy("digest").agg(place).select("digest", "place.*").groupBy(*KEYS)
              .agg(F.collect_list(F.struct("start", "stop", "digest", "opens", "closes")).alias("asked")))
-    around = (texts.join(asked, "doc_id").select("text", "asked")
+    around = (texts.join(asked, KEYS).select("text", "asked")
               .mapInArrow(_around_batches, "digest binary, before binary, after binary"))
-    met = ends.join(around, "digest").groupBy("doc_id").agg(F.collect_list(
+    met = ends.join(around, "digest").groupBy(*KEYS).agg(F.collect_list(
         F.struct("start", "stop", "opens", "closes", "before", "after")).alias("ends"))
-    return (texts.join(met, "doc_id").select("doc_id", "text", "ends")
-            .mapInArrow(_grown_batches, "doc_id bigint, start int, stop int"))
+    return (texts.join(met, KEYS).select(*KEYS, "text", "ends")
+            .mapInArrow(_grown_batches, "doc_id bigint, text_key bigint, start int, stop int"))
 
 
 def repeated_chunks(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Spans (doc_id, start, stop) of chunks that an earlier one equals, and of what
+    """Spans (doc_id, text_key, start, stop) of chunks that an earlier one equals, and of what
     they grow by; they may overlap.
 
     A last piece shorter than MIN_CHUNK is too short to count as a passage."""
@@ -183,7 +187,7 @@ def repeated_chunks(spark: SparkSession, documents: DataFrame) -> DataFrame:
     chunks.join(firsts, "digest").write.parquet(f"{work}/repeats")
     repeats = spark.read.parquet(f"{work}/repeats")
     later = repeats.where("doc_id > first or repeats_here")
-    return later.select("doc_id", "start", "stop").unionByName(_grown(documents, repeats, later))
+    return later.select(*KEYS, "start", "stop").unionByName(_grown(documents, repeats, later))
 
 
 def passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia.llm.packing import moved_by
-from premia.llm.spans import keyed_texts, without_spans
+from premia.llm.spans import KEYS, keyed_texts, without_spans
 from premia.llm.texts import utf8_values
 from premia.session import new_work_dir
 from premia.sources.tables import table_path
@@ -79,22 +79,26 @@ def _address_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of passages whose address is among the document's ``shared`` ones."""
     for batch in batches:
-        address, doc_ids, starts, stretches = [], [], [], []
-        for doc_id, text, shared in zip(batch.column("doc_id"), utf8_values(batch.column("text")),
-                                        batch.column("shared")):
+        address, doc_ids, text_keys, starts, stretches = [], [], [], [], []
+        for doc_id, text_key, text, shared in zip(*(batch.column(key) for key in KEYS),
+                                                  utf8_values(batch.column("text")), batch.column("shared")):
             own = addresses(text).view(np.int64)
+            if not len(own):
+                continue
             start = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
             stop = np.r_[start[1:], len(own)] + PASSAGE - 1
             met = np.isin(own[start], shared.values.to_numpy())
             address.append(own[start[met]])
             doc_ids.append(np.full(met.sum(), doc_id.as_py()))
+            text_keys.append(np.full(met.sum(), text_key.as_py()))
             starts.append(start[met].astype(np.int32))
             stretches += [text[a:b] for a, b in zip(start[met].tolist(), stop[met].tolist())]
         if stretches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(address)), pa.array(np.concatenate(doc_ids)),
-                 pa.array(np.concatenate(starts)), pa.array(stretches, pa.binary())],
-                ["address", "doc_id", "start", "stretch"])
+                 pa.array(np.concatenate(starts)), pa.array(stretches, pa.binary()),
+                 pa.array(np.concatenate(text_keys))],
+                ["address", "doc_id", "start", "stretch", "text_key"])
 
 
 def later_suffixes(suffixes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +120,7 @@ def _span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     seen, seen_ids, seen_address = np.array([], f"S{PASSAGE}"), np.array([], np.int64), None
     for batch in batches:
         address, doc_ids, starts = (batch.column(i).to_numpy() for i in range(3))
+        text_keys = batch.column("text_key").to_numpy()
         texts = [value.as_py() for value in batch.column("stretch")]
         counts = np.array([len(t) for t in texts], int) - PASSAGE + 1
         slices = np.cumsum(counts) // ORDERED
@@ -146,29 +151,32 @@ def _span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ends = np.r_[begins[1:], len(later)] - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc_ids[own][row[later[begins]]]), pa.array(place[begins].astype(np.int32)),
-                 pa.array((place[ends] + PASSAGE).astype(np.int32))], ["doc_id", "start", "stop"])
+                 pa.array((place[ends] + PASSAGE).astype(np.int32)),
+                 pa.array(text_keys[own][row[later[begins]]])], ["doc_id", "start", "stop", "text_key"])
 
 
 def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Spans (doc_id, start, stop in bytes) that earlier documents have; they may overlap."""
+    """Spans (doc_id, text_key, start, stop in bytes) that earlier documents have; they may overlap."""
     work = new_work_dir(spark, "passages")
     rows = keyed_texts(documents)
-    digests = rows.select("doc_id", F.sha2("text", 256).alias("digest"),
+    digests = rows.select(*KEYS, F.sha2("text", 256).alias("digest"),
                           F.octet_length("text").alias("stop"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     (digests.join(firsts, "digest").where(f"doc_id > first and stop >= {PASSAGE}")
-     .select("doc_id", F.lit(0).alias("start"), "stop").write.parquet(f"{work}/copies"))
+     .select(*KEYS, F.lit(0).alias("start"), "stop").write.parquet(f"{work}/copies"))
     copies = spark.read.parquet(f"{work}/copies")
+    # Rows can share a doc_id: it needs a search unless all of them are copies.
+    searched = rows.select(*KEYS).join(copies, KEYS, "left_anti")
     of_address = Window.partitionBy("address")
     shared = (rows.mapInArrow(_address_batches, "address bigint, doc_id bigint")
               .withColumn("least", F.min("doc_id").over(of_address))
               .withColumn("most", F.max("doc_id").over(of_address)).where("least < most")
-              .join(copies.select("doc_id"), "doc_id", "left_anti").groupBy("doc_id")
+              .join(searched.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
               .agg(F.collect_list("address").alias("shared")))
-    stretches = moved_by(rows.join(shared, "doc_id").select("doc_id", "text", "shared"), _stretch_batches,
-                         "address bigint, doc_id bigint, start int, stretch binary", "address")
+    stretches = moved_by(rows.join(shared, "doc_id").select(*KEYS, "text", "shared"), _stretch_batches,
+                         "address bigint, doc_id bigint, start int, stretch binary, text_key bigint", "address")
     spans = (stretches.sortWithinPartitions("address", "doc_id")
-             .mapInArrow(_span_batches, "doc_id bigint, start int, stop int"))
+             .mapInArrow(_span_batches, "doc_id bigint, start int, stop int, text_key bigint"))
     return spans.unionByName(copies)
 
 

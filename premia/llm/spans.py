@@ -13,6 +13,8 @@ from premia.llm.texts import utf8_values
 
 #: Stands for a null doc_id, after all others.
 LAST_ID = 2**63 - 1
+#: What spans and texts are joined by.
+KEYS = ["doc_id", "text_key"]
 CUT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 
@@ -48,19 +50,22 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """doc_id, never null, and text: one form, so that a plan which joins texts by
-    doc_id twice moves them once."""
+    """doc_id, never null, text_key and text: one form, so that a plan which joins texts
+    by these keys twice moves them once.
+
+    Rows may share a doc_id, or have none; text_key tells those with different texts apart."""
+    text = F.coalesce("text", F.lit(""))
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
-                            F.coalesce("text", F.lit("")).alias("text"))
+                            F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document without its ``spans`` (doc_id, start, stop in UTF-8 bytes).
+    """Every document without its ``spans`` (doc_id, text_key, start, stop in UTF-8 bytes).
 
     Spans may overlap; theirs is LAST_ID where a doc_id is null.  Gives n_bytes,
     n_removed, n_spans (maximal removed runs) and ``kept``, the remaining bytes,
     which can end inside a character."""
-    by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return (keyed_texts(documents).join(by_document, "doc_id", "left")
+    by_document = spans.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return (keyed_texts(documents).join(by_document, KEYS, "left")
             .select("doc_id", "text", "spans").mapInArrow(_cut_batches, CUT)
             .withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID))))

@@ -52,7 +52,8 @@ def sorted_stretches(n, first=0):
     text = bytes(range(65, 125))
     return pa.RecordBatch.from_arrays(
         [pa.array([7] * n), pa.array(range(first, first + n)), pa.array([0] * n, pa.int32()),
-         pa.array([text] * n, pa.binary())], ["address", "doc_id", "start", "stretch"])
+         pa.array([text] * n, pa.binary()), pa.array([3] * n)],
+        ["address", "doc_id", "start", "stretch", "text_key"])
 
 
 def test_no_documents_and_null_ids(spark, make_documents):
@@ -61,3 +62,15 @@ def test_no_documents_and_null_ids(spark, make_documents):
         got = spans.without_spans(documents, passage_dedup.repeated_passages(spark, documents)).collect()
         assert sorted(r.n_removed for r in got) == removed
         assert all(r.doc_id is None for r in got if r.n_removed)
+
+
+def test_rows_that_share_an_id_or_have_none_lose_their_own_passages(spark, make_documents):
+    rng = random.Random(9)
+    whole, passage, other, more = ("".join(rng.choices("abcdefgh ", k=n)) for n in (200, 90, 150, 120))
+    for shared_id in (None, 7):
+        rows = [(1, whole), (2, passage), (shared_id, whole), (shared_id, "#" + passage + "#" + other),
+                (shared_id, more), (shared_id, "short")]
+        documents = make_documents(rows)
+        got = spans.without_spans(documents, passage_dedup.repeated_passages(spark, documents)).collect()
+        assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in got) == sorted(
+            [(1, whole), (2, passage), *((shared_id or 0, t) for t in ("", "##" + other, more, "short"))])
