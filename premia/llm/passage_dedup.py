@@ -12,12 +12,12 @@ No task could hold the suffix array of all texts, and suffixes must only meet
 those they may match.  The least hash of any short substring of a passage is
 the same wherever the passage stands, and serves as its address:
 
-1. Only addresses and document ids are shuffled, to find the addresses that
-   several documents have.
-2. The stretches of text that have such an address follow, packed, and each task
-   puts its suffixes in order.
-3. Documents that equal an earlier one are found by digest, removed whole, and
+1. Documents that equal an earlier one are found by digest, removed whole, and
    need no suffixes.
+2. Only addresses and text keys are shuffled, to find the addresses that several
+   different texts have.
+3. The stretches of text that have such an address follow, once for each text, and
+   each task puts its suffixes in order.
 
 Null texts are empty.  A null doc_id comes after all others; rows with one doc_id
 do not match each other.
@@ -33,7 +33,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from premia.llm.packing import moved_by
 from premia.llm.spans import KEYS, keyed_texts, without_spans
 from premia.llm.texts import utf8_values
 from premia.session import new_work_dir
@@ -44,6 +43,8 @@ PASSAGE = 50
 SUBSTRING = 16
 #: Suffixes that a task orders at a time.
 ORDERED = 500_000
+#: Texts that a task remembers, so that copies among them send their addresses once.
+REMEMBERED_TEXTS = 1_000_000
 BYTE_VALUES = np.random.default_rng(20240611).integers(0, 2**64, 256, dtype=np.uint64)
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -67,13 +68,22 @@ def addresses(text: bytes) -> np.ndarray:
 
 
 def _address_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct addresses."""
+    """Each text's distinct addresses."""
+    sent: set[int] = set()
     for batch in batches:
-        own = [np.unique(addresses(text)) for text in utf8_values(batch.column("text"))]
+        own, text_keys = [np.array([], np.uint64)], []
+        for text_key, text in zip(batch.column("text_key").to_pylist(), utf8_values(batch.column("text"))):
+            if text_key in sent:
+                continue
+            if len(sent) >= REMEMBERED_TEXTS:
+                sent.clear()
+            sent.add(text_key)
+            own.append(np.unique(addresses(text)))
+            text_keys.append(text_key)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([*own, np.array([], np.uint64)]).view(np.int64)),
-             pa.array(np.repeat(batch.column("doc_id").to_numpy(), [len(a) for a in own]))],
-            ["address", "doc_id"])
+            [pa.array(np.concatenate(own).view(np.int64)),
+             pa.array(np.repeat(np.array(text_keys, np.int64), [len(a) for a in own[1:]]))],
+            ["address", "text_key"])
 
 
 def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,17 +175,16 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
     (digests.join(firsts, "digest").where(f"doc_id > first and stop >= {PASSAGE}")
      .select(*KEYS, F.lit(0).alias("start"), "stop").write.parquet(f"{work}/copies"))
     copies = spark.read.parquet(f"{work}/copies")
-    # Rows can share a doc_id: it needs a search unless all of them are copies.
-    searched = rows.select(*KEYS).join(copies, KEYS, "left_anti")
+    searched = digests.join(copies, KEYS, "left_anti").select(*KEYS).distinct()
     of_address = Window.partitionBy("address")
-    shared = (rows.mapInArrow(_address_batches, "address bigint, doc_id bigint")
-              .withColumn("least", F.min("doc_id").over(of_address))
-              .withColumn("most", F.max("doc_id").over(of_address)).where("least < most")
-              .join(searched.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
-              .agg(F.collect_list("address").alias("shared")))
-    stretches = moved_by(rows.join(shared, "doc_id").select(*KEYS, "text", "shared"), _stretch_batches,
-                         "address bigint, doc_id bigint, start int, stretch binary, text_key bigint", "address")
-    spans = (stretches.sortWithinPartitions("address", "doc_id")
+    shared = (rows.select("text_key", "text").mapInArrow(_address_batches, "address bigint, text_key bigint")
+              .withColumn("least", F.min("text_key").over(of_address))
+              .withColumn("most", F.max("text_key").over(of_address)).where("least < most")
+              .groupBy("text_key").agg(F.collect_set("address").alias("shared"))
+              .join(searched, "text_key"))
+    stretches = rows.join(shared, KEYS).select(*KEYS, "text", "shared").mapInArrow(
+        _stretch_batches, "address bigint, doc_id bigint, start int, stretch binary, text_key bigint")
+    spans = (stretches.repartition("address").sortWithinPartitions("address", "doc_id")
              .mapInArrow(_span_batches, "doc_id bigint, start int, stop int, text_key bigint"))
     return spans.unionByName(copies)
 
