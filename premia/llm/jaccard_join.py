@@ -20,7 +20,7 @@ at least T of the inverted lists of its own shingles.
 
 No list is capped, and every link between different groups is found.  A document
 without words is linked with nothing.  Documents with a null doc_id have a null
-component.
+component; a repeated row counts once, and each of its copies is in the result.
 """
 
 from __future__ import annotations
@@ -148,13 +148,15 @@ def _inverted_lists(documents: DataFrame, sets: DataFrame, passing: DataFrame) -
     chosen = (sets.join(passing, "set_id", "left_semi").groupBy("set_id")
               .agg(F.min("doc_id").alias("chosen_id")))
     schema = "set_id bigint, shingles array<bigint>"
-    named = (documents.join(chosen, F.col("doc_id") == F.col("chosen_id")).select("text")
+    named = (documents.join(chosen, F.col("doc_id") == F.col("chosen_id"), "left_semi").select("text")
              .mapInArrow(_whole_batches, schema))
     # Sets that only documents without an id have.
     nameless = (documents.where("doc_id is null").select("text").mapInArrow(_whole_batches, schema)
-                .join(chosen.where("chosen_id is null"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+                .join(chosen.where("chosen_id is null"), "set_id", "left_semi"))
     whole = named.unionByName(nameless)
-    rows = whole.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    # A set comes more than once where rows share a doc_id or have none.
+    rows = (whole.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+            .repartition("shingle").distinct())
     length = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
     shared = (rows.withColumn("length", length).where("length > 1").groupBy("set_id", "size")
               .agg(F.sort_array(F.collect_list(F.struct("length", "shingle"))).alias("lists"),

@@ -9,7 +9,8 @@ reported.
 An interval starts at its entry and ends just before the domain's next one.  Of
 entries with one domain and time, taking off wins.  Entries without domain or
 time have no effect.  Captures without a readable host or fetch time are kept
-and not blocked.  Only DataFrame operations are used.  Captures meet entries in
+and not blocked.  Captures may share a page_id or have none, and a repeated one comes back
+as often as it was given.  Only DataFrame operations are used.  Captures meet entries in
 an inner join on the domain, which can be split where one domain has very many
 captures, and matches are combined per capture before they are shuffled.
 """
@@ -54,14 +55,16 @@ def listed_at_fetch(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Each capture (page_id, url, fetched_at) with host, blocked, and the domain and
     start of the entry that blocks it."""
     hosts = captures.select("page_id", "fetched_at", url_host(F.col("url")).alias("host"))
-    tried = hosts.select("page_id", "fetched_at", F.explode(domains_of(F.col("host"))).alias("name"))
+    tried = hosts.select("page_id", "fetched_at", "host", F.explode(domains_of(F.col("host"))).alias("name"))
     active = ((F.col("name") == F.col("domain")) & (F.col("fetched_at") >= F.col("valid_from"))
               & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
     found = (tried.join(validity_intervals(entries), active)
-             .groupBy(F.col("page_id").alias("found_id"), F.col("fetched_at").alias("found_at"))
+             .groupBy(F.col("page_id").alias("found_id"), F.col("fetched_at").alias("found_at"),
+                      F.col("host").alias("found_host"))
              .agg(F.max(F.struct(F.length("domain").alias("length"), "domain", "valid_from"))
                   .alias("entry")))
-    same = F.col("page_id").eqNullSafe(F.col("found_id")) & (F.col("fetched_at") == F.col("found_at"))
+    same = (F.col("page_id").eqNullSafe(F.col("found_id")) & (F.col("fetched_at") == F.col("found_at"))
+            & (F.col("host") == F.col("found_host")))
     return hosts.join(found, same, "left").select(
         "page_id", "host", "fetched_at", F.col("entry").isNotNull().alias("blocked"),
         F.col("entry.domain").alias("blocked_by"), F.col("entry.valid_from").alias("listed_since"))

@@ -79,3 +79,13 @@ def test_documents_without_an_id_link_others(spark, make_documents):
     assert all_pairs([(1, first), (2, last)])[2][1] == 2
     got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(spark, make_documents(rows)).collect()}
     assert got == {1: 1, 2: 1, 3: 3, None: None}
+
+
+def test_repeated_rows_and_ids_count_once(spark, make_documents):
+    half, rest = ([f"{kind}{i}" for i in range(n)] for kind, n in (("a", 104), ("b", 106)))
+    rows = [(1, " ".join(half)), (2, " ".join(half + rest)), (3, " ".join(half[:100] + rest[:5]))]
+    expected = all_pairs(rows)
+    documents = make_documents([*rows, rows[0], (1, "A" + " ".join(half)[1:]), (1, "other words")])
+    got = jaccard_join.similar_groups(spark, documents.selectExpr("*", "1 as set_id", "2 as size")).collect()
+    assert len(got) == 6 and expected[2][1] == 2
+    assert {r.doc_id: r.component_id for r in got} == {d: group for d, (_, group) in expected.items()}

@@ -54,3 +54,11 @@ def test_nothing_to_filter(spark):
     assert url_lists.listed_at_fetch(none, entries).count() == 0
     one = spark.createDataFrame([(1, "http://a.example", DAY0)], CAPTURES)
     assert [r.blocked for r in url_lists.listed_at_fetch(one, entries).collect()] == [False]
+
+
+def test_captures_that_share_an_id_or_have_none(spark):
+    captures = [(page, f"http://{host}.example", DAY0) for page in (7, None) for host in ("good", "bad", "bad")]
+    entries = spark.createDataFrame([("bad.example", True, DAY0, "")], ENTRIES)
+    got = url_lists.listed_at_fetch(spark.createDataFrame(captures, CAPTURES), entries).collect()
+    assert sorted((r.page_id or 0, r.host, r.blocked) for r in got) == [
+        (page, host, host[0] == "b") for page in (0, 7) for host in ("bad.example", "bad.example", "good.example")]
