@@ -4,6 +4,10 @@ Quality rules, exact deduplication, near-duplicate removal, source mixing and
 encoding.  A stage takes (spark, docs, sf_dir) and returns a DataFrame; all but
 the last return the columns of ``documents``.  ``run`` writes each result as
 Parquet to the run's work folder and gives it to the next stage.
+
+An empty table stays empty.  Rows that repeat, and those without a doc_id, are documents
+of their own until a stage finds them alike.  Further columns of the table stay with
+their rows up to the encoding.
 """
 
 from __future__ import annotations
@@ -23,17 +27,26 @@ from premia.sources.tables import table_path
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+#: Ids from here on are given to rows that have none of their own.
+FIRST_GIVEN_ID = 2**62
+
+
 def with_own_ids(stage: Stage) -> Stage:
-    """``stage`` where documents without a doc_id have one drawn from their content,
-    from 2**62 on, so that verdicts find their way back to them."""
+    """``stage`` where documents without a doc_id, or with one that others have too, are
+    given one for its duration, so that each goes by its own verdict."""
     @wraps(stage)
     def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        drawn = (F.xxhash64("text", "lang", "source").bitwiseAND(F.lit(2**62 - 1))
-                 .bitwiseOR(F.lit(2**62)))
-        own = (docs.withColumn("given_id", F.col("doc_id"))
-               .withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), drawn)))
-        return (stage(spark, own, sf_dir).withColumn("doc_id", F.col("given_id"))
-                .select(*docs.columns))
+        shared = (docs.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+                  .where("n > 1 or id is null"))
+        if shared.isEmpty():
+            return stage(spark, docs, sf_dir)
+        path = new_work_dir(spark, "own-ids")
+        rows = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+        own_id = F.when(F.col("n").isNull(), F.col("document.doc_id")).otherwise(F.col("row") + FIRST_GIVEN_ID)
+        (rows.join(shared, F.col("document.doc_id").eqNullSafe(F.col("id")), "left")
+         .select(own_id.cast("long").alias("doc_id"), "document.text", "document.lang", "document.source",
+                 "document").write.parquet(path))
+        return stage(spark, spark.read.parquet(path), sf_dir).select("document.*")
     return identified
 
 
