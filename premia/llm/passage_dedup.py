@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia.llm.spans import KEYS, keyed_texts, without_spans
+from premia.llm.steps import written
 from premia.llm.texts import utf8_values
 from premia.session import new_work_dir
 from premia.sources.tables import table_path
@@ -172,9 +173,8 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
     digests = rows.select(*KEYS, F.sha2("text", 256).alias("digest"),
                           F.octet_length("text").alias("stop"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    (digests.join(firsts, "digest").where(f"doc_id > first and stop >= {PASSAGE}")
-     .select(*KEYS, F.lit(0).alias("start"), "stop").write.parquet(f"{work}/copies"))
-    copies = spark.read.parquet(f"{work}/copies")
+    copies = written(digests.join(firsts, "digest").where(f"doc_id > first and stop >= {PASSAGE}")
+                     .select(*KEYS, F.lit(0).alias("start"), "stop"), f"{work}/copies")
     searched = digests.join(copies, KEYS, "left_anti").select(*KEYS).distinct()
     of_address = Window.partitionBy("address")
     shared = (rows.select("text_key", "text").mapInArrow(_address_batches, "address bigint, text_key bigint")
@@ -182,6 +182,7 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
               .withColumn("most", F.max("text_key").over(of_address)).where("least < most")
               .groupBy("text_key").agg(F.collect_set("address").alias("shared"))
               .join(searched, "text_key"))
+    shared = written(shared, f"{work}/shared")
     stretches = rows.join(shared, KEYS).select(*KEYS, "text", "shared").mapInArrow(
         _stretch_batches, "address bigint, doc_id bigint, start int, stretch binary, text_key bigint")
     spans = (stretches.repartition("address").sortWithinPartitions("address", "doc_id")
