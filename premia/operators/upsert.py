@@ -45,7 +45,7 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return lines.join(winning_filings(lines), "filing_id", "left_semi").select(*LINE_COLUMNS)
 
 
-def _landed_schema(spark: SparkSession) -> T.StructType:
+def landed_schema(spark: SparkSession) -> T.StructType:
     return clean_lines(spark.createDataFrame([], STATEMENT_LINES_SCHEMA)).select(*LINE_COLUMNS).schema
 
 
@@ -65,9 +65,9 @@ def upsert_lines(spark: SparkSession, incoming: DataFrame, table: str,
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
     """The lines of each report's latest submission among all lines added so far."""
-    return _current_once(read_batches(spark, table, _landed_schema(spark)))
+    return _current_once(read_batches(spark, table, landed_schema(spark)))
 
 
 def fold_current_table(spark: SparkSession, table: str) -> None:
     """Leave superseded submissions behind, so that readers scan current lines only."""
-    fold(spark, table, _landed_schema(spark), _current_once)
+    fold(spark, table, landed_schema(spark), _current_once)

@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from premia.functions.accounts import AccountChart
 from premia.functions.dates import utc_date
 from premia.operators.batches import add_batch, read_batches
 from premia.operators.ingest import LINE_KEY, REJECTED_COLUMNS, clean_lines, rejected_lines
 from premia.operators.upsert import read_current_table, upsert_lines
+from premia.plans import inputs
+from premia.plans.maintained import add_filings, newest_trends, read_panel
 from premia.session import new_work_dir
 from premia.sources.tables import STATEMENT_LINES, STATEMENT_LINES_SCHEMA, table_path
 
@@ -124,6 +127,15 @@ def start_count_stream(spark: SparkSession, source: str, keys_table: str, checkp
         spark, received_keys(batch), keys_table, name))
 
 
+def start_panel_stream(spark: SparkSession, source: str, chart: AccountChart, table: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the maintained panel and trends at ``table`` current with the line files under ``source``.
+
+    A batch that is applied again finds its lines there and changes nothing."""
+    return _start(spark, source, checkpoint, max_files_per_trigger,
+                  lambda batch, name: add_filings(spark, clean_lines(batch), chart, table))
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -155,3 +167,21 @@ def streaming_submission_counts(spark: SparkSession, source_dir: str) -> DataFra
     _run(start_count_stream(spark, landed_line_files(source_dir), keys,
                             os.path.join(work, "checkpoint")))
     return read_submission_counts(spark, keys)
+
+
+def _followed(spark: SparkSession, source_dir: str) -> tuple[str, AccountChart]:
+    """A maintained table that has followed every landed line of ``source_dir``."""
+    work, chart = new_work_dir(spark, "panel-stream"), inputs.chart(spark, source_dir)
+    table = os.path.join(work, "table")
+    _run(start_panel_stream(spark, landed_line_files(source_dir), chart, table, os.path.join(work, "checkpoint")))
+    return table, chart
+
+
+def maintained_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The per-insurer panel, kept current bucket by bucket while filings stream in."""
+    return read_panel(spark, *_followed(spark, source_dir))
+
+
+def live_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every insurer's trends as last sent while filings stream in."""
+    return newest_trends(spark, *_followed(spark, source_dir))
