@@ -685,6 +685,108 @@ FROM old_rows o FULL JOIN new_rows n USING (sector, entity_id, year, indicator)
 WHERE year < 2022 AND ((o.value IS NULL) <> (n.value IS NULL)
                        OR abs(o.value - n.value) > 1e-9 * greatest(abs(o.value), abs(n.value)))"""
 
+PREMIUM_COMPLETION_SQL = f"""
+WITH {LANDED_CTE},
+stated AS (
+  SELECT l.filing_id, l.sector, l.entity_id, l.submitted_at,
+         CAST(date_trunc('month', l.report_date) AS DATE) AS m,
+         any_value({_MONTH_LIST}[month(l.report_date)]) AS premium
+  FROM landed l JOIN account_chart c ON c.statement = l.statement AND c.label = l.account
+   AND (c.sector IS NULL OR c.sector = l.sector)
+  WHERE l.statement = 'income' AND c.account = 'Premium Income' AND year(l.report_date) BETWEEN 2018 AND 2023
+    AND l.sector IN ('life_insurance', 'non_life_insurance')
+  GROUP BY ALL HAVING count(*) = 1 AND premium IS NOT NULL
+),
+firsts AS (
+  SELECT *, date_diff('month', m, CAST(date_trunc('month', submitted_at) AS DATE)) AS delay FROM stated
+  QUALIFY row_number() OVER (PARTITION BY sector, entity_id, m ORDER BY submitted_at, filing_id) = 1
+),
+triangle AS (
+  SELECT f.sector, f.m, date_diff('month', f.m, DATE '2022-06-01') AS age, d.generate_series AS d,
+         coalesce(sum(f.premium) FILTER (f.delay <= d.generate_series), 0) AS c, min(f.delay) AS soonest
+  FROM firsts f CROSS JOIN generate_series(0, 24) d GROUP BY ALL
+),
+factors AS (
+  SELECT a.sector, a.d, CASE WHEN sum(a.c) = 0 THEN 1 ELSE sum(b.c) / sum(a.c) END AS f
+  FROM triangle a JOIN triangle b ON b.sector = a.sector AND b.m = a.m AND b.d = a.d + 1
+  WHERE a.age > a.d GROUP BY ALL
+)
+SELECT t.sector, t.m AS Periode, CAST(t.age AS INTEGER) AS age, t.c AS received,
+       t.c * coalesce((SELECT product(f) FROM factors f WHERE f.sector = t.sector AND f.d >= t.age), 1) AS estimated,
+       e.c AS final
+FROM triangle t JOIN triangle e ON e.sector = t.sector AND e.m = t.m AND e.d = 24
+WHERE t.age >= 0 AND t.d = least(t.age, 24) AND t.soonest <= t.age"""
+
+UNIT_BREAKS_SQL = f"""
+WITH {CURRENT_CTE},
+amounts AS (
+  SELECT *, abs({_MONTH_LIST}[month(report_date)]) AS amount FROM current_lines
+  WHERE {_MONTH_LIST}[month(report_date)] <> 0
+),
+usual AS (SELECT entity_id, sector, statement, account, median(amount) AS usual FROM amounts GROUP BY ALL),
+steps AS (
+  SELECT a.filing_id, a.entity_id, a.sector, a.statement, a.report_date,
+         CAST(round(log10(a.amount / u.usual) / 3) AS INTEGER) AS step
+  FROM amounts a JOIN usual u USING (entity_id, sector, statement, account)
+),
+counted AS (
+  SELECT filing_id, entity_id, sector, statement, report_date, step, count(*) AS matching FROM steps GROUP BY ALL
+),
+of_filing AS (SELECT filing_id, count(*) AS lines FROM steps GROUP BY filing_id)
+SELECT filing_id, entity_id, sector, statement, report_date, step, matching, lines
+FROM counted JOIN of_filing USING (filing_id) WHERE step <> 0 AND 2 * matching > lines"""
+
+PORTFOLIO_TRANSFERS_SQL = f"""
+WITH {SERIES_CTE},
+reserves AS (
+  SELECT sector, entity_id, Periode, value, lag(value) OVER (PARTITION BY sector, entity_id ORDER BY Periode) AS before
+  FROM statement_series WHERE account = 'Total Technical Reserve'
+)
+SELECT g.sector, g.Periode, g.entity_id AS giver_id, r.entity_id AS receiver_id,
+       g.before - g.value AS fall, r.value - r.before AS rise
+FROM reserves g JOIN reserves r ON r.sector = g.sector AND r.Periode = g.Periode AND r.entity_id <> g.entity_id
+WHERE g.before > 0 AND g.value - g.before <= -0.1 * g.before
+  AND abs((r.value - r.before) - (g.before - g.value)) <= 0.01 * (g.before - g.value)"""
+
+REPORTING_STREAKS_SQL = f"""
+WITH calendar AS ({REPORTING_CALENDAR_SQL}),
+due AS (
+  SELECT entity_id, 'balance' AS statement, month, balance_filed AS filed FROM calendar WHERE due
+  UNION ALL SELECT entity_id, 'income', month, income_filed FROM calendar WHERE due
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, statement ORDER BY month)
+          - row_number() OVER (PARTITION BY entity_id, statement, filed ORDER BY month) AS run,
+         max(month) OVER (PARTITION BY entity_id, statement) AS last_due
+  FROM due
+)
+SELECT entity_id, statement, min(month) AS first_month, max(month) AS last_month, filed, count(*) AS reports,
+       max(month) = any_value(last_due) AS latest
+FROM placed GROUP BY entity_id, statement, filed, run"""
+
+SOLVENCY_COVER_SQL = """
+WITH newest AS (
+  SELECT * FROM capital_returns WHERE as_of IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY entity_id, as_of ORDER BY submitted_at DESC, return_id DESC) = 1
+),
+needed AS (
+  SELECT entity_id, as_of, available,
+         CASE WHEN len(charges) > 0 AND len(list_filter(charges, lambda x: x.amount IS NULL)) = 0
+              THEN greatest(coalesce(minimum, 0), list_sum(list_transform(charges, lambda x: x.amount))) END AS required
+  FROM newest
+),
+covered AS (SELECT *, available / nullif(required, 0) AS cover FROM needed),
+marked AS (
+  SELECT *, cover < 1.2 AS short,
+         max(CASE WHEN cover IS NULL OR cover >= 1.2 THEN as_of END)
+           OVER (PARTITION BY entity_id ORDER BY as_of) AS last_well
+  FROM covered
+)
+SELECT entity_id, as_of, available, required, cover, short,
+       CASE WHEN short THEN min(as_of) OVER (PARTITION BY entity_id, last_well, short) END AS short_since
+FROM marked"""
+
+
 QUERIES = {
     "label_suggestions": LABEL_SUGGESTIONS_SQL,
     "indicator_revisions": INDICATOR_REVISIONS_SQL,
@@ -739,4 +841,11 @@ QUERIES = {
     "label_normalization": LABEL_NORMALIZATION_SQL,
     "restated_months": RESTATED_MONTHS_SQL,
     "resubmission_changes": RESUBMISSION_CHANGES_SQL,
+    "premium_completion": PREMIUM_COMPLETION_SQL,
+    "unit_breaks": UNIT_BREAKS_SQL,
+    "portfolio_transfers": PORTFOLIO_TRANSFERS_SQL,
+    "reporting_streaks": REPORTING_STREAKS_SQL,
+    "solvency_cover": SOLVENCY_COVER_SQL,
+    "live_trends": TRACKED_TRENDS_SQL,
+    "maintained_panel": COMBINED_PANEL_SQL,
 }

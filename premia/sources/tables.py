@@ -18,6 +18,7 @@ from premia.functions.accounts import MONTH_COLUMNS, AccountChart
 STATEMENT_LINES = "statement_lines"
 INSURERS = "insurers"
 INSURER_STATUS = "insurer_status"
+CAPITAL_RETURNS = "capital_returns"
 ACCOUNT_CHART = "account_chart"
 
 # Raw statement lines as landed: report_date and Account are the filed texts.
@@ -55,6 +56,9 @@ INSURER_STATUS_SCHEMA = T.StructType([
     T.StructField("recorded_at", T.TimestampType(), True),
 ])
 
+CAPITAL_RETURNS_SCHEMA = ("return_id bigint, entity_id bigint, as_of date, available double, minimum double, "
+                          "charges array<struct<risk: string, amount: double>>, submitted_at timestamp")
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of table ``name`` under ``source_dir`` (``name.parquet``, file or folder)."""
@@ -74,5 +78,10 @@ def read_insurer_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(INSURER_STATUS_SCHEMA).parquet(table_path(source_dir, INSURER_STATUS))
 
 
+def read_capital_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insurers' quarterly capital returns, corrected ones included."""
+    return spark.read.schema(CAPITAL_RETURNS_SCHEMA).parquet(table_path(source_dir, CAPITAL_RETURNS))
+
+
 def read_account_chart(spark: SparkSession, source_dir: str) -> AccountChart:
     return AccountChart.load(spark, table_path(source_dir, ACCOUNT_CHART))

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("statement_lines", "insurers", "insurer_status", "account_chart")
+TABLES = ("statement_lines", "insurers", "insurer_status", "capital_returns", "account_chart")
 
 
 def data_dir(name: str) -> str:
