@@ -8,7 +8,11 @@ Rows with one doc_id count as one document; a null doc_id comes last.
 
 A passage seldom begins and ends where chunks do.  So each run of removed chunks
 grows on both sides, byte by byte, as far as the text around it equals the text
-around the first copy of its outermost chunk, and back to the last whole word.
+around the first copy of its outermost chunk, and back to the last whole word.  What is
+then still shorter than ``PASSAGE`` bytes is a common phrase and stays, so texts that only
+share phrases are left alone; so does a short text that repeats whole.
+
+Null and empty texts have no chunks.  A text of any length is cut as a whole.
 
 A digest's first document is found by an aggregation that combines rows before
 the shuffle, and only digests seen again are joined back, so a passage that a
@@ -35,6 +39,8 @@ from premia.sources.tables import table_path
 #: MASK_BITS bits are zero (32 bytes later on average), or after MAX_CHUNK bytes.
 MIN_CHUNK, MASK_BITS, MAX_CHUNK = 32, 5, 1024
 GEAR = np.random.default_rng(20240607).integers(0, 2**64, 256, dtype=np.uint64)
+#: Least length of a removed passage, about 35 words.
+PASSAGE = 200
 #: Bytes that a run can grow on each side; less than a chunk of a passage is left there.
 REACH = MAX_CHUNK
 #: A place where a passage may end: after an ASCII character that is in no word, or after
@@ -190,8 +196,13 @@ def repeated_chunks(spark: SparkSession, documents: DataFrame) -> DataFrame:
     return later.select(*KEYS, "start", "stop").unionByName(_grown(documents, repeats, later))
 
 
+def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Every document with ``kept``, its bytes without passages that an earlier one has."""
+    return without_spans(documents, repeated_chunks(spark, documents), PASSAGE)
+
+
 def passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without passages that an earlier one has: sizes and a digest."""
     documents = spark.read.parquet(table_path(source_dir, "documents"))
-    return (without_spans(documents, repeated_chunks(spark, documents))
+    return (without_repeats(spark, documents)
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -27,22 +27,26 @@ def merged_runs(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[first], reach[last]
 
 
-def cut(text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[int, int, int, bytes]:
-    """Length, bytes removed, maximal runs removed, and what is left of ``text``."""
+def cut(text: bytes, starts: np.ndarray, stops: np.ndarray, least: int = 1) -> tuple[int, int, int, bytes]:
+    """Length, bytes removed, maximal runs removed, and what is left of ``text``.
+
+    Runs of fewer than ``least`` bytes stay."""
     starts, stops = merged_runs(starts, stops)
+    long_enough = stops - starts >= least
+    starts, stops = starts[long_enough], stops[long_enough]
     edges = [0, *np.column_stack([starts, stops]).ravel().tolist(), len(text)]
     kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
     return len(text), len(text) - len(kept), len(starts), kept
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_batches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, text, spans in zip(batch.column("doc_id"), utf8_values(batch.column("text")),
                                        batch.column("spans")):
             ends = (np.array([]).reshape(0, 2).astype(int) if not spans.is_valid else
                     np.column_stack([spans.values.field(0), spans.values.field(1)]))
-            rows.append((doc_id.as_py(), *cut(text, ends[:, 0], ends[:, 1])))
+            rows.append((doc_id.as_py(), *cut(text, ends[:, 0], ends[:, 1], least)))
         columns = list(zip(*rows)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
             [pa.array(values, kind) for values, kind in zip(columns, [pa.int64()] * 4 + [pa.binary()])],
@@ -59,13 +63,13 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
                             F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
-def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+def without_spans(documents: DataFrame, spans: DataFrame, least: int = 1) -> DataFrame:
     """Every document without its ``spans`` (doc_id, text_key, start, stop in UTF-8 bytes).
 
-    Spans may overlap; theirs is LAST_ID where a doc_id is null.  Gives n_bytes,
+    Spans may overlap, and runs of them shorter than ``least`` bytes stay; theirs is LAST_ID where a doc_id is null.  Gives n_bytes,
     n_removed, n_spans (maximal removed runs) and ``kept``, the remaining bytes,
     which can end inside a character."""
     by_document = spans.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return (keyed_texts(documents).join(by_document, KEYS, "left")
-            .select("doc_id", "text", "spans").mapInArrow(_cut_batches, CUT)
+            .select("doc_id", "text", "spans").mapInArrow(lambda batches: _cut_batches(batches, least), CUT)
             .withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID))))

@@ -1,10 +1,11 @@
 """Chunks that resist shifts, and removal of later copies, on made-up texts."""
 
 import random
+from itertools import groupby
 
 import numpy as np
 
-from premia.llm import chunk_dedup, spans
+from premia.llm import chunk_dedup
 
 
 def prose(seed, n):
@@ -40,8 +41,7 @@ def test_later_copies_go_and_others_stay(spark, make_documents):
     rows = [(i, prose(100 + i, 80) + "\n" + passage + "\n" + prose(200 + i, 80)) for i in range(30)]
     rows += [(500, None), (501, ""), (502, "short"), (503, "short"), (None, rows[0][1])]
     documents = make_documents(rows)
-    got = {r.doc_id: r for r in spans.without_spans(
-        documents, chunk_dedup.repeated_chunks(spark, documents)).collect()}
+    got = {r.doc_id: r for r in chunk_dedup.without_repeats(spark, documents).collect()}
     assert len(got) == len(rows)
     assert got[0].n_removed == 0 and got[0].kept.decode() == rows[0][1]
     for i in range(1, 30):
@@ -56,8 +56,7 @@ def test_short_passages_of_two_documents_go_whole(spark, make_documents):
     rows = [(2 * i + j, f"{prose(3000 + 2 * i + j, 60)} {passage} {prose(5000 + 2 * i + j, 60)}")
             for i, passage in enumerate(passages) for j in (0, 1)]
     documents = make_documents(rows)
-    removed = {r.doc_id: r.n_removed for r in spans.without_spans(
-        documents, chunk_dedup.repeated_chunks(spark, documents)).collect()}
+    removed = {r.doc_id: r.n_removed for r in chunk_dedup.without_repeats(spark, documents).collect()}
     assert not any(removed[2 * i] for i in range(60))
     whole = [removed[2 * i + 1] >= len(passage.encode()) for i, passage in enumerate(passages)]
     assert sum(whole) >= 0.9 * len(whole)
@@ -76,4 +75,53 @@ def test_runs_grow_by_whole_words():
 
 def test_no_documents(spark, make_documents):
     empty = make_documents([])
-    assert spans.without_spans(empty, chunk_dedup.repeated_chunks(spark, empty)).count() == 0
+    assert chunk_dedup.without_repeats(spark, empty).count() == 0
+
+
+def plain(rows):
+    """What is left of each text, by loops over all chunks in order."""
+    first, left = {}, {}
+    for doc_id, text in sorted(rows):
+        data, at = text.encode(), 0
+        own = []
+        for stop in chunk_dedup.chunk_ends(data):
+            if stop - at >= chunk_dedup.MIN_CHUNK:
+                if data[at:stop] in first:
+                    own.append((at, stop, *first[data[at:stop]]))
+                else:
+                    first[data[at:stop]] = (data, at, stop)
+            at = stop
+        gone, reach = [False] * len(data), chunk_dedup.REACH
+        for i, (start, stop, other, a, b) in enumerate(own):
+            if not i or own[i - 1][1] != start:
+                start -= chunk_dedup.grown_before(data[max(start - reach, 0):start], other[max(a - reach, 0):a])
+            if i + 1 == len(own) or own[i + 1][0] != stop:
+                stop += chunk_dedup.grown_after(data[stop:stop + reach], other[b:b + reach])
+            gone[start:stop] = [True] * (stop - start)
+        kept, at = b"", 0
+        for whether, run in groupby(gone):
+            size = len(list(run))
+            if not whether or size < chunk_dedup.PASSAGE:
+                kept += data[at:at + size]
+            at += size
+        left[doc_id] = kept
+    return left
+
+
+def test_equals_plain_loops_and_leaves_phrases_alone(spark, make_documents):
+    rng = random.Random(12)
+    parts = [prose(50 + i, n) for i, n in enumerate((6, 9, 14, 20, 40, 60, 150, 400))]
+    rows = [(i, " ".join(rng.choice(parts) if rng.random() < 0.5 else prose(900 + 9 * i + j, rng.randint(5, 60))
+                         for j in range(rng.randint(1, 7)))) for i in range(80)]
+    rows += [(100, ""), (101, rows[5][1]), (102, prose(7, 300) + " " + parts[1]), (103, parts[1] + " " + prose(8, 300))]
+    documents = make_documents(rows).selectExpr("*", "1 as start", "'a' as digest", "2 as text_key")
+    got = {r.doc_id: bytes(r.kept) for r in chunk_dedup.without_repeats(spark, documents).collect()}
+    assert got == plain(rows)
+    assert all(got[i] == dict(rows)[i].encode() for i in (102, 103)) and len(got[101]) < 200
+
+
+def test_repeated_rows_keep_their_text(spark, make_documents):
+    text = prose(77, 200)
+    documents = make_documents([(1, text), (1, text), (2, text)])
+    got = chunk_dedup.without_repeats(spark, documents).collect()
+    assert sorted((r.doc_id, r.n_removed > 1000) for r in got) == [(1, False), (1, False), (2, True)]
