@@ -22,9 +22,9 @@ from premia.functions.accounts import AccountChart
 from premia.functions.indicators import delta_column, growth_column, roll_column
 from premia.operators import buckets
 from premia.operators.ingest import LINE_COLUMNS
-from premia.operators.series import SERIES_KEYS, statement_series
+from premia.operators.series import SERIES_KEYS
 from premia.operators.upsert import current_lines, landed_schema
-from premia.plans.panels import panel_from_long
+from premia.plans.panels import insurer_panel
 from premia.session import new_work_dir
 
 LINES, PANEL, SENT = "lines", "panel", "sent"
@@ -35,10 +35,6 @@ def trend_columns(chart: AccountChart) -> list[str]:
     return [c for a in chart.tracked() for c in (delta_column(a), roll_column(a), growth_column(a))]
 
 
-def panel_of(lines: DataFrame, chart: AccountChart) -> DataFrame:
-    return panel_from_long(statement_series(lines, chart), SERIES_KEYS, chart)
-
-
 def changed_lines(known: DataFrame, incoming: DataFrame) -> DataFrame:
     """Current lines of both together; ``is_new`` marks those that ``known`` lacks.
 
@@ -75,7 +71,7 @@ def add_filings(spark: SparkSession, incoming: DataFrame, chart: AccountChart, t
     version = buckets.next_version(spark, table)
     lines = after.where(F.col("bucket").isin(changed)).drop("is_new")
     buckets.write_part(lines, table, version, LINES)
-    panel = panel_of(lines.drop("bucket"), chart)
+    panel = insurer_panel(lines.drop("bucket"), chart)
     buckets.write_part(panel.withColumn("bucket", bucket), table, version, PANEL)
     written = spark.read.schema(T.StructType([*panel.schema, T.StructField("bucket", T.IntegerType())])).parquet(
         f"{table}/{version}/{PANEL}")
@@ -88,7 +84,7 @@ def add_filings(spark: SparkSession, incoming: DataFrame, chart: AccountChart, t
 
 def read_panel(spark: SparkSession, table: str, chart: AccountChart) -> DataFrame:
     """The panel of all lines added so far."""
-    nothing = panel_of(spark.createDataFrame([], landed_schema(spark)), chart)
+    nothing = insurer_panel(spark.createDataFrame([], landed_schema(spark)), chart)
     return buckets.read_part(spark, table, PANEL, nothing.schema)
 
 

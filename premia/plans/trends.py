@@ -10,9 +10,8 @@ from premia.functions.indicators import delta_column, growth_column, roll_column
 from premia.operators import trends as ops
 from premia.operators.series import END_YEAR, SERIES_KEYS, START_YEAR
 from premia.plans import inputs
-from premia.operators.series import statement_series
 from premia.plans.panels import (
-    combined_panel, panel_from_long, sector_panel, sector_totals, statement_series_of)
+    combined_panel, insurer_panel, sector_panel, sector_totals, statement_series_of)
 
 LONG_KEYS = [*SERIES_KEYS, "statement", "account"]
 
@@ -74,6 +73,4 @@ def reassurance_social_panel(spark: SparkSession, source_dir: str, start_year: i
     so their lines are matched with the non-life aliases too."""
     chart = inputs.chart(spark, source_dir)
     current = inputs.current(spark, source_dir, start_year, end_year)
-    long = statement_series(current, chart, start_year, end_year,
-                            sectors=(REASSURANCE, SOCIAL), borrowed={REASSURANCE: NON_LIFE})
-    return panel_from_long(long, SERIES_KEYS, chart)
+    return insurer_panel(current, chart, start_year, end_year, (REASSURANCE, SOCIAL), {REASSURANCE: NON_LIFE})

@@ -6,6 +6,7 @@ import pytest
 
 from compare import data_dir
 from premia.functions.accounts import AccountChart
+from premia.plans import inputs, panels
 from premia.plans.panels import panel_from_long
 
 
@@ -77,3 +78,23 @@ def test_panel_job_writes_three_consistent_tables(spark, tmp_path):
         expected = direct(spark, source)
         assert diff_frames(table.select(*expected.columns).toPandas(), expected.toPandas(),
                            key) == []
+
+
+def test_totals_of_every_level_equal_direct_sums(spark):
+    source = data_dir("sf0.001")
+    panel = panels.group_totals(spark, source).toPandas()
+    single = panels.combined_panel(spark, source).toPandas()
+    group_of = {r.entity_id: r.group_id for r in inputs.insurers(spark, source).collect()}
+    single["unit"] = [f"group {group_of[e]}" if group_of.get(e) else f"insurer {e}" for e in single.entity_id]
+    panel["unit"] = [f"insurer {int(e)}" if e == e and e is not None else f"group {int(g)}" if g == g and g is not None
+                     else None for g, e in zip(panel.group_id, panel.entity_id)]
+    for level, by in (("market", []), ("sector", ["sector"]), ("group", ["unit"]), ("insurer", ["sector", "entity_id"])):
+        got = panel[panel.level == level].groupby([*by, "Periode"])["total_assets"].agg(["sum", "size"])
+        want = single.groupby([*by, "Periode"])["total_assets"].sum()
+        assert (got["size"] == 1).all() and len(got) == len(want)
+        assert (got["sum"].sort_index() == want.sort_index()).all()
+    assert panel[panel.level == "group"].unit.str.startswith("insurer").any()
+    assert panel[panel.level == "group"].unit.str.startswith("group").any()
+    sectors = panel[panel.level == "sector"].set_index(["sector", "Periode"])["loss_rate"].dropna()
+    direct = panels.sector_panel(spark, source).toPandas().set_index(["sector", "Periode"])["loss_rate"].dropna()
+    assert sectors.sort_index().round(9).equals(direct.sort_index().round(9)) and len(direct)

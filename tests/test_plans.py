@@ -27,6 +27,9 @@ def test_panel_plan(spark):
     # The windows and the account pivot share the exchange on the series key.
     assert text.count("hashpartitioning(sector") >= 1
     assert "SinglePartition" not in text
+    # Years become months after the exchange on the series key, not before it.
+    tree = text[:text.index("(1)")]
+    assert tree.index("Generate") < tree.index("Exchange")
 
 
 def test_series_scan_prunes_columns(spark):
