@@ -14,7 +14,7 @@ them up and finds the highest count of each first id.  The totals stream back to
 blocks that asked for them, and every document adds up those of its own links.
 
 Null and empty texts have no tokens, nor have texts that a tokenizer does not give back
-byte for byte.  A very long text is taken whole and ends its block.  Repeated rows, also those
+byte for byte.  A text of any length is taken whole.  Repeated rows, also those
 without a doc_id, count as documents of their own and each has its row in the result.
 """
 
