@@ -786,8 +786,25 @@ SELECT entity_id, as_of, available, required, cover, short,
        CASE WHEN short THEN min(as_of) OVER (PARTITION BY entity_id, last_well, short) END AS short_since
 FROM marked"""
 
+NEAREST_PEERS_SQL = f"""WITH {PANEL_CTE},
+{_UNPIVOT_YEAR_END},
+complete AS (
+  SELECT *, rank() OVER (PARTITION BY sector, year, indicator ORDER BY value) AS place
+  FROM (SELECT *, count(*) OVER (PARTITION BY sector, entity_id, year) AS known FROM year_end_long)
+  WHERE known = 13
+),
+pairs AS (
+  SELECT a.sector, a.entity_id, a.year, b.entity_id AS peer_id,
+         CAST(sum((a.place - b.place) * (a.place - b.place)) AS BIGINT) AS distance
+  FROM complete a JOIN complete b USING (sector, year, indicator) WHERE a.entity_id <> b.entity_id GROUP BY ALL
+)
+SELECT sector, entity_id, year, peer_id, distance,
+       row_number() OVER (PARTITION BY sector, entity_id, year ORDER BY distance, peer_id) AS rank
+FROM pairs QUALIFY rank <= 5"""
+
 
 QUERIES = {
+    "nearest_peers": NEAREST_PEERS_SQL,
     "label_suggestions": LABEL_SUGGESTIONS_SQL,
     "indicator_revisions": INDICATOR_REVISIONS_SQL,
     "other_balance_series": OTHER_BALANCE_SERIES_SQL,
