@@ -10,13 +10,16 @@ at least T of the inverted lists of its own shingles.
    that pass send all their shingles.
 3. A set left with fewer than T shared shingles drops out too.  The others sort
    their lists by length (DivideSkip): any partner is in one of the shortest
-   k - T + 1, so the T - 1 longest are never merged, only probed.
+   k - T + 1, so the T - 1 longest are never merged, only probed.  The smaller of
+   two partners shares even more of its shingles, 6 in 7, so the pair meets in one
+   of its few very shortest lists: those it opens.  A list that no set opens, such
+   as one of a template that many otherwise different texts fill in, is left out.
 4. The short lists are merged by Spark's sort.  In each, the set that shares most
    of its shingles leads; the others are compared with it, by binary probes into
    its sorted shingles, so a list makes one pair for each member.
-5. Pairs that could still join different groups are compared as well.  What two
-   sets share with their leader bounds what they can share with each other, which
-   leaves few such pairs, and none is dropped that the bound does not exclude.
+5. Pairs that could still join different groups are compared as well, if the smaller
+   set opened the list.  What two sets share with their leader bounds what they can
+   share with each other; no pair is dropped that these bounds do not exclude.
 
 No list is capped, and every link between different groups is found.  A document
 without words is linked with nothing.  Documents with a null doc_id have a null
@@ -143,8 +146,9 @@ def _passing_sets(documents: DataFrame) -> DataFrame:
 
 
 def _inverted_lists(documents: DataFrame, sets: DataFrame, passing: DataFrame) -> DataFrame:
-    """set_id, size, k (shingles that other sets have too), those shingles sorted, and
-    ``short``: the ones whose lists are merged."""
+    """set_id, size, k (shingles that other sets have too), those shingles sorted,
+    ``short``: the ones whose lists are merged, and ``opened``: how many of these, from
+    the first, have lists in which the set meets every larger partner."""
     chosen = (sets.join(passing, "set_id", "left_semi").groupBy("set_id")
               .agg(F.min("doc_id").alias("chosen_id")))
     schema = "set_id bigint, shingles array<bigint>"
@@ -165,7 +169,8 @@ def _inverted_lists(documents: DataFrame, sets: DataFrame, passing: DataFrame) -
     return (shared.where(F.col("k") >= least)
             .select("set_id", "size", "k", F.sort_array("lists.shingle").alias("shingles"),
                     F.slice("lists.shingle", F.lit(1), (F.col("k") - least + 1).cast("int"))
-                    .alias("short")))
+                    .alias("short"),
+                    (F.col("k") - _needed(F.col("size"), F.col("size")) + 1).alias("opened")))
 
 
 def _compared(pairs: DataFrame, lists: DataFrame) -> DataFrame:
@@ -187,10 +192,12 @@ def linked_sets(spark: SparkSession, documents: DataFrame, sets: DataFrame) -> D
 
     passing = written("passing", _passing_sets(documents))
     lists = written("lists", _inverted_lists(documents, sets, passing))
-    members = lists.select("set_id", "size", "k", F.explode("short").alias("shingle"))
+    members = (lists.select("set_id", "size", "k", "opened", F.posexplode("short").alias("place", "shingle"))
+               .withColumn("opens", F.col("place") < F.col("opened")).drop("place", "opened"))
     leaders = (members.groupBy("shingle")
                .agg(F.max(F.struct((F.col("k") / F.col("size")).alias("part"), "set_id", "size"))
-                    .alias("leader"), F.count(F.lit(1)).alias("length")).where("length > 1")
+                    .alias("leader"), F.count(F.lit(1)).alias("length"), F.max("opens").alias("open"))
+               .where("length > 1 and open")
                .select("shingle", F.col("leader.set_id").alias("leader"),
                        F.col("leader.size").alias("leader_size")))
     led = written("led", members.join(leaders, "shingle"))
@@ -213,35 +220,41 @@ def linked_sets(spark: SparkSession, documents: DataFrame, sets: DataFrame) -> D
     return merged.unionByName(alone)
 
 
-def _across(led: DataFrame, star: DataFrame, groups: DataFrame, lists: DataFrame) -> DataFrame:
-    """Links between sets of different groups that have a leader in common."""
+def _pairs_across(led: DataFrame, star: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets of different groups under one leader that could be linked."""
     # Copies meet in many lists with one leader: they are paired once under it.
-    known = led.select("leader", "set_id", "size", "k").distinct().join(
+    known = led.groupBy("leader", "set_id", "size", "k").agg(F.max("opens").alias("opens")).join(
         star.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), "shared"),
         ["set_id", "leader"])
-    group = groups.toDF("set_id", "group")
     lead = groups.toDF("leader", "leader_group")
-    placed = (known.join(group, "set_id", "left").join(lead, "leader", "left")
-              .select("leader", "set_id", "size", "k", "shared",
+    placed = (known.join(groups.toDF("set_id", "group"), "set_id", "left").join(lead, "leader", "left")
+              .select("leader", "set_id", "size", "k", "shared", "opens",
                       F.coalesce("group", "set_id").alias("group"),
-                      F.coalesce("leader_group", "leader").alias("leader_group")))
-    outside = placed.where("group != leader_group").select(
-        "leader", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "size", "k", "shared", "group")])
-    anyone = placed.select(
-        "leader", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "k", "shared", "group")])
+                      (F.coalesce("group", "set_id") != F.coalesce("leader_group", "leader")).alias("outside")))
+
+    def side(name: str) -> DataFrame:
+        return placed.select("leader", *[F.col(c).alias(f"{c}_{name}") for c in placed.columns[1:]])
+
     needed = _needed(F.col("size_a"), F.col("size_b"))
     # Shared with each other: at most what one shares with the leader, and all of
     # the other's shared shingles that the leader does not have.
-    possible = ((F.col("group_a") != F.col("group_b"))
+    possible = ((F.col("group_a") != F.col("group_b")) & (F.col("size_a") <= F.col("size_b"))
                 & (F.least("k_a", "k_b") >= needed)
                 & (F.col("shared_a") + F.col("k_b") - F.col("shared_b") >= needed)
                 & (F.col("shared_b") + F.col("k_a") - F.col("shared_a") >= needed))
-    pairs = (outside.join(anyone, (outside.leader == anyone.leader) & possible)
-             .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
-             .distinct())
-    of_set = lists.select("set_id", "size").join(group, "set_id", "left").select(
+    # Sets of the leader's own group, which may be very many, are never paired with each other.
+    smaller, larger = side("a").where("opens_a"), side("b")
+    pairs = (smaller.where("outside_a").join(larger, "leader").where(possible)
+             .unionByName(smaller.where("not outside_a").join(larger.where("outside_b"), "leader").where(possible)))
+    return pairs.select(F.least("set_id_a", "set_id_b").alias("a"),
+                        F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+
+
+def _across(led: DataFrame, star: DataFrame, groups: DataFrame, lists: DataFrame) -> DataFrame:
+    """Links between sets of different groups that have a leader in common."""
+    of_set = lists.select("set_id", "size").join(groups.toDF("set_id", "group"), "set_id", "left").select(
         "set_id", "size", F.coalesce("group", "set_id").alias("group"))
-    return (_compared(pairs, lists).join(of_set.toDF("a", "size_a", "group_a"), "a")
+    return (_compared(_pairs_across(led, star, groups), lists).join(of_set.toDF("a", "size_a", "group_a"), "a")
             .join(of_set.toDF("b", "size_b", "group_b"), "b")
             .where(F.col("shared") >= _needed(F.col("size_a"), F.col("size_b"))))
 

@@ -89,3 +89,22 @@ def test_repeated_rows_and_ids_count_once(spark, make_documents):
     got = jaccard_join.similar_groups(spark, documents.selectExpr("*", "1 as set_id", "2 as size")).collect()
     assert len(got) == 6 and expected[2][1] == 2
     assert {r.doc_id: r.component_id for r in got} == {d: group for d, (_, group) in expected.items()}
+
+
+def test_a_common_template_does_not_pair_its_texts(spark, make_documents, monkeypatch):
+    compared = []
+    whole = jaccard_join._compared
+
+    def counted(pairs, lists):
+        compared.append(pairs.count())
+        return whole(pairs, lists)
+
+    monkeypatch.setattr(jaccard_join, "_compared", counted)
+    # 100 entries, each in three versions, all in a template that makes up 78 % of the text.
+    template, rows = " ".join("t%d" % i for i in range(160)), []
+    for entry in range(100):
+        words = ["e%d_%d" % (entry, i) for i in range(40)]
+        rows += [(3 * entry + v, " ".join([template, *words, "v%d" % v])) for v in range(3)]
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(spark, make_documents(rows)).collect()}
+    assert got == {doc_id: doc_id // 3 * 3 for doc_id, _ in rows}
+    assert sum(compared) < 5 * len(rows)
