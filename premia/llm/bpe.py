@@ -31,7 +31,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Words remembered by a task, and ids it gathers before it passes a batch on.
 REMEMBERED_WORDS = 500_000
 BATCH_IDS = 1_000_000
-NO_PAIR = float("inf")
+NO_PAIR = 1 << 200
 
 
 def byte_symbols() -> list[str]:
@@ -55,60 +55,63 @@ class BytePairEncoder:
         symbols = byte_symbols()
         self.inner = [vocabulary[s] for s in symbols]
         self.last = [vocabulary[s + self.suffix] for s in symbols]
-        # Rank first, then the id that the pair becomes, in one comparable number.
+        # A pair of ids in one number, to its rank; and the id that each rank's pair becomes.
         self.ids = len(self.tokens)
-        self.merges = {(vocabulary[a], vocabulary[b]): rank * self.ids + vocabulary[a + b]
-                       for rank, (a, b) in enumerate(model["merges"])}
+        self.ranks = {vocabulary[a] * self.ids + vocabulary[b]: rank
+                      for rank, (a, b) in enumerate(model["merges"])}
+        self.merged = [vocabulary[a + b] for a, b in model["merges"]]
         split = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, ids: list[int]) -> list[int]:
         """Merge adjacent ids until no pair of them is in the merge list."""
-        n, merge_of = len(ids), self.merges.get
+        n, size, rank_of = len(ids), self.ids, self.ranks.get
         if n < 2:
             return ids
         ids, after, before = list(ids), list(range(1, n + 1)), list(range(-1, n - 1))
         leaves = 1 << (n - 2).bit_length()
-        # A leaf is the pair's merge * n + its left symbol's place: least is leftmost lowest.
+        # A leaf is the pair's rank * n + its left symbol's place: least is leftmost lowest.
         tree = [NO_PAIR] * (2 * leaves)
-        for i, pair in enumerate(zip(ids, ids[1:])):
-            tree[leaves + i] = merge_of(pair, NO_PAIR) * n + i
+        for i in range(n - 1):
+            if (rank := rank_of(ids[i] * size + ids[i + 1])) is not None:
+                tree[leaves + i] = rank * n + i
         for node in range(leaves - 1, 0, -1):
             one, other = tree[2 * node], tree[2 * node + 1]
             tree[node] = one if one < other else other
         while (least := tree[1]) != NO_PAIR:
-            merge, left = divmod(least, n)
+            left = least % n
             right = after[left]
             beyond, ahead = after[right], before[left]
-            ids[left] = merge % self.ids
+            ids[left] = merged = self.merged[least // n]
             ids[right] = None
             after[left] = beyond
-            changed = [(left, NO_PAIR)]
+            first = last = leaves + left
+            tree[first] = NO_PAIR
             if beyond < n:
+                last = leaves + right
+                tree[last] = NO_PAIR
                 before[beyond] = left
-                changed = [(right, NO_PAIR),
-                           (left, merge_of((ids[left], ids[beyond]), NO_PAIR) * n + left)]
+                if (rank := rank_of(merged * size + ids[beyond])) is not None:
+                    tree[first] = rank * n + left
             if ahead >= 0:
-                changed.append((ahead, merge_of((ids[ahead], ids[left]), NO_PAIR) * n + ahead))
-            for place, leaf in changed:
-                node = leaves + place
-                tree[node] = leaf
-                while node > 1:
-                    beside = tree[node ^ 1]
-                    if beside < leaf:
-                        leaf = beside
-                    node >>= 1
-                    if tree[node] == leaf:
-                        break
-                    tree[node] = leaf
+                first = leaves + ahead
+                rank = rank_of(ids[ahead] * size + merged)
+                tree[first] = NO_PAIR if rank is None else rank * n + ahead
+            # The changed leaves lie within two tokens, so their ways up soon meet.
+            while first > 1:
+                first >>= 1
+                last >>= 1
+                for node in range(first, last + 1):
+                    one, other = tree[2 * node], tree[2 * node + 1]
+                    tree[node] = one if one < other else other
         return [i for i in ids if i is not None]
 
     def word(self, word: str) -> list[int]:
         data = word.encode()
         ids = self.merge([self.inner[b] for b in data[:-1]] + [self.last[data[-1]]])
-        self.known[word] = ids
+        self.known[word] = tuple(ids)  # Tuples of numbers cost the garbage collector nothing.
         return ids
 
     def encode(self, text: str) -> list[int]:
@@ -122,8 +125,13 @@ class BytePairEncoder:
                 continue
             # Lower case goes by single characters: a capital sigma has one form.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(plain):
-                ids += known.get(word) or self.word(word)
+            # No word has a space in it, and most words stand between two.
+            for piece in plain.split(" "):
+                if found := known.get(piece):
+                    ids += found
+                else:
+                    for word in self.words.findall(piece):
+                        ids += known.get(word) or self.word(word)
         return ids
 
     def decode(self, ids: list[int]) -> str:
