@@ -7,8 +7,8 @@ merge lowest rank first, leftmost first.  A tree over the ranks of a word's
 adjacent pairs has the next merge at its root; a merge changes three leaves, so a
 word of n symbols takes O(n log n) however long it is.
 
-A null text is encoded as an empty one and gives no ids.  Which characters are
-letters or digits is up to the installed regex package's Unicode version.
+A null text is encoded as an empty one and gives no ids.  Characters newer than
+Python's Unicode tables are lower-cased and split as the tokenizers library does it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from premia.llm.texts import utf8_values
 from premia.sources.tables import table_path
@@ -62,6 +63,8 @@ class BytePairEncoder:
         self.merged = [vocabulary[a + b] for a, b in model["merges"]]
         split = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split)
+        self.newest_words = pre_tokenizers.Split(Regex(split), "removed", invert=True)
+        self.newest_forms = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -114,6 +117,14 @@ class BytePairEncoder:
         self.known[word] = tuple(ids)  # Tuples of numbers cost the garbage collector nothing.
         return ids
 
+    def split(self, piece: str) -> list[str]:
+        """The words of a normalised text."""
+        # Python calls characters that it does not know unprintable.
+        if piece.isascii() or piece.isprintable():
+            return self.words.findall(piece)
+        known_to_library = self.newest_forms.normalize_str(piece)
+        return [word for word, _ in self.newest_words.pre_tokenize_str(known_to_library)]
+
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
         if len(self.known) > REMEMBERED_WORDS:
@@ -130,7 +141,7 @@ class BytePairEncoder:
                 if found := known.get(piece):
                     ids += found
                 else:
-                    for word in self.words.findall(piece):
+                    for word in self.split(piece):
                         ids += known.get(word) or self.word(word)
         return ids
 

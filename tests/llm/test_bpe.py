@@ -13,7 +13,9 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
 # Texts made up for the test.
 TEXTS = ["", " ", "Hello, World's  BEST thing\x0b\x85\x1c\x1d\x1f!", "<|endoftext|>a<|startoftext|>",
          "<|ENDOFTEXT|> é É ΑΣ ΌΣΟΣ İstanbul ǅ 12½ ٣ 你好 👩‍👩‍👧 ﻿​", "a" * 5000,
-         "don't DON'T 'll''s \r\n\t|||$$$ x_y", "\x00\x7f 　'"]
+         "don't DON'T 'll''s \r\n\t|||$$$ x_y", "\x00\x7f 　'",
+         # Letters of recent Unicode versions.
+         ":\u209d a\U00010d50\U00010d71!\n\U000323b0."]
 
 
 @pytest.fixture(scope="module")
