@@ -25,6 +25,18 @@ REJECTED_COLUMNS = ["filing_id", "line_no", "entity_id", "statement", "report_da
                     "Account", "reason"]
 
 
+def usable_lines(raw: DataFrame) -> DataFrame:
+    """Lines with a usable date and a label, repeated rows included."""
+    parsed = raw.select(
+        "filing_id", "line_no", "entity_id", "sector", "statement",
+        parse_report_date(F.col("report_date")).alias("report_date"),
+        trim_label(F.col("Account")).alias("account"),
+        *MONTH_COLUMNS, "submitted_at",
+    )
+    kept = parsed.where(F.col("report_date").isNotNull() & ~is_filler(F.col("account")))
+    return kept.select(*LINE_COLUMNS)
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Landed lines: usable date, non-filler label, one row per (filing_id, line_no).
 
@@ -36,14 +48,7 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     pruned from below a distinct, every later branch over the landed lines
     shares this one exchange.
     """
-    parsed = raw.select(
-        "filing_id", "line_no", "entity_id", "sector", "statement",
-        parse_report_date(F.col("report_date")).alias("report_date"),
-        trim_label(F.col("Account")).alias("account"),
-        *MONTH_COLUMNS, "submitted_at",
-    )
-    kept = parsed.where(F.col("report_date").isNotNull() & ~is_filler(F.col("account")))
-    return kept.select(*LINE_COLUMNS).distinct()
+    return usable_lines(raw).distinct()
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from premia.operators.ingest import LINE_COLUMNS, clean_lines
 from premia.sources.tables import STATEMENT_LINES_SCHEMA
 
 REPORT_KEY = ["entity_id", "statement", "report_date"]
+FILING_COLUMNS = ["filing_id", "entity_id", "sector", "statement", "report_date", "submitted_at"]
 
 
 def winning_filings(lines: DataFrame) -> DataFrame:
@@ -45,6 +46,14 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return lines.join(winning_filings(lines), "filing_id", "left_semi").select(*LINE_COLUMNS)
 
 
+def current_filings(lines: DataFrame) -> DataFrame:
+    """What the lines of each winning filing share, once per filing.
+
+    Lines become filings before the winners are looked up, so no line is shuffled."""
+    filings = lines.select(*FILING_COLUMNS).distinct()
+    return filings.join(winning_filings(filings), "filing_id", "left_semi").select(*FILING_COLUMNS)
+
+
 def landed_schema(spark: SparkSession) -> T.StructType:
     return clean_lines(spark.createDataFrame([], STATEMENT_LINES_SCHEMA)).select(*LINE_COLUMNS).schema
 

@@ -16,13 +16,11 @@ from premia.functions.dates import period, utc_date
 from premia.functions.labels import is_filler, plain_form, trim_label
 from premia.operators import series as ops
 from premia.operators.ranking import SALT_BUCKETS
-from premia.operators.upsert import REPORT_KEY
+from premia.operators.upsert import FILING_COLUMNS, REPORT_KEY
 from premia.plans import inputs
 from premia.plans.reports import monthly_long_values
 from premia.sources.tables import read_insurer_status, read_statement_lines
 
-FILING_COLUMNS = ["filing_id", "entity_id", "sector", "statement", "report_date", "submitted_at"]
-
 
 def filings_of(lines: DataFrame) -> DataFrame:
     """One row per filing (all its lines share these columns)."""
@@ -121,7 +119,7 @@ def unregistered_filers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sector_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registered insurers whose current filings use a sector other than the registered one."""
-    filings = filings_of(inputs.current(spark, source_dir))
+    filings = filings_of(inputs.filings(spark, source_dir))
     registry = inputs.insurers(spark, source_dir).select(
         "entity_id", F.col("sector").alias("registered_sector"))
     return (filings.join(registry, "entity_id")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.functions.accounts import AccountChart
-from premia.operators.ingest import clean_lines
-from premia.operators.upsert import current_lines
+from premia.operators.ingest import clean_lines, usable_lines
+from premia.operators.upsert import current_filings, current_lines
 from premia.sources.tables import read_account_chart, read_insurers, read_statement_lines
 
 
@@ -40,19 +40,31 @@ def raw_lines_in_years(spark: SparkSession, source_dir: str, start_year: int,
         & (F.col("report_date") < F.lit(f"{end_year + 1:04d}-01-01")))
 
 
-def current(spark: SparkSession, source_dir: str, start_year: int | None = None,
-            end_year: int | None = None, received_before: str | None = None) -> DataFrame:
-    """Cleaned lines of each report's latest submission, for reports dated in
-    the year range when one is given (all reports otherwise).
-
-    ``received_before``, a UTC time, gives them as they stood then."""
+def _usable(spark: SparkSession, source_dir: str, start_year: int | None, end_year: int | None,
+            received_before: str | None) -> DataFrame:
     if start_year is None or end_year is None:
         raw = read_statement_lines(spark, source_dir)
     else:
         raw = raw_lines_in_years(spark, source_dir, start_year, end_year)
     if received_before is not None:
         raw = raw.where(F.col("submitted_at") < F.lit(f"{received_before}Z").cast("timestamp"))
-    return current_lines(clean_lines(raw))
+    return usable_lines(raw)
+
+
+def current(spark: SparkSession, source_dir: str, start_year: int | None = None,
+            end_year: int | None = None, received_before: str | None = None) -> DataFrame:
+    """Cleaned lines of each report's latest submission, for reports dated in
+    the year range when one is given (all reports otherwise).
+
+    ``received_before``, a UTC time, gives them as they stood then."""
+    usable = _usable(spark, source_dir, start_year, end_year, received_before)
+    return current_lines(usable.distinct())
+
+
+def filings(spark: SparkSession, source_dir: str, start_year: int | None = None,
+            end_year: int | None = None, received_before: str | None = None) -> DataFrame:
+    """The filings that ``current`` has lines of, one row each."""
+    return current_filings(_usable(spark, source_dir, start_year, end_year, received_before))
 
 
 def chart(spark: SparkSession, source_dir: str) -> AccountChart:

@@ -4,13 +4,13 @@ import io
 from contextlib import redirect_stdout
 
 from compare import data_dir
-from premia.plans import panels, reports
+from premia.plans import filings, panels, reports
 
 
-def plan_text(df):
+def plan_text(df, mode="formatted"):
     buf = io.StringIO()
     with redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -37,3 +37,25 @@ def test_series_scan_prunes_columns(spark):
     for line in text.splitlines():
         if line.startswith("ReadSchema:") and "filing_id" in line:
             assert "Januari" not in line
+
+
+def shuffles_lines(df):
+    """Whether statement lines go from a scan into a shuffle without being aggregated first."""
+    below_exchange = False
+    for node in plan_text(df, "simple").splitlines():
+        if "Exchange" in node:
+            below_exchange = True
+        elif "Aggregate" in node:
+            below_exchange = False
+        elif "FileScan" in node and "Account#" in node and below_exchange:
+            return True
+    return False
+
+
+def test_filing_views_shuffle_filings_not_lines(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        source = data_dir("sf0.001")
+        assert not shuffles_lines(filings.sector_mismatch(spark, source))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
