@@ -95,7 +95,7 @@ def resubmission_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def filing_coverage(spark: SparkSession, source_dir: str, start_year: int = 2018,
                     end_year: int = 2023) -> DataFrame:
     """Per insurer, sector, statement and year: reports, months covered, year-end report present."""
-    current = inputs.current(spark, source_dir, start_year, end_year).where(
+    current = inputs.filings(spark, source_dir, start_year, end_year).where(
         ops.in_years(F.col("report_date"), start_year, end_year))
     reports = current.select("entity_id", "sector", "statement", "report_date").distinct()
     return (reports.groupBy("entity_id", "sector", "statement",
