@@ -196,7 +196,7 @@ def insurer_directory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silent_insurers(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
     """Active insurers with no current report dated in ``year``."""
-    per_insurer = (inputs.current(spark, source_dir).groupBy("entity_id")
+    per_insurer = (inputs.filings(spark, source_dir).groupBy("entity_id")
                    .agg(F.max("report_date").alias("last_report"),
                         F.max(ops.in_years(F.col("report_date"), year, year)).alias("in_year")))
     active = inputs.insurers(spark, source_dir).where(F.col("status") == "active")

@@ -58,5 +58,6 @@ def test_filing_views_shuffle_filings_not_lines(spark):
         source = data_dir("sf0.001")
         assert not shuffles_lines(filings.sector_mismatch(spark, source))
         assert not shuffles_lines(filings.filing_coverage(spark, source))
+        assert not shuffles_lines(filings.silent_insurers(spark, source))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
