@@ -181,7 +181,7 @@ def repeated_loads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def insurer_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     """The registry with each insurer's current reporting history."""
-    reports = (inputs.current(spark, source_dir)
+    reports = (inputs.filings(spark, source_dir)
                .select("entity_id", "statement", "report_date").distinct()
                .groupBy("entity_id")
                .agg(F.count(F.lit(1)).alias("reports"), F.min("report_date").alias("first_report"),
