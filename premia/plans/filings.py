@@ -291,7 +291,7 @@ def reporting_calendar(spark: SparkSession, source_dir: str, start_year: int = 2
     changes = (read_insurer_status(spark, source_dir).where(F.col("effective_on").isNotNull())
                .groupBy("entity_id", F.greatest(F.trunc("effective_on", "month"), first).alias("month"))
                .agg(F.max(change).alias("change")))
-    filed = (inputs.current(spark, source_dir, start_year, end_year)
+    filed = (inputs.filings(spark, source_dir, start_year, end_year)
              .groupBy("entity_id", F.trunc("report_date", "month").alias("month"))
              .agg(F.max(F.col("statement") == BALANCE).alias("balance"),
                   F.max(F.col("statement") == INCOME).alias("income")))

@@ -60,5 +60,6 @@ def test_filing_views_shuffle_filings_not_lines(spark):
         assert not shuffles_lines(filings.filing_coverage(spark, source))
         assert not shuffles_lines(filings.silent_insurers(spark, source))
         assert not shuffles_lines(filings.insurer_directory(spark, source))
+        assert not shuffles_lines(filings.reporting_calendar(spark, source))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
