@@ -75,13 +75,13 @@ def missing_year_end_reports(spark: SparkSession, source_dir: str, start_year: i
                              end_year: int = END_YEAR) -> DataFrame:
     """Series, statement and year without a December report (twelve NULL months in the panels).
 
-    One pass over the current lines: reports are counted per series,
+    One pass over the current filings: reports are counted per series,
     statement and year, each series' at most 2 x years entries are gathered
     into one row, and the full statement-by-year spine is exploded from it."""
-    lines = inputs.current(spark, source_dir, start_year, end_year).where(
+    filings = inputs.filings(spark, source_dir, start_year, end_year).where(
         ops.in_years(F.col("report_date"), start_year, end_year)
         & F.col("sector").isin(list(PANEL_SECTORS)))
-    per_year = (lines.groupBy(*SERIES_KEYS, "statement", F.year("report_date").alias("year"))
+    per_year = (filings.groupBy(*SERIES_KEYS, "statement", F.year("report_date").alias("year"))
                 .agg(F.count_distinct("report_date").alias("reports"),
                      F.max(F.month("report_date") == 12).alias("has_december")))
     per_series = per_year.groupBy(*SERIES_KEYS).agg(
