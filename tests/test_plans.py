@@ -4,7 +4,7 @@ import io
 from contextlib import redirect_stdout
 
 from compare import data_dir
-from premia.plans import filings, panels, reports
+from premia.plans import filings, panels, reports, supervision
 
 
 def plan_text(df, mode="formatted"):
@@ -61,5 +61,6 @@ def test_filing_views_shuffle_filings_not_lines(spark):
         assert not shuffles_lines(filings.silent_insurers(spark, source))
         assert not shuffles_lines(filings.insurer_directory(spark, source))
         assert not shuffles_lines(filings.reporting_calendar(spark, source))
+        assert not shuffles_lines(supervision.reporting_streaks(spark, source))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
