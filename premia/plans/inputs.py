@@ -58,7 +58,8 @@ def current(spark: SparkSession, source_dir: str, start_year: int | None = None,
 
     ``received_before``, a UTC time, gives them as they stood then."""
     usable = _usable(spark, source_dir, start_year, end_year, received_before)
-    return current_lines(usable.distinct())
+    # Copies are dropped after the join, whose shuffle by filing already brings them together.
+    return current_lines(usable).distinct()
 
 
 def filings(spark: SparkSession, source_dir: str, start_year: int | None = None,

@@ -64,3 +64,12 @@ def test_filing_views_shuffle_filings_not_lines(spark):
         assert not shuffles_lines(supervision.reporting_streaks(spark, source))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_current_lines_are_shuffled_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(reports.monthly_long_values(spark, data_dir("sf0.001")), "simple")
+        assert not any("Exchange" in node and "Januari" in node for node in text.splitlines())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
