@@ -18,7 +18,6 @@ from premia.operators import series as ops
 from premia.operators.ranking import SALT_BUCKETS
 from premia.operators.upsert import FILING_COLUMNS, REPORT_KEY
 from premia.plans import inputs
-from premia.plans.reports import monthly_long_values
 from premia.sources.tables import read_insurer_status, read_statement_lines
 
 
@@ -219,15 +218,26 @@ def label_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Month amounts that different current reports of the same year give differently."""
+    """Month amounts that different current reports of the same year give differently.
+
+    A line becomes months only after the last shuffle, and only those months for which the
+    year's reports give more than one amount."""
     chart = inputs.chart(spark, source_dir)
-    long = monthly_long_values(spark, source_dir).where(F.col("value").isNotNull())
-    matched = ops.match_accounts(long, chart).select(
-        "entity_id", "statement", F.col("canonical").alias("account"), "Periode",
-        "report_date", "value")
-    per_report = (matched.groupBy("entity_id", "statement", "account", "Periode", "report_date")
+    lines = inputs.current_parts(spark, source_dir, lambda usable: ops.match_accounts(usable, chart).select(
+        "filing_id", "entity_id", "statement", F.col("canonical").alias("account"),
+        F.year("report_date").alias("year"), "report_date", *MONTH_COLUMNS))
+    account_year = ["entity_id", "statement", "account", "year"]
+    reports = Window.partitionBy(*account_year)
+    differing = F.array(*[
+        F.when(F.min(m).over(reports) != F.max(m).over(reports),
+               F.struct(F.lit(i + 1).alias("month"), F.col(m).alias("value")))
+        for i, m in enumerate(MONTH_COLUMNS)])
+    long = (lines.withColumn("differing", differing)
+            .select(*account_year, "report_date",
+                    F.inline(F.filter("differing", lambda cell: cell["value"].isNotNull()))))
+    group = [*account_year, "month"]
+    per_report = (long.groupBy(*group, "report_date")
                   .agg(F.min("value").alias("value"), F.max("value").alias("_max")))
-    group = ["entity_id", "statement", "account", "Periode"]
     return (per_report.groupBy(*group)
             .agg(F.count(F.lit(1)).alias("reports"),
                  F.countDistinct("value").alias("distinct_values"),
@@ -235,7 +245,9 @@ def restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.min_by("value", "report_date").alias("first_value"),
                  F.max_by("value", "report_date").alias("last_value"))
             .where(~F.col("_ambiguous") & (F.col("distinct_values") >= 2))
-            .select(*group, "reports", "distinct_values", "first_value", "last_value"))
+            .select("entity_id", "statement", "account",
+                    period(F.col("year"), F.col("month")).alias("Periode"),
+                    "reports", "distinct_values", "first_value", "last_value"))
 
 
 #: Income statement results: rule, result account, and the accounts added (1) or taken off (-1).

@@ -73,3 +73,12 @@ def test_current_lines_are_shuffled_once(spark):
         assert not any("Exchange" in node and "Januari" in node for node in text.splitlines())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_restated_months_become_rows_after_the_last_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(filings.restated_months(spark, data_dir("sf0.001")), "simple")
+        assert text.index("Generate") < text.index("Exchange")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
