@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from premia.session import checkpoint_root
+from premia.session import new_work_dir
 
 SALT_BUCKETS = 64
 
@@ -43,23 +43,24 @@ def number_rows(spark: SparkSession, df: DataFrame, group: list[str], order: lis
     """Adds ``out``: position from 1 of each row within its group in ``order``.
 
     ``order`` must make the order total.  The sorted, id-tagged rows are
-    checkpointed to the shared folder so that the ids used for the offsets and
+    written to the shared work folder so that the ids used for the offsets and
     for the rows are the same ones."""
-    checkpoint_root(spark)
+    work = new_work_dir(spark, "numbered")
     keys = [*group, *order]
     tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_id", F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged.write.parquet(work)
+    tagged = spark.read.schema(tagged.schema).parquet(work)
     per_part = (tagged.groupBy("_part", *group)
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     # One row per (partition, group): as the rows are range-sorted by group
-    # first, there are fewer than partitions + groups of them.  Adaptive
-    # execution broadcasts this side when its measured size allows.
-    numbered = tagged.join(offsets.select("_part", *group, "_offset", "_first_id"),
+    # first, there are fewer than partitions + groups of them.  So they are
+    # broadcast, and the numbered rows stay where they are.
+    numbered = tagged.join(F.broadcast(offsets.select("_part", *group, "_offset", "_first_id")),
                            ["_part", *group])
     return numbered.withColumn(out, (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1)
                                .cast("long")).drop("_part", "_id", "_offset", "_first_id")

@@ -47,3 +47,14 @@ def test_number_rows_matches_brute_force(spark):
         for pos, r in enumerate(ordered, start=1):
             want[r[1]] = pos
     assert got == want
+
+
+def test_numbered_rows_are_not_shuffled_again(spark, capsys):
+    df = spark.createDataFrame(made_rows(100), "grp string, id long, score double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        number_rows(spark, df, ["grp"], ["score", "id"]).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
