@@ -28,8 +28,11 @@ def unit_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     all reports."""
     own = ["entity_id", "sector", "statement", "account"]
     amount = F.abs(F.element_at(F.array(*MONTH_COLUMNS), F.month("report_date")))
-    lines = (inputs.current(spark, source_dir).select(*own, "filing_id", "report_date", amount.alias("amount"))
-             .where("amount > 0"))
+    # The digest tells different lines of a filing from repeated rows without moving all months.
+    amounts = inputs.current_parts(spark, source_dir, lambda usable: usable.select(
+        *own, "filing_id", "report_date", amount.alias("amount"),
+        F.xxhash64("line_no", "submitted_at", F.array(*MONTH_COLUMNS)).alias("line")).where("amount > 0"))
+    lines = amounts.distinct().drop("line")
     usual = F.median("amount").over(Window.partitionBy(*own))
     step = F.round(F.log(F.col("amount") / usual) / math.log(1000)).cast("int")
     filing = ["filing_id", "entity_id", "sector", "statement", "report_date"]

@@ -82,3 +82,9 @@ def test_restated_months_become_rows_after_the_last_shuffle(spark):
         assert text.index("Generate") < text.index("Exchange")
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_unit_breaks_shuffle_one_amount_of_a_line(spark):
+    text = plan_text(supervision.unit_breaks(spark, data_dir("sf0.001")))
+    shuffles = [node for node in text.split("\n\n") if "Exchange" in node.splitlines()[0]]
+    assert shuffles and not any("Januari" in node for node in shuffles)
