@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.functions.accounts import (
-    BALANCE, INCOME, LIFE, NON_LIFE, PANEL_SECTORS, AccountChart, snake_name)
+    BALANCE, INCOME, LIFE, MONTH_COLUMNS, NON_LIFE, PANEL_SECTORS, AccountChart, snake_name)
 from premia.functions.indicators import (
     INDICATORS, ROLLED_INPUTS, delta_column, growth_column, indicator_columns, roll_column)
 from premia.operators.series import (
@@ -65,17 +65,21 @@ def panel_from_long(long: DataFrame, keys: list[str], chart: AccountChart) -> Da
     return trend_panel(wide, keys, chart, accounts)
 
 
-def insurer_panel(current: DataFrame, chart: AccountChart, start_year: int = START_YEAR,
-                  end_year: int = END_YEAR, sectors: tuple[str, ...] = PANEL_SECTORS,
-                  borrowed: dict[str, str] | None = None) -> DataFrame:
-    """The panel of every insurer series in ``current``, with trends and indicators.
+def panel_from_years(years: DataFrame, keys: list[str], chart: AccountChart) -> DataFrame:
+    """The panel from one row per series, account and year with its 12 ``months``.
 
     Years are dealt out by series and become months only there, so the shuffle moves one
     row for each account and year."""
-    years = series_years(current, chart, start_year, end_year, sectors, borrowed).repartition(*SERIES_KEYS)
     accounts = chart.canonical(BALANCE) + chart.canonical(INCOME)
-    wide = wide_accounts(explode_months(years, [*SERIES_KEYS, "account"]), SERIES_KEYS, accounts)
-    return trend_panel(wide, SERIES_KEYS, chart, accounts)
+    months = explode_months(years.repartition(*keys), [*keys, "account"])
+    return trend_panel(wide_accounts(months, keys, accounts), keys, chart, accounts)
+
+
+def insurer_panel(current: DataFrame, chart: AccountChart, start_year: int = START_YEAR,
+                  end_year: int = END_YEAR, sectors: tuple[str, ...] = PANEL_SECTORS,
+                  borrowed: dict[str, str] | None = None) -> DataFrame:
+    """The panel of every insurer series in ``current``, with trends and indicators."""
+    return panel_from_years(series_years(current, chart, start_year, end_year, sectors, borrowed), SERIES_KEYS, chart)
 
 
 def statement_series_of(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
@@ -161,29 +165,33 @@ def sector_panel(spark: SparkSession, source_dir: str, start_year: int = START_Y
 LEVEL_KEYS = ["level", "sector", "group_id", "entity_id"]
 
 
-def level_totals(long: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Monthly sums of every account for the market, each sector, each insurer group and
-    each insurer, told apart by ``level``.
+def level_totals(years: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Monthly sums (``months``) of every account and year for the market, each sector, each
+    insurer group and each insurer, told apart by ``level``.
 
     A group can file in several sectors.  An insurer of no group is a group of its own, with
     its entity_id in place of a group_id.  All levels are summed in one pass, and partly
     before the shuffle."""
     groups = insurers.select("entity_id", "group_id")
-    months = (long.join(groups, "entity_id", "left")
-              .withColumn("alone", F.when(F.col("group_id").isNull(), F.col("entity_id"))))
-    cell = ["account", "Periode"]
+    amounts = years.select("sector", "entity_id", "account", "year",
+                           *[F.col("months")[i].alias(m) for i, m in enumerate(MONTH_COLUMNS)])
+    filed = (amounts.join(groups, "entity_id", "left")
+             .withColumn("alone", F.when(F.col("group_id").isNull(), F.col("entity_id"))))
+    cell = ["account", "year"]
     sets = {"market": cell, "sector": ["sector", *cell], "group": ["group_id", "alone", *cell],
             "insurer": ["sector", "group_id", "alone", "entity_id", *cell]}
     columns = ["sector", "group_id", "alone", "entity_id"]
-    summed = months.groupingSets(list(sets.values()), *columns, *cell).agg(
-        F.sum("value").alias("value"), *[F.grouping(c).alias(f"all_{c}") for c in ("sector", "alone", "entity_id")])
+    summed = filed.groupingSets(list(sets.values()), *columns, *cell).agg(
+        *[F.sum(m).alias(m) for m in MONTH_COLUMNS],
+        *[F.grouping(c).alias(f"all_{c}") for c in ("sector", "alone", "entity_id")])
     level = (F.when(F.col("all_entity_id") == 0, "insurer").when(F.col("all_alone") == 0, "group")
              .when(F.col("all_sector") == 0, "sector").otherwise("market"))
     return summed.select(level.alias("level"), "sector", "group_id", F.coalesce("entity_id", "alone").alias("entity_id"),
-                         *cell, "value")
+                         *cell, F.array(*MONTH_COLUMNS).alias("months"))
 
 
 def group_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account totals, trends and indicators by month for market, sectors, groups and insurers."""
-    totals = level_totals(statement_series_of(spark, source_dir), inputs.insurers(spark, source_dir))
-    return panel_from_long(totals, LEVEL_KEYS, inputs.chart(spark, source_dir))
+    chart = inputs.chart(spark, source_dir)
+    years = series_years(inputs.current(spark, source_dir, START_YEAR, END_YEAR), chart)
+    return panel_from_years(level_totals(years, inputs.insurers(spark, source_dir)), LEVEL_KEYS, chart)

@@ -88,3 +88,9 @@ def test_unit_breaks_shuffle_one_amount_of_a_line(spark):
     text = plan_text(supervision.unit_breaks(spark, data_dir("sf0.001")))
     shuffles = [node for node in text.split("\n\n") if "Exchange" in node.splitlines()[0]]
     assert shuffles and not any("Januari" in node for node in shuffles)
+
+
+def test_group_totals_shuffle_years_not_months(spark):
+    text = plan_text(panels.group_totals(spark, data_dir("sf0.001")))
+    shuffles = [node for node in text.split("\n\n") if "Exchange" in node.splitlines()[0]]
+    assert shuffles and not any("Periode" in node for node in shuffles)
