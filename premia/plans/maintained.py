@@ -23,7 +23,7 @@ from premia.functions.indicators import delta_column, growth_column, roll_column
 from premia.operators import buckets
 from premia.operators.ingest import LINE_COLUMNS
 from premia.operators.series import SERIES_KEYS
-from premia.operators.upsert import current_lines, landed_schema
+from premia.operators.upsert import landed_schema, winning_filings
 from premia.plans.panels import insurer_panel
 from premia.session import new_work_dir
 
@@ -40,10 +40,10 @@ def changed_lines(known: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Lines only go when newer ones take their report over, so without a new line
     nothing has changed."""
-    key = ["filing_id", "line_no"]
-    after = current_lines(known.unionByName(incoming)).distinct()
-    return after.join(known.select(*key, F.lit(False).alias("is_new")), key, "left").select(
-        *LINE_COLUMNS, F.coalesce("is_new", F.lit(True)).alias("is_new"))
+    both = known.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
+    # The join's shuffle by filing also brings together the copies of a line.
+    return (both.join(winning_filings(both), "filing_id", "left_semi")
+            .groupBy(*LINE_COLUMNS).agg(F.min("is_new").alias("is_new")))
 
 
 def differing_months(before: DataFrame, after: DataFrame, trends: list[str]) -> DataFrame:
@@ -56,7 +56,7 @@ def differing_months(before: DataFrame, after: DataFrame, trends: list[str]) ->
 
 def add_filings(spark: SparkSession, incoming: DataFrame, chart: AccountChart, table: str,
                 bucket_count: int = buckets.BUCKETS) -> list[int]:
-    """Add landed lines to the maintained ``table``; gives the buckets written anew.
+    """Add landed lines, which may repeat, to the maintained ``table``; gives the buckets written anew.
 
     The number of buckets must be the same in every call for one table."""
     bucket = buckets.bucket_of(F.col("entity_id"), bucket_count)

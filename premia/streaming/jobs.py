@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from premia.functions.accounts import AccountChart
 from premia.functions.dates import utc_date
 from premia.operators.batches import add_batch, read_batches
-from premia.operators.ingest import LINE_KEY, REJECTED_COLUMNS, clean_lines, rejected_lines
+from premia.operators.ingest import LINE_KEY, REJECTED_COLUMNS, clean_lines, rejected_lines, usable_lines
 from premia.operators.upsert import read_current_table, upsert_lines
 from premia.plans import inputs
 from premia.plans.maintained import add_filings, newest_trends, read_panel
@@ -133,7 +133,7 @@ def start_panel_stream(spark: SparkSession, source: str, chart: AccountChart, ta
 
     A batch that is applied again finds its lines there and changes nothing."""
     return _start(spark, source, checkpoint, max_files_per_trigger,
-                  lambda batch, name: add_filings(spark, clean_lines(batch), chart, table))
+                  lambda batch, name: add_filings(spark, usable_lines(batch), chart, table))
 
 
 def _run(query: StreamingQuery) -> None:
