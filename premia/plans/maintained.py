@@ -1,7 +1,8 @@
 """Panels and trends that follow the filings instead of being rebuilt.
 
-A maintained table has three parts, bucketed by insurer: each report's current lines, the
-monthly panel made from them, and the trend rows sent to subscribers.  New lines are
+A maintained table has three parts, bucketed by insurer: the current lines of year-end reports
+with one row for each current filing of another month, the monthly panel made from them, and
+the trend rows sent to subscribers.  New lines are
 compared with the current ones of their own insurers.  Only where a line is new and counts
 (it belongs to its report's latest submission) is the bucket's panel computed again; an
 older submission, a repeated row or a repeated batch changes nothing and writes nothing.
@@ -23,7 +24,7 @@ from premia.functions.indicators import delta_column, growth_column, roll_column
 from premia.operators import buckets
 from premia.operators.ingest import LINE_COLUMNS
 from premia.operators.series import SERIES_KEYS
-from premia.operators.upsert import landed_schema, winning_filings
+from premia.operators.upsert import FILING_COLUMNS, landed_schema, winning_filings
 from premia.plans.panels import insurer_panel
 from premia.session import new_work_dir
 
@@ -35,6 +36,16 @@ def trend_columns(chart: AccountChart) -> list[str]:
     return [c for a in chart.tracked() for c in (delta_column(a), roll_column(a), growth_column(a))]
 
 
+def panel_lines(lines: DataFrame) -> DataFrame:
+    """What a panel can show of ``lines``: year-end lines, and that other reports were filed.
+
+    The amounts of a panel are those of December reports.  Of the others it matters only
+    which series filed them, so their lines become one row for each filing."""
+    year_end = F.month("report_date") == 12
+    return lines.select(*[F.col(c) if c in FILING_COLUMNS else F.when(year_end, F.col(c)).alias(c)
+                          for c in LINE_COLUMNS]).distinct()
+
+
 def changed_lines(known: DataFrame, incoming: DataFrame) -> DataFrame:
     """Current lines of both together; ``is_new`` marks those that ``known`` lacks.
 
@@ -63,7 +74,7 @@ def add_filings(spark: SparkSession, incoming: DataFrame, chart: AccountChart, t
     touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
     known = buckets.read_part(spark, table, LINES, landed_schema(spark), touched)
     work = new_work_dir(spark, "maintained")
-    changed_lines(known, incoming.select(*LINE_COLUMNS)).withColumn("bucket", bucket).write.parquet(work)
+    changed_lines(known, panel_lines(incoming)).withColumn("bucket", bucket).write.parquet(work)
     after = spark.read.parquet(work)
     changed = [r[0] for r in after.where("is_new").select("bucket").distinct().collect()]
     if not changed:

@@ -64,6 +64,21 @@ def test_only_what_changes_is_written_and_sent(spark, scratch):
     assert maintained.read_panel(spark, table, chart).count() == 199 * 72
 
 
+def test_other_months_leave_one_row_a_filing(spark, scratch):
+    from datetime import datetime
+    from premia.operators.upsert import landed_schema
+    from premia.sources.tables import STATEMENT_LINES_SCHEMA
+    chart, table = inputs.chart(spark, data_dir("odd")), f"{scratch}/table"
+    june, december = ([(filing_id, line, 1, "life_insurance", "balance", date, label, *[5.0] * 12, datetime(2022, 2, 1))
+                       for line, label in enumerate(["Total Assets", "Total Investment", "Cash"])]
+                      for filing_id, date in ((1, "2020-06-30"), (2, "2020-12-31")))
+    lines = clean_lines(spark.createDataFrame(june + december, STATEMENT_LINES_SCHEMA))
+    maintained.add_filings(spark, lines, chart, table, 16)
+    kept = buckets.read_part(spark, table, maintained.LINES, landed_schema(spark)).collect()
+    assert sorted(r.filing_id for r in kept) == [1, 2, 2, 2]
+    assert maintained.add_filings(spark, lines, chart, table, 16) == []
+
+
 def test_an_update_that_stops_half_way_does_not_count(spark, scratch, monkeypatch):
     source, table = data_dir("odd"), f"{scratch}/table"
     chart, lines = inputs.chart(spark, source), clean_lines(read_statement_lines(spark, source))
