@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,9 +49,13 @@ def current_lines(lines: DataFrame) -> DataFrame:
 def current_filings(lines: DataFrame) -> DataFrame:
     """What the lines of each winning filing share, once per filing.
 
-    Lines become filings before the winners are looked up, so no line is shuffled."""
+    The lines are read once and become filings before any shuffle; the winners are found
+    among those.  A filing that wins one of its reports stays with all of them, as its lines do."""
     filings = lines.select(*FILING_COLUMNS).distinct()
-    return filings.join(winning_filings(filings), "filing_id", "left_semi").select(*FILING_COLUMNS)
+    latest = F.max(F.struct("submitted_at", "filing_id")).over(Window.partitionBy(*REPORT_KEY))
+    judged = filings.withColumn("wins", F.col("filing_id") == latest.getField("filing_id"))
+    return (judged.withColumn("wins", F.max("wins").over(Window.partitionBy("filing_id")))
+            .where("wins").select(*FILING_COLUMNS))
 
 
 def landed_schema(spark: SparkSession) -> T.StructType:

@@ -94,3 +94,8 @@ def test_group_totals_shuffle_years_not_months(spark):
     text = plan_text(panels.group_totals(spark, data_dir("sf0.001")))
     shuffles = [node for node in text.split("\n\n") if "Exchange" in node.splitlines()[0]]
     assert shuffles and not any("Periode" in node for node in shuffles)
+
+
+def test_filings_come_from_one_scan(spark):
+    text = plan_text(filings.reporting_calendar(spark, data_dir("sf0.001")), "simple")
+    assert sum("FileScan" in node and "Account#" in node for node in text.splitlines()) == 1
