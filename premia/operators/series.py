@@ -76,17 +76,19 @@ def year_end_accounts(year_end: DataFrame, chart: AccountChart,
     """One row per series, statement, year and canonical account that has
     December lines: ``lines`` counts them, ``months`` holds the 12 amounts of
     one of them, and ``conflict`` marks statement-years where some account has
-    more than one line."""
+    more than one line.
+
+    Lines are dealt out by statement-year, which serves both the grouping and the window."""
+    one_year = [*SERIES_KEYS, "statement", "year"]
     matched = match_accounts(year_end, chart, borrowed).select(
         *SERIES_KEYS, "statement", F.year("report_date").alias("year"),
         F.col("canonical").alias("account"), "report_date",
-        F.array(*MONTH_COLUMNS).alias("months"))
-    per_account = (matched.groupBy(*SERIES_KEYS, "statement", "year", "account")
+        F.array(*MONTH_COLUMNS).alias("months")).repartition(*one_year)
+    per_account = (matched.groupBy(*one_year, "account")
                    .agg(F.count(F.lit(1)).alias("lines"),
                         F.min_by("months", "report_date").alias("months"),
                         F.array_sort(F.collect_set("report_date")).alias("report_dates")))
-    statement_year = Window.partitionBy(*SERIES_KEYS, "statement", "year")
-    return per_account.withColumn("conflict", F.max("lines").over(statement_year) > 1)
+    return per_account.withColumn("conflict", F.max("lines").over(Window.partitionBy(*one_year)) > 1)
 
 
 def series_years(current: DataFrame, chart: AccountChart,

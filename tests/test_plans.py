@@ -99,3 +99,12 @@ def test_group_totals_shuffle_years_not_months(spark):
 def test_filings_come_from_one_scan(spark):
     text = plan_text(filings.reporting_calendar(spark, data_dir("sf0.001")), "simple")
     assert sum("FileScan" in node and "Account#" in node for node in text.splitlines()) == 1
+
+
+def test_year_end_accounts_are_grouped_and_judged_in_one_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(reports.december_conflicts(spark, data_dir("sf0.001")), "simple")
+        assert text.count("Exchange hashpartitioning(sector") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
