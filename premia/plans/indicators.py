@@ -183,8 +183,8 @@ def market_share(spark: SparkSession, source_dir: str, start_year: int = START_Y
 
     The totals, one row per sector and year, are partially summed before the
     shuffle and joined back."""
-    premium = (statement_series_of(spark, source_dir, start_year, end_year)
-               .where((F.col("account") == "Premium Income") & (F.month("Periode") == 12))
+    premium = (statement_series_of(spark, source_dir, start_year, end_year, accounts=["Premium Income"])
+               .where(F.month("Periode") == 12)
                .select(*SERIES_KEYS, F.year("Periode").cast("int").alias("year"),
                        F.col("value").alias("premium")))
     totals = premium.groupBy("sector", "year").agg(F.sum("premium").alias("total"))

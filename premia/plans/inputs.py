@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.functions.accounts import AccountChart
-from premia.operators.ingest import clean_lines, usable_lines
+from premia.operators.ingest import LINE_COLUMNS, clean_lines, usable_lines
+from premia.operators.series import with_amounts_of
 from premia.operators.upsert import current_filings, current_lines, winning_filings
 from premia.sources.tables import read_account_chart, read_insurers, read_statement_lines
 
@@ -54,12 +55,17 @@ def _usable(spark: SparkSession, source_dir: str, start_year: int | None, end_ye
 
 
 def current(spark: SparkSession, source_dir: str, start_year: int | None = None,
-            end_year: int | None = None, received_before: str | None = None) -> DataFrame:
+            end_year: int | None = None, received_before: str | None = None,
+            amounts_of: list[str] | None = None) -> DataFrame:
     """Cleaned lines of each report's latest submission, for reports dated in
     the year range when one is given (all reports otherwise).
 
-    ``received_before``, a UTC time, gives them as they stood then."""
+    ``received_before``, a UTC time, gives them as they stood then.  With ``amounts_of``
+    only lines of those canonical accounts have amounts."""
     usable = _usable(spark, source_dir, start_year, end_year, received_before)
+    if amounts_of is not None:
+        lines = with_amounts_of(usable, chart(spark, source_dir), amounts_of)
+        return lines.join(winning_filings(usable), "filing_id", "left_semi").select(*LINE_COLUMNS).distinct()
     # Copies are dropped after the join, whose shuffle by filing already brings them together.
     return current_lines(usable).distinct()
 

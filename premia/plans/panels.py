@@ -84,10 +84,16 @@ def insurer_panel(current: DataFrame, chart: AccountChart, start_year: int = STA
 
 def statement_series_of(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
                         end_year: int = END_YEAR,
-                        sectors: tuple[str, ...] = PANEL_SECTORS) -> DataFrame:
-    return statement_series(inputs.current(spark, source_dir, start_year, end_year),
-                            inputs.chart(spark, source_dir),
-                            start_year, end_year, sectors)
+                        sectors: tuple[str, ...] = PANEL_SECTORS,
+                        accounts: list[str] | None = None) -> DataFrame:
+    """Monthly series of every canonical account, or only of ``accounts``."""
+    current = inputs.current(spark, source_dir, start_year, end_year)
+    chart = inputs.chart(spark, source_dir)
+    if accounts is None:
+        return statement_series(current, chart, start_year, end_year, sectors)
+    amounts = inputs.current(spark, source_dir, start_year, end_year, amounts_of=accounts)
+    return (statement_series(current, chart, start_year, end_year, sectors, amounts=amounts)
+            .where(F.col("account").isin(list(accounts))))
 
 
 def combined_panel(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,

@@ -4,7 +4,7 @@ import io
 from contextlib import redirect_stdout
 
 from compare import data_dir
-from premia.plans import filings, panels, reports, supervision
+from premia.plans import filings, inputs, panels, reports, supervision
 
 
 def plan_text(df, mode="formatted"):
@@ -108,3 +108,14 @@ def test_year_end_accounts_are_grouped_and_judged_in_one_shuffle(spark):
         assert text.count("Exchange hashpartitioning(sector") == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_chosen_accounts_carry_amounts(spark):
+    source = data_dir("sf0.001")
+    lines = inputs.current(spark, source)
+    chosen = inputs.current(spark, source, amounts_of=["Total Assets"])
+    assert chosen.columns == lines.columns and chosen.count() == lines.count()
+    filed = [r.account for r in chosen.where("Desember is not null").select("account").distinct().collect()]
+    assert filed == ["Total Assets"]
+    assets = "account = 'Total Assets'"
+    assert chosen.where(assets).exceptAll(lines.where(assets)).isEmpty()
