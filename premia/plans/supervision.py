@@ -53,7 +53,7 @@ def portfolio_transfers(spark: SparkSession, source_dir: str, share: float = 0.1
     ``share`` is the least part of its reserves that a giver loses, ``slack`` how far the
     rise may be from the fall.  Amounts are joined by bands as wide as the slack allows, so
     a fall meets only rises near it and never all insurers of the month."""
-    reserves = statement_series_of(spark, source_dir).where(F.col("account") == RESERVE)
+    reserves = statement_series_of(spark, source_dir, accounts=[RESERVE])
     before = F.lag("value").over(Window.partitionBy(*SERIES_KEYS).orderBy("Periode"))
     changes = reserves.select(*SERIES_KEYS, "Periode", before.alias("before"), (F.col("value") - before).alias("change"))
     width = max(math.log1p(slack) - math.log1p(-slack), 1e-6)
