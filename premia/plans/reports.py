@@ -161,10 +161,9 @@ def account_subset_series(spark: SparkSession, source_dir: str,
                           accounts: list[str] | None = None) -> DataFrame:
     """Monthly insurer series of the chosen canonical accounts only (exact names)."""
     names = DEFAULT_SUBSET if accounts is None else list(accounts)
-    long = statement_series_of(spark, source_dir)
     if not names:
-        return long.where(F.lit(False))
-    return long.where(F.col("account").isin(names))
+        return statement_series_of(spark, source_dir).where(F.lit(False))
+    return statement_series_of(spark, source_dir, accounts=names)
 
 
 def balance_series_wide(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
