@@ -107,23 +107,40 @@ def series_years(current: DataFrame, chart: AccountChart,
                  start_year: int = START_YEAR, end_year: int = END_YEAR,
                  sectors: tuple[str, ...] = PANEL_SECTORS,
                  borrowed: dict[str, str] | None = None,
-                 amounts: DataFrame | None = None) -> DataFrame:
+                 series: DataFrame | None = None,
+                 accounts: list[str] | None = None) -> DataFrame:
     """One row per series, statement, canonical account and year with the
     year's 12 monthly amounts (``months``, NULL when there are none).
 
-    ``amounts`` are the lines to take them from, when not all of ``current`` are needed."""
-    accounts = F.array(*[
-        F.struct(F.lit(st).alias("statement"), F.lit(acc).alias("account"))
-        for st, acc, _ in chart.canonical_pairs()])
-    spine = (series_of(current, start_year, end_year, sectors)
-             .select(*SERIES_KEYS, F.inline(accounts))
+    ``series`` lists the (sector, entity_id) of the current filings of those years, when they
+    are known without going through the lines.  With ``accounts`` other accounts may be
+    left out.
+
+    A statement-year's accounts, at most the chart's, are gathered where they were judged, so
+    the join with all series and years moves no line again."""
+    one_year = [*SERIES_KEYS, "statement", "year"]
+    pairs = [(st, acc) for st, acc, _ in chart.canonical_pairs()]
+    # Names that the chart does not know leave nothing to choose from.
+    pairs = [p for p in pairs if accounts is None or p[1] in accounts] or pairs
+    statements = list(dict.fromkeys(st for st, _ in pairs))
+    by_statement = F.array(*[
+        F.struct(F.lit(st).alias("statement"),
+                 F.array(*[F.lit(acc) for s, acc in pairs if s == st]).alias("accounts"))
+        for st in statements])
+    if series is None:
+        series = series_of(current, start_year, end_year, sectors)
+    else:
+        series = series.where(F.col("sector").isin(list(sectors))).select(*SERIES_KEYS).distinct()
+    spine = (series.select(*SERIES_KEYS, F.inline(by_statement))
              .select("*", F.explode(F.sequence(F.lit(start_year), F.lit(end_year))).alias("year")))
-    filed = current if amounts is None else amounts
-    data = (year_end_accounts(year_end_reports(filed, start_year, end_year, sectors),
-                              chart, borrowed)
-            .select(*SERIES_KEYS, "statement", "year", "account",
-                    F.when(~F.col("conflict"), F.col("months")).alias("months")))
-    joined = spine.join(data, [*SERIES_KEYS, "statement", "year", "account"], "left")
+    year_end = year_end_reports(current, start_year, end_year, sectors)
+    filed = (year_end_accounts(year_end, chart, borrowed).where(~F.col("conflict"))
+             .groupBy(*one_year)
+             .agg(F.map_from_entries(F.collect_list(F.struct("account", "months"))).alias("filed")))
+    joined = (spine.join(filed, one_year, "left")
+              .select(*one_year, "filed", F.explode("accounts").alias("account"))
+              .select(*one_year, "account",
+                      F.try_element_at("filed", F.col("account")).alias("months")))
     absent = None
     for sector, names in ABSENT_ACCOUNTS.items():
         cond = (F.col("sector") == sector) & F.col("account").isin(list(names))
@@ -145,9 +162,10 @@ def statement_series(current: DataFrame, chart: AccountChart,
                      start_year: int = START_YEAR, end_year: int = END_YEAR,
                      sectors: tuple[str, ...] = PANEL_SECTORS,
                      borrowed: dict[str, str] | None = None,
-                     amounts: DataFrame | None = None) -> DataFrame:
+                     series: DataFrame | None = None,
+                     accounts: list[str] | None = None) -> DataFrame:
     """Long monthly series: (sector, entity_id, statement, account, Periode, value)."""
-    years = series_years(current, chart, start_year, end_year, sectors, borrowed, amounts)
+    years = series_years(current, chart, start_year, end_year, sectors, borrowed, series, accounts)
     return explode_months(years, [*SERIES_KEYS, "statement", "account"]).select(*LONG_COLUMNS)
 
 

@@ -41,6 +41,16 @@ def winning_filings(lines: DataFrame) -> DataFrame:
             .select("filing_id"))
 
 
+def latest_filings(lines: DataFrame) -> DataFrame:
+    """One row per report: the insurer, and the filing id and sector of its latest submission.
+
+    All lines of a filing have its insurer and sector."""
+    filings = (lines.groupBy("filing_id", "sector", *REPORT_KEY)
+               .agg(F.max("submitted_at").alias("submitted_at")))
+    latest = F.max(F.struct("submitted_at", "filing_id", "sector")).alias("latest")
+    return filings.groupBy(*REPORT_KEY).agg(latest).select("entity_id", "latest.filing_id", "latest.sector")
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """Lines of winning filings only, with the columns of the landed lines."""
     return lines.join(winning_filings(lines), "filing_id", "left_semi").select(*LINE_COLUMNS)

@@ -61,9 +61,9 @@ def account_forecast(spark: SparkSession, source_dir: str, history_years: int =
                      start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
     """Next year's monthly premium and claims per insurer of every sector, from a
     seasonal mean of flows.  Reinsurers' lines are matched with the non-life labels too."""
-    amounts = inputs.current(spark, source_dir, start_year, end_year, amounts_of=list(accounts))
-    long = statement_series(inputs.current(spark, source_dir, start_year, end_year),
-                            inputs.chart(spark, source_dir), start_year, end_year,
-                            SECTORS, {REASSURANCE: NON_LIFE}, amounts)
+    current, series = inputs.current_with_series(spark, source_dir, start_year, end_year,
+                                                 amounts_of=list(accounts))
+    long = statement_series(current, inputs.chart(spark, source_dir), start_year, end_year,
+                            SECTORS, {REASSURANCE: NON_LIFE}, series, list(accounts))
     chosen = long.where((F.col("statement") == INCOME) & F.col("account").isin(list(accounts)))
     return seasonal_forecast(monthly_flows(chosen), end_year + 1, history_years)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from premia.functions.accounts import AccountChart
 from premia.operators.ingest import LINE_COLUMNS, clean_lines, usable_lines
 from premia.operators.series import with_amounts_of
-from premia.operators.upsert import current_filings, current_lines, winning_filings
+from premia.operators.upsert import (
+    current_filings, current_lines, latest_filings, winning_filings)
 from premia.sources.tables import read_account_chart, read_insurers, read_statement_lines
 
 
@@ -70,6 +71,20 @@ def current(spark: SparkSession, source_dir: str, start_year: int | None = None,
     return current_lines(usable).distinct()
 
 
+def current_with_series(spark: SparkSession, source_dir: str, start_year: int, end_year: int,
+                        received_before: str | None = None,
+                        amounts_of: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The lines of ``current``, and the sector and entity_id of every report they are from.
+
+    Both come from one list of latest submissions, so that no line is shuffled to find out
+    which insurers filed."""
+    usable = _usable(spark, source_dir, start_year, end_year, received_before)
+    latest = latest_filings(usable)
+    lines = usable if amounts_of is None else with_amounts_of(usable, chart(spark, source_dir), amounts_of)
+    current = lines.join(latest.select("filing_id"), "filing_id", "left_semi").select(*LINE_COLUMNS)
+    return current.distinct(), latest.select("sector", "entity_id")
+
+
 def current_parts(spark: SparkSession, source_dir: str,
                   narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What ``narrow`` keeps of the current lines, repeated rows included.

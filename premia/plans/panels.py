@@ -36,6 +36,15 @@ def wide_accounts(long: DataFrame, keys: list[str], accounts: list[str]) -> Data
     return long.groupBy(*keys, "Periode").agg(*aggs)
 
 
+def wide_from_years(years: DataFrame, keys: list[str], accounts: list[str]) -> DataFrame:
+    """``wide_accounts`` from one row per series, account and year with its 12 ``months``.
+
+    Years are dealt out by series and become months only there, so the shuffle moves one
+    row for each account and year."""
+    months = explode_months(years.repartition(*keys), [*keys, "account"])
+    return wide_accounts(months, keys, accounts)
+
+
 def trend_panel(wide: DataFrame, keys: list[str], chart: AccountChart,
                 accounts: list[str]) -> DataFrame:
     """Adds year, trend columns of the tracked accounts and the 13 indicators.
@@ -66,20 +75,18 @@ def panel_from_long(long: DataFrame, keys: list[str], chart: AccountChart) -> Da
 
 
 def panel_from_years(years: DataFrame, keys: list[str], chart: AccountChart) -> DataFrame:
-    """The panel from one row per series, account and year with its 12 ``months``.
-
-    Years are dealt out by series and become months only there, so the shuffle moves one
-    row for each account and year."""
+    """The panel from one row per series, account and year with its 12 ``months``."""
     accounts = chart.canonical(BALANCE) + chart.canonical(INCOME)
-    months = explode_months(years.repartition(*keys), [*keys, "account"])
-    return trend_panel(wide_accounts(months, keys, accounts), keys, chart, accounts)
+    return trend_panel(wide_from_years(years, keys, accounts), keys, chart, accounts)
 
 
 def insurer_panel(current: DataFrame, chart: AccountChart, start_year: int = START_YEAR,
                   end_year: int = END_YEAR, sectors: tuple[str, ...] = PANEL_SECTORS,
-                  borrowed: dict[str, str] | None = None) -> DataFrame:
+                  borrowed: dict[str, str] | None = None,
+                  series: DataFrame | None = None) -> DataFrame:
     """The panel of every insurer series in ``current``, with trends and indicators."""
-    return panel_from_years(series_years(current, chart, start_year, end_year, sectors, borrowed), SERIES_KEYS, chart)
+    years = series_years(current, chart, start_year, end_year, sectors, borrowed, series)
+    return panel_from_years(years, SERIES_KEYS, chart)
 
 
 def statement_series_of(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
@@ -87,13 +94,11 @@ def statement_series_of(spark: SparkSession, source_dir: str, start_year: int =
                         sectors: tuple[str, ...] = PANEL_SECTORS,
                         accounts: list[str] | None = None) -> DataFrame:
     """Monthly series of every canonical account, or only of ``accounts``."""
-    current = inputs.current(spark, source_dir, start_year, end_year)
-    chart = inputs.chart(spark, source_dir)
-    if accounts is None:
-        return statement_series(current, chart, start_year, end_year, sectors)
-    amounts = inputs.current(spark, source_dir, start_year, end_year, amounts_of=accounts)
-    return (statement_series(current, chart, start_year, end_year, sectors, amounts=amounts)
-            .where(F.col("account").isin(list(accounts))))
+    current, series = inputs.current_with_series(spark, source_dir, start_year, end_year,
+                                                 amounts_of=accounts)
+    long = statement_series(current, inputs.chart(spark, source_dir), start_year, end_year, sectors,
+                            series=series, accounts=accounts)
+    return long if accounts is None else long.where(F.col("account").isin(list(accounts)))
 
 
 def combined_panel(spark: SparkSession, source_dir: str, start_year: int = START_YEAR,
@@ -104,8 +109,8 @@ def combined_panel(spark: SparkSession, source_dir: str, start_year: int = START
 
     ``received_before``, a UTC time, gives the panel as it stood then."""
     chart = inputs.chart(spark, source_dir)
-    current = inputs.current(spark, source_dir, start_year, end_year, received_before)
-    return insurer_panel(current, chart, start_year, end_year, sectors)
+    current, series = inputs.current_with_series(spark, source_dir, start_year, end_year, received_before)
+    return insurer_panel(current, chart, start_year, end_year, sectors, series=series)
 
 
 def single_sector_panel(spark: SparkSession, source_dir: str, sector: str,
@@ -163,8 +168,7 @@ def sector_panel(spark: SparkSession, source_dir: str, start_year: int = START_Y
                  end_year: int = END_YEAR) -> DataFrame:
     """Panel at sector grain: sector totals with trends and indicators."""
     chart = inputs.chart(spark, source_dir)
-    long = statement_series(inputs.current(spark, source_dir, start_year, end_year), chart,
-                            start_year, end_year)
+    long = statement_series_of(spark, source_dir, start_year, end_year)
     return sector_panel_from_totals(sector_totals(long), chart)
 
 
@@ -199,5 +203,6 @@ def level_totals(years: DataFrame, insurers: DataFrame) -> DataFrame:
 def group_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account totals, trends and indicators by month for market, sectors, groups and insurers."""
     chart = inputs.chart(spark, source_dir)
-    years = series_years(inputs.current(spark, source_dir, START_YEAR, END_YEAR), chart)
+    current, series = inputs.current_with_series(spark, source_dir, START_YEAR, END_YEAR)
+    years = series_years(current, chart, series=series)
     return panel_from_years(level_totals(years, inputs.insurers(spark, source_dir)), LEVEL_KEYS, chart)

@@ -13,7 +13,7 @@ from premia.operators.ingest import LINE_COLUMNS
 from premia.operators.ranking import number_rows, top_k
 from premia.operators.series import END_YEAR, SERIES_KEYS, START_YEAR
 from premia.plans import inputs
-from premia.plans.panels import statement_series_of, wide_accounts
+from premia.plans.panels import statement_series_of, wide_from_years
 
 DEFAULT_SUBSET = ["Premium Income", "Total Claims and Benefits", "Total Assets"]
 
@@ -171,9 +171,10 @@ def balance_series_wide(spark: SparkSession, source_dir: str, start_year: int =
     """Balance-sheet series per insurer: one row per month, one column per balance account."""
     chart = inputs.chart(spark, source_dir)
     accounts = chart.canonical(BALANCE)
-    long = statement_series_of(spark, source_dir, start_year, end_year, PANEL_SECTORS) \
-        .where(F.col("statement") == BALANCE)
-    wide = wide_accounts(long, SERIES_KEYS, accounts)
+    current, series = inputs.current_with_series(spark, source_dir, start_year, end_year)
+    years = (ops.series_years(current, chart, start_year, end_year, series=series)
+             .where(F.col("statement") == BALANCE))
+    wide = wide_from_years(years, SERIES_KEYS, accounts)
     return wide.select(*SERIES_KEYS, "Periode", *[snake_name(a) for a in accounts])
 
 

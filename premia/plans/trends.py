@@ -72,5 +72,6 @@ def reassurance_social_panel(spark: SparkSession, source_dir: str, start_year: i
     Reinsurers file income under the same own labels as non-life insurers,
     so their lines are matched with the non-life aliases too."""
     chart = inputs.chart(spark, source_dir)
-    current = inputs.current(spark, source_dir, start_year, end_year)
-    return insurer_panel(current, chart, start_year, end_year, (REASSURANCE, SOCIAL), {REASSURANCE: NON_LIFE})
+    current, series = inputs.current_with_series(spark, source_dir, start_year, end_year)
+    return insurer_panel(current, chart, start_year, end_year, (REASSURANCE, SOCIAL),
+                         {REASSURANCE: NON_LIFE}, series)

@@ -119,3 +119,17 @@ def test_only_chosen_accounts_carry_amounts(spark):
     assert filed == ["Total Assets"]
     assets = "account = 'Total Assets'"
     assert chosen.where(assets).exceptAll(lines.where(assets)).isEmpty()
+
+
+def test_balance_series_shuffle_years_and_find_series_without_lines(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(reports.balance_series_wide(spark, data_dir("sf0.001")), "simple")
+        assert not any("Exchange" in node and "Periode" in node for node in text.splitlines())
+        # One scan finds the latest submissions and the series, or is repeated for both; the
+        # amounts are the only lines that are shuffled one by one.
+        line_scans = [node for node in text.splitlines() if "FileScan" in node and "Account#" in node]
+        assert sum("Januari" in node for node in line_scans) == 1
+        assert text.count("LeftSemi") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
