@@ -113,8 +113,8 @@ def series_years(current: DataFrame, chart: AccountChart,
     year's 12 monthly amounts (``months``, NULL when there are none).
 
     ``series`` lists the (sector, entity_id) of the current filings of those years, when they
-    are known without going through the lines.  With ``accounts`` other accounts may be
-    left out.
+    are known without going through the lines.  With ``accounts`` only statements that have
+    one of them are read, and other accounts may be left out.
 
     A statement-year's accounts, at most the chart's, are gathered where they were judged, so
     the join with all series and years moves no line again."""
@@ -133,7 +133,8 @@ def series_years(current: DataFrame, chart: AccountChart,
         series = series.where(F.col("sector").isin(list(sectors))).select(*SERIES_KEYS).distinct()
     spine = (series.select(*SERIES_KEYS, F.inline(by_statement))
              .select("*", F.explode(F.sequence(F.lit(start_year), F.lit(end_year))).alias("year")))
-    year_end = year_end_reports(current, start_year, end_year, sectors)
+    year_end = (year_end_reports(current, start_year, end_year, sectors)
+                .where(F.col("statement").isin(statements)))
     filed = (year_end_accounts(year_end, chart, borrowed).where(~F.col("conflict"))
              .groupBy(*one_year)
              .agg(F.map_from_entries(F.collect_list(F.struct("account", "months"))).alias("filed")))

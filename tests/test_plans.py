@@ -4,7 +4,7 @@ import io
 from contextlib import redirect_stdout
 
 from compare import data_dir
-from premia.plans import filings, inputs, panels, reports, supervision
+from premia.plans import filings, indicators, inputs, panels, reports, supervision
 
 
 def plan_text(df, mode="formatted"):
@@ -133,3 +133,9 @@ def test_balance_series_shuffle_years_and_find_series_without_lines(spark):
         assert text.count("LeftSemi") == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_market_concentration_reads_amounts_of_income_statements_only(spark):
+    text = plan_text(indicators.market_hhi(spark, data_dir("sf0.001")))
+    scans = [node for node in text.split("\n\n") if "statement_lines.parquet" in node and "Januari" in node]
+    assert scans and all("EqualTo(statement,income)" in node for node in scans)
